@@ -73,8 +73,8 @@ def impact_class(c: Column | str) -> Column:
 
 def impact_class_order(c: Column | str) -> Column:
     """1 to 4 for the exact spellings Low, Moderate, High, Very High; else null."""
-    c = _c(c)
-    return F.array_position(F.array(*[F.lit(x) for x in IMPACT_CLASSES]), c).cast("int")
+    pos = F.array_position(F.array(*[F.lit(x) for x in IMPACT_CLASSES]), _c(c)).cast("int")
+    return F.when(pos > 0, pos)
 
 
 def pollutant_code(c: Column | str) -> Column:

@@ -62,30 +62,41 @@ def columns_with_nulls(df: DataFrame) -> DataFrame:
     return null_counts(df).filter(F.col("nulls") > 0)
 
 
-def _numeric_stats(value: Column) -> list[Column]:
-    v = value.cast("double")
-    return [
-        F.count(v),
-        F.avg(v),
-        F.stddev_samp(v),
-        F.min(v),
-        F.percentile(v, list(QUARTILES)),
-        F.max(v),
-    ]
+def _integral_anchors(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Minimum of each integer column (one small aggregate).
+
+    Large integers such as 64-bit ids lose digits as doubles; their moments
+    are computed on the exact differences from this anchor instead.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ints = [c for c in cols if isinstance(types.get(c), T.IntegralType)]
+    if not ints:
+        return {}
+    row = df.agg(*[F.min(_c(c)).alias(f"a{i}") for i, c in enumerate(ints)]).first()
+    return {c: int(row[f"a{i}"]) for i, c in enumerate(ints) if row[f"a{i}"] is not None}
 
 
 def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row holding count, mean, std, min, quartiles and max of each column."""
+    anchors = _integral_anchors(df, cols)
     aggs = []
     for i, c in enumerate(cols):
-        cnt, mean, std, lo, q, hi = _numeric_stats(_c(c))
+        v = _c(c).cast("double")
+        if c in anchors:
+            a = anchors[c]
+            d = (_c(c) - F.lit(a)).cast("double")
+            mean = F.lit(float(a)) + F.avg(d)
+            std = F.stddev_samp(d)
+            q = F.transform(F.percentile(d, list(QUARTILES)), lambda x: x + F.lit(float(a)))
+        else:
+            mean, std, q = F.avg(v), F.stddev_samp(v), F.percentile(v, list(QUARTILES))
         aggs += [
-            cnt.alias(f"n{i}"),
+            F.count(v).alias(f"n{i}"),
             mean.alias(f"m{i}"),
             std.alias(f"s{i}"),
-            lo.alias(f"lo{i}"),
+            F.min(v).alias(f"lo{i}"),
             q.alias(f"q{i}"),
-            hi.alias(f"hi{i}"),
+            F.max(v).alias(f"hi{i}"),
         ]
     return df.agg(*aggs)
 

@@ -90,3 +90,41 @@ _CLEAN_SOURCE = "(SELECT reading_id, device_id, station_id, ts, " + ", ".join(
 CLEAN_SENSOR_SQL = interpolated_sql(
     _CLEAN_SOURCE, SENSOR_MEASURES, "reading_id", "device_id", "reading_id, device_id, station_id, ts"
 )
+
+
+def pearson_sql(x: str, y: str) -> str:
+    """Pearson r of y on x with pairwise deletion; NULL when a side is constant."""
+    return (
+        f"(CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END)"
+    )
+
+
+def fit_sql(x: str, y: str) -> str:
+    """n, r, slope, intercept and r2 of the least-squares line of y on x."""
+    slope = f"(CASE WHEN regr_sxx({y}, {x}) > 0 THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END)"
+    r = pearson_sql(x, y)
+    return (
+        f"regr_count({y}, {x}) AS n, {r} AS r, {slope} AS slope, "
+        f"regr_avgy({y}, {x}) - {slope} * regr_avgx({y}, {x}) AS intercept, "
+        f"(CASE WHEN regr_sxx({y}, {x}) > 0 THEN {r} * {r} END) AS r2"
+    )
+
+
+def matrix_sql(source: str, cols, by: str | None = None, ordered: bool = True) -> str:
+    """Long correlation matrix of ``cols`` over ``source`` (a table or subquery)."""
+    parts = []
+    sel_by = f"{by}, " if by else ""
+    group = f" GROUP BY {by}" if by else ""
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            if not ordered and j <= i:
+                continue
+            if a == b:
+                r = f"(CASE WHEN count({a}) >= 2 AND var_pop({a}) > 0 THEN 1.0 END)"
+                n = f"count({a})"
+            else:
+                r = pearson_sql(a, b)
+                n = f"regr_count({b}, {a})"
+            parts.append(f"SELECT {sel_by}'{a}' AS col_a, '{b}' AS col_b, {n} AS n, {r} AS r FROM {source}{group}")
+    return "\nUNION ALL\n".join(parts)
