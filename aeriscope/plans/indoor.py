@@ -132,7 +132,7 @@ def measure_index_pairs(daily: DataFrame) -> DataFrame:
 
 
 def _pair_order():
-    return [F.abs(F.col("r")).desc(), F.col("_pi"), F.col("_oi")]
+    return [ranking.rounded_abs(F.col("r")).desc(), F.col("_pi"), F.col("_oi")]
 
 
 def strongest_drivers(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -184,7 +184,7 @@ _STRENGTH_SQL = """CASE WHEN abs(r) >= 0.7 THEN 'strong' WHEN abs(r) >= 0.4 THEN
 _RANKED_PAIRS_SQL = f"""
 WITH daily AS ({DAILY_HEALTH_INDICES_SQL}),
 p AS ({_pairs_sql()}),
-q AS (SELECT *, CAST(row_number() OVER (ORDER BY abs(r) DESC, pi, oi) AS INT) AS rank FROM p WHERE r IS NOT NULL)
+q AS (SELECT *, CAST(row_number() OVER (ORDER BY round(abs(r), 12) DESC, pi, oi) AS INT) AS rank FROM p WHERE r IS NOT NULL)
 """
 
 STRONGEST_DRIVERS_SQL = (
