@@ -139,6 +139,29 @@ def check_columns(spark: SparkSession, base: str) -> DataFrame:
     return profile.check_columns(energy_rows(spark, base), GUARD_COLUMNS)
 
 
+# Columns of the meter export that are numeric.
+_ENERGY_NUMERIC = ("building_id", "temperature_c", "humidity_pct", "occupancy_count")
+_ENERGY_PRESENT = (
+    "building_id",
+    "meter_time",
+    "building_type",
+    "ventilation_system",
+    "energy_consumption_kwh",
+    "temperature_c",
+    "humidity_pct",
+    "occupancy_count",
+)
+CHECK_COLUMNS_SQL = "\nUNION ALL\n".join(
+    (
+        f"SELECT '{c}' AS \"column\", true AS present, {str(c in _ENERGY_NUMERIC).lower()} AS numeric, "
+        f"count({c}) > 0 AS has_values FROM energy_readings"
+    )
+    if c in _ENERGY_PRESENT
+    else f"SELECT '{c}' AS \"column\", false AS present, false AS numeric, false AS has_values"
+    for c in GUARD_COLUMNS
+)
+
+
 def bar_totals(spark: SparkSession, base: str) -> DataFrame:
     """Positive, negative and net occupancy sums per building over complete rows."""
     complete = joins.drop_incomplete(energy_rows(spark, base))

@@ -367,6 +367,19 @@ FROM (SELECT record_id, updated_at, {S.report_day_sql('report_date')} AS report_
 """
 
 
+# ---------------------------------------------------------------- merging re-exports
+
+
+def merge_health_batches(spark: SparkSession, root: str, batches) -> DataFrame:
+    """Merge delivered batches of health records into the store under ``root``
+    and return the current table: the newest version of each record and its
+    number of distinct versions. Batches may come in any order and repeat."""
+    store = merge.VersionStore(spark, root, "record_id", "updated_at")
+    for batch in batches:
+        store.merge(batch)
+    return store.current()
+
+
 # ---------------------------------------------------------------- report
 
 

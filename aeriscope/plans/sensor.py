@@ -22,6 +22,16 @@ from aeriscope.plans import sql as S
 from aeriscope.storage import materialize, new_table_path, read_table, write_table
 
 MEASURES = ("co_gt", "c6h6_gt", "nox_gt", "no2_gt", "pt08_s5_o3", "temp_c", "rh")
+# Column order and SQL types of the raw sensor table.
+SENSOR_SCHEMA = (
+    ("reading_id", "bigint"),
+    ("device_id", "bigint"),
+    ("station_id", "string"),
+    ("date_text", "string"),
+    ("time_text", "string"),
+    *[(m, "double") for m in MEASURES],
+    ("received_at", "timestamp_ntz"),
+)
 # Columns that identify a re-sent copy of a logger line.
 COPY_KEY = ("device_id", "date_text", "time_text", *MEASURES)
 
@@ -277,11 +287,23 @@ def schema_info(spark: SparkSession, base: str) -> DataFrame:
     return profile.schema_info(sensor_rows(spark, base))
 
 
+SCHEMA_INFO_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INT) AS position, '{c}' AS \"column\", '{t}' AS data_type, count({c}) AS non_null "
+    "FROM sensor_readings"
+    for i, (c, t) in enumerate(SENSOR_SCHEMA)
+)
+
+
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
     """Null values per column of the sensor table."""
     return profile.null_counts(sensor_rows(spark, base))
 
 
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) - count({c}) AS nulls FROM sensor_readings" for c, _ in SENSOR_SCHEMA
+)
+
+
 def describe(spark: SparkSession, base: str) -> DataFrame:
     """Summary statistics of the seven raw measures, one row per statistic."""
     return profile.describe(sensor_rows(spark, base), MEASURES)
