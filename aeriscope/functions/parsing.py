@@ -6,7 +6,7 @@ null instead of an error, so one bad line never fails a job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Logger reading time: day/month/four-digit year, a space, then hour, minute
@@ -33,22 +33,28 @@ def reading_time(date_text: Column | str, time_text: Column | str) -> Column:
 
     Impossible dates (31/02, 29/02 of a common year), hours above 23, minutes
     or seconds above 59, surrounding blanks, other layouts and null parts all
-    give null.
+    give null. One regular-expression test checks the layout of the joined
+    text, which pins the date text to d/m/yyyy and the time text to three
+    fields; the text is then rearranged into ISO order and cast, which
+    rejects impossible dates and times.
     """
-    s = F.concat(_c(date_text), F.lit(" "), _c(time_text))
-    p = READING_TIME_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, p, i)
-
-    day = part(1).try_cast("int")
-    month = part(2).try_cast("int")
-    year = part(3).try_cast("int")
-    hour = part(4).try_cast("int")
-    minute = F.concat(part(5), part(7)).try_cast("int")
-    second = F.concat(part(6), part(8)).try_cast("int")
-    ok = s.rlike(p) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    d, t = _c(date_text), _c(time_text)
+    s = F.concat(d, F.lit(" "), t)
+    iso = F.concat(
+        F.substring_index(d, "/", -1),
+        F.lit("-"),
+        F.substring_index(F.substring_index(d, "/", 2), "/", -1),
+        F.lit("-"),
+        F.substring_index(d, "/", 1),
+        F.lit(" "),
+        F.translate(t, ".", ":"),
+    )
+    return F.when(s.rlike(READING_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+
+
+def with_reading_time(df: DataFrame, date_col: str = "date_text", time_col: str = "time_text", name: str = "ts") -> DataFrame:
+    """Add the reading time as column ``name`` (see ``reading_time``)."""
+    return df.withColumn(name, reading_time(date_col, time_col))
 
 
 def report_day(c: Column | str) -> Column:

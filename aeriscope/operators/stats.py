@@ -26,6 +26,7 @@ def _num(name: str) -> Column:
 
 
 def _moment_aggs(x: str, y: str, tag: str) -> list[Column]:
+    """Co-moment aggregates of one pair, for single-pair statistics."""
     xc, yc = _num(x), _num(y)
     return [
         F.regr_count(yc, xc).alias(f"n{tag}"),
@@ -58,6 +59,14 @@ def with_fit_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _pair_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+    """One row per input row and pair: the keys, the pair's index and its (x, y)."""
+    rows = [
+        F.struct(F.lit(i).alias("_pair"), _num(x).alias("_x"), _num(y).alias("_y")) for i, (x, y) in enumerate(pairs)
+    ]
+    return df.select(*[F.col(quote(b)) for b in by], F.inline(F.array(*rows)))
+
+
 def pair_moments(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],
@@ -67,23 +76,40 @@ def pair_moments(
     """One row per group and pair with the pair's co-moments.
 
     ``pairs`` are (x, y) column names. Output columns: the ``by`` keys, the two
-    name columns, n, mean_x, mean_y, sxx, syy, sxy. One aggregate computes
-    every pair.
+    name columns, n, mean_x, mean_y, sxx, syy, sxy.
+
+    Each input row is emitted once per pair as (pair, x, y) and the moments
+    are aggregated per (group, pair). The per-row work is the same as one
+    aggregate per pair side by side, but the plan stays small however many
+    pairs there are, and partial aggregation reduces every partition to one
+    row per group and pair before the shuffle.
     """
     by = list(by)
-    aggs: list[Column] = []
-    for i, (x, y) in enumerate(pairs):
-        aggs += _moment_aggs(x, y, str(i))
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(x).alias(names[0]),
-            F.lit(y).alias(names[1]),
-            *[F.col(f"{m}{i}").alias(m) for m in MOMENTS],
+    x, y = F.col("_x"), F.col("_y")
+    rows = _pair_rows(df, pairs, by)
+    if not by:
+        # One null row per pair, which counts nowhere, so that every pair has
+        # a result row (n = 0) even over no data, as a global aggregate has.
+        spine = df.sparkSession.range(len(pairs)).select(
+            F.col("id").cast("int").alias("_pair"), F.lit(None).cast("double").alias("_x"), F.lit(None).cast("double").alias("_y")
         )
-        for i, (x, y) in enumerate(pairs)
-    ]
-    return grouped.select(*by, F.inline(F.array(*rows)))
+        rows = rows.unionByName(spine)
+    g = rows.groupBy(*by, "_pair").agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_avgx(y, x).alias("mean_x"),
+        F.regr_avgy(y, x).alias("mean_y"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    xs = F.array(*[F.lit(a) for a, _ in pairs])
+    ys = F.array(*[F.lit(b) for _, b in pairs])
+    return g.select(
+        *by,
+        F.element_at(xs, F.col("_pair") + 1).alias(names[0]),
+        F.element_at(ys, F.col("_pair") + 1).alias(names[1]),
+        *MOMENTS,
+    )
 
 
 def pair_fits(
@@ -113,37 +139,25 @@ def correlation_matrix(
     """
     by = list(by)
     cols = list(cols)
-    aggs: list[Column] = []
-    tags: dict[tuple[int, int], str] = {}
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            if i == j and not ordered:
-                continue
-            t = f"{i}_{j}"
-            tags[(i, j)] = t
-            xc, yc = _num(cols[i]), _num(cols[j])
-            aggs += [
-                F.regr_count(yc, xc).alias(f"n{t}"),
-                F.regr_sxx(yc, xc).alias(f"sxx{t}"),
-                F.regr_syy(yc, xc).alias(f"syy{t}"),
-                F.regr_sxy(yc, xc).alias(f"sxy{t}"),
-            ]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-    def entry(a: int, b: int) -> Column:
-        t = tags[(min(a, b), max(a, b))]
-        n = F.col(f"n{t}")
-        if a == b:
-            r = F.when((n >= 2) & (F.col(f"sxx{t}") > 0), F.lit(1.0))
-        else:
-            r = pearson_r(F.col(f"sxx{t}"), F.col(f"syy{t}"), F.col(f"sxy{t}"))
-        return F.struct(F.lit(cols[a]).alias(names[0]), F.lit(cols[b]).alias(names[1]), n.alias("n"), r.alias("r"))
-
-    if ordered:
-        entries = [entry(a, b) for a in range(len(cols)) for b in range(len(cols))]
-    else:
-        entries = [entry(a, b) for a in range(len(cols)) for b in range(a + 1, len(cols))]
-    return grouped.select(*by, F.inline(F.array(*entries)))
+    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i if ordered else i + 1, len(cols))]
+    m = pair_moments(df, pairs, by, names=("_a", "_b"))
+    diagonal = F.col("_a") == F.col("_b")
+    r = F.when(diagonal, F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
+        pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))
+    )
+    m = m.select(*by, "_a", "_b", "n", r.alias("r"))
+    if not ordered:
+        return m.select(*by, F.col("_a").alias(names[0]), F.col("_b").alias(names[1]), "n", "r")
+    both = F.when(
+        diagonal,
+        F.array(F.struct(F.col("_a").alias(names[0]), F.col("_b").alias(names[1]))),
+    ).otherwise(
+        F.array(
+            F.struct(F.col("_a").alias(names[0]), F.col("_b").alias(names[1])),
+            F.struct(F.col("_b").alias(names[0]), F.col("_a").alias(names[1])),
+        )
+    )
+    return m.select(*by, F.inline(both), "n", "r")
 
 
 def fitted_values(df: DataFrame, x: str, y: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeriscope.functions.numeric import sentinel_to_null
-from aeriscope.functions.parsing import reading_time
+from aeriscope.functions.parsing import with_reading_time as add_reading_time
 from aeriscope.operators import distribution, profile, quality, resample, series
 from aeriscope.operators.series import DEFAULT_ROWS_PER_BLOCK
 from aeriscope.plans import sql as S
@@ -41,7 +41,7 @@ def sensor_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_reading_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("ts", reading_time("date_text", "time_text"))
+    return add_reading_time(df, "date_text", "time_text", "ts")
 
 
 # ---------------------------------------------------------------- parsing
@@ -49,8 +49,8 @@ def with_reading_time(df: DataFrame) -> DataFrame:
 
 def parse_reading_time(spark: SparkSession, base: str) -> DataFrame:
     """Reading time of every raw row and whether it parsed."""
-    ts = reading_time("date_text", "time_text")
-    return sensor_rows(spark, base).select("reading_id", ts.alias("ts"), ts.isNotNull().alias("ok"))
+    rows = with_reading_time(sensor_rows(spark, base))
+    return rows.select("reading_id", "ts", F.col("ts").isNotNull().alias("ok"))
 
 
 PARSE_READING_TIME_SQL = f"""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeriscope.functions.numeric import sentinel_to_null
-from aeriscope.functions.parsing import reading_time
+from aeriscope.functions.parsing import with_reading_time
 from aeriscope.operators.resample import hour_start
 
 _DAY = "day"
@@ -139,15 +139,14 @@ class StationMeans:
     # -- one micro-batch
     def prepare(self, batch: DataFrame) -> DataFrame:
         """Batch rows with reading time, failure codes as nulls and a lateness flag."""
-        ts = reading_time("date_text", "time_text")
-        rows = batch.select(
+        rows = with_reading_time(batch, "date_text", "time_text", "ts").select(
             "reading_id",
             "device_id",
             "station_id",
             "received_at",
             "date_text",
             "time_text",
-            ts.alias("ts"),
+            "ts",
             *[sentinel_to_null(m).alias(m) for m in self.measures],
         ).filter(F.col("ts").isNotNull())
         if self.late_after_seconds is None:

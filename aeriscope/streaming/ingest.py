@@ -18,17 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeriscope.functions.numeric import sentinel_to_null
-from aeriscope.functions.parsing import reading_time
+from aeriscope.functions.parsing import with_reading_time
 
 MEASURES = ("co_gt", "c6h6_gt", "nox_gt", "no2_gt", "pt08_s5_o3", "temp_c", "rh")
 
 
 def parsed_readings(rows: DataFrame) -> DataFrame:
     """Rows with their reading time ``ts`` and failure codes as nulls."""
-    return rows.select(
-        "*",
-        reading_time("date_text", "time_text").alias("ts"),
-    )
+    return with_reading_time(rows, "date_text", "time_text", "ts")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
