@@ -117,7 +117,8 @@ def kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
 
     Bandwidth h = s n^(-1/5) (Scott), s the sample standard deviation.
     density(g) = (1/n) sum_j exp(-((g - x_j) / h)^2 / 2) / (h sqrt(2 pi)).
-    One row per grid point: point, x, density. No rows when n < 2 or s = 0.
+    One row per grid point: point, x, density. No rows when n < 2 or all
+    values are equal (s = 0; tested on min and max, which are exact).
     Repeated values are collapsed to (value, count) first.
     """
     v = _v(col)
@@ -125,7 +126,7 @@ def kde(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     row = values.agg(F.count("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
     n, s, lo, hi = row[0], row[1], row[2], row[3]
     spark = df.sparkSession
-    if not n or n < 2 or not s or s == 0:
+    if not n or n < 2 or hi <= lo:
         return spark.createDataFrame([], "point int, x double, density double")
     h = s * n ** (-0.2)
     step = (hi - lo) / (points - 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
 
-MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy")
+MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "spread_x", "spread_y")
 
 
 def _num(name: str) -> Column:
@@ -28,6 +28,7 @@ def _num(name: str) -> Column:
 def _moment_aggs(x: str, y: str, tag: str) -> list[Column]:
     """Co-moment aggregates of one pair, for single-pair statistics."""
     xc, yc = _num(x), _num(y)
+    sx, sy = _spread(xc, yc)
     return [
         F.regr_count(yc, xc).alias(f"n{tag}"),
         F.regr_avgx(yc, xc).alias(f"mean_x{tag}"),
@@ -35,22 +36,44 @@ def _moment_aggs(x: str, y: str, tag: str) -> list[Column]:
         F.regr_sxx(yc, xc).alias(f"sxx{tag}"),
         F.regr_syy(yc, xc).alias(f"syy{tag}"),
         F.regr_sxy(yc, xc).alias(f"sxy{tag}"),
+        sx.alias(f"spread_x{tag}"),
+        sy.alias(f"spread_y{tag}"),
     ]
 
 
-def pearson_r(sxx: Column, syy: Column, sxy: Column) -> Column:
-    """r from co-moments; null when either side has zero spread."""
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+def _spread(x: Column, y: Column) -> tuple[Column, Column]:
+    """Whether x and y take more than one value over the rows where both are
+    non-null. Exact, unlike a variance: merged partial moments of a constant
+    column can keep a rounding residue."""
+    both = x.isNotNull() & y.isNotNull()
+    return (
+        F.max(F.when(both, x)) > F.min(F.when(both, x)),
+        F.max(F.when(both, y)) > F.min(F.when(both, y)),
+    )
+
+
+def pearson_r(sxx: Column, syy: Column, sxy: Column, spread_x: Column | None = None, spread_y: Column | None = None) -> Column:
+    """r from co-moments; null when either side is constant (or has no rows)."""
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    if spread_x is None:
+        return r
+    return F.when(spread_x & spread_y, r)
 
 
-def ols_slope(sxx: Column, sxy: Column) -> Column:
-    return F.try_divide(sxy, sxx)
+def ols_slope(sxx: Column, sxy: Column, spread_x: Column | None = None) -> Column:
+    slope = F.try_divide(sxy, sxx)
+    return slope if spread_x is None else F.when(spread_x, slope)
+
+
+def moments_r() -> Column:
+    """Pearson r of a co-moments table."""
+    return pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"), F.col("spread_x"), F.col("spread_y"))
 
 
 def with_fit_columns(df: DataFrame) -> DataFrame:
     """Add r, slope, intercept and r2 to a table of co-moments."""
-    r = pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))
-    slope = ols_slope(F.col("sxx"), F.col("sxy"))
+    r = moments_r()
+    slope = ols_slope(F.col("sxx"), F.col("sxy"), F.col("spread_x"))
     return (
         df.withColumn("r", r)
         .withColumn("slope", slope)
@@ -94,6 +117,7 @@ def pair_moments(
             F.col("id").cast("int").alias("_pair"), F.lit(None).cast("double").alias("_x"), F.lit(None).cast("double").alias("_y")
         )
         rows = rows.unionByName(spine)
+    sx, sy = _spread(x, y)
     g = rows.groupBy(*by, "_pair").agg(
         F.regr_count(y, x).alias("n"),
         F.regr_avgx(y, x).alias("mean_x"),
@@ -101,6 +125,8 @@ def pair_moments(
         F.regr_sxx(y, x).alias("sxx"),
         F.regr_syy(y, x).alias("syy"),
         F.regr_sxy(y, x).alias("sxy"),
+        sx.alias("spread_x"),
+        sy.alias("spread_y"),
     )
     xs = F.array(*[F.lit(a) for a, _ in pairs])
     ys = F.array(*[F.lit(b) for _, b in pairs])
@@ -142,9 +168,7 @@ def correlation_matrix(
     pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i if ordered else i + 1, len(cols))]
     m = pair_moments(df, pairs, by, names=("_a", "_b"))
     diagonal = F.col("_a") == F.col("_b")
-    r = F.when(diagonal, F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.lit(1.0))).otherwise(
-        pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))
-    )
+    r = F.when(diagonal, F.when((F.col("n") >= 2) & F.col("spread_x"), F.lit(1.0))).otherwise(moments_r())
     m = m.select(*by, "_a", "_b", "n", r.alias("r"))
     if not ordered:
         return m.select(*by, F.col("_a").alias(names[0]), F.col("_b").alias(names[1]), "n", "r")
@@ -196,7 +220,7 @@ def confidence_band(
         *_moment_aggs(x, y, ""),
         F.min(xc).alias("lo"),
         F.max(xc).alias("hi"),
-    ).filter((F.col("n") >= 3) & (F.col("sxx") > 0))
+    ).filter((F.col("n") >= 3) & F.col("spread_x"))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
     grid = stats.select(
         "*", F.posexplode(F.array_repeat(F.lit(0), points)).alias("point", "_z")

@@ -69,7 +69,7 @@ def station_drivers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     joined = station_day_air_health(spark, base)
     pairs = [(a, o) for a in AIR for o in HEALTH_OUTCOMES]
     fits = stats.pair_moments(joined, pairs, by=["station_id"], names=("predictor", "outcome"))
-    fits = fits.withColumn("r", stats.pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy"))).filter(
+    fits = fits.withColumn("r", stats.moments_r()).filter(
         F.col("r").isNotNull()
     )
     order = [

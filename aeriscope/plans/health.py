@@ -144,7 +144,7 @@ def cross_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson r of every predictor with every outcome; pairs with null r absent."""
     pairs = [(p, o) for p in PREDICTORS for o in OUTCOMES]
     fits = stats.pair_moments(health_rows(spark, base), pairs, names=("predictor", "outcome"))
-    fits = fits.withColumn("r", stats.pearson_r(F.col("sxx"), F.col("syy"), F.col("sxy")))
+    fits = fits.withColumn("r", stats.moments_r())
     return fits.filter(F.col("r").isNotNull()).select("predictor", "outcome", "n", "r")
 
 
@@ -210,7 +210,7 @@ WITH r AS (SELECT aqi AS x, health_impact_score AS y FROM health_records
 s AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
              regr_sxy(y, x) AS sxy, min(x) AS lo, max(x) AS hi FROM r),
 g AS (SELECT CAST(i AS INT) AS point, lo + i * ((hi - lo) / 99.0) AS x, * EXCLUDE (lo, hi)
-      FROM s, range(100) AS t(i) WHERE n >= 3 AND sxx > 0),
+      FROM s, range(100) AS t(i) WHERE n >= 3 AND hi > lo),
 f AS (SELECT point, x, my + (sxy / sxx) * (x - mx) AS fitted,
              1.959963984540054 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0))
                * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) AS half FROM g)
@@ -273,7 +273,7 @@ KDE_SQL = """
 WITH v AS (SELECT aqi AS v FROM health_records WHERE aqi IS NOT NULL),
 s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
 g AS (SELECT CAST(i AS INT) AS point, lo + i * ((hi - lo) / 199) AS x, n, sd * pow(n, -0.2) AS h
-      FROM s, range(200) AS t(i) WHERE n >= 2 AND sd > 0)
+      FROM s, range(200) AS t(i) WHERE n >= 2 AND hi > lo)
 SELECT point, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY point, x, n, h
 """

@@ -92,22 +92,29 @@ CLEAN_SENSOR_SQL = interpolated_sql(
 )
 
 
+def spread_sql(v: str, other: str) -> str:
+    """Whether ``v`` takes more than one value where ``other`` is also present."""
+    return (
+        f"(max(CASE WHEN {other} IS NOT NULL THEN {v} END) > min(CASE WHEN {other} IS NOT NULL THEN {v} END))"
+    )
+
+
 def pearson_sql(x: str, y: str) -> str:
     """Pearson r of y on x with pairwise deletion; NULL when a side is constant."""
     return (
-        f"(CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+        f"(CASE WHEN {spread_sql(x, y)} AND {spread_sql(y, x)} "
         f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END)"
     )
 
 
 def fit_sql(x: str, y: str) -> str:
     """n, r, slope, intercept and r2 of the least-squares line of y on x."""
-    slope = f"(CASE WHEN regr_sxx({y}, {x}) > 0 THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END)"
+    slope = f"(CASE WHEN {spread_sql(x, y)} THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END)"
     r = pearson_sql(x, y)
     return (
         f"regr_count({y}, {x}) AS n, {r} AS r, {slope} AS slope, "
         f"regr_avgy({y}, {x}) - {slope} * regr_avgx({y}, {x}) AS intercept, "
-        f"(CASE WHEN regr_sxx({y}, {x}) > 0 THEN {r} * {r} END) AS r2"
+        f"(CASE WHEN {spread_sql(x, y)} THEN {r} * {r} END) AS r2"
     )
 
 
@@ -121,7 +128,7 @@ def matrix_sql(source: str, cols, by: str | None = None, ordered: bool = True) -
             if not ordered and j <= i:
                 continue
             if a == b:
-                r = f"(CASE WHEN count({a}) >= 2 AND var_pop({a}) > 0 THEN 1.0 END)"
+                r = f"(CASE WHEN count({a}) >= 2 AND max({a}) > min({a}) THEN 1.0 END)"
                 n = f"count({a})"
             else:
                 r = pearson_sql(a, b)

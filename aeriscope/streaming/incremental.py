@@ -71,6 +71,24 @@ def latest_day_paths(spark: SparkSession, root: str, days: Sequence[str] | None
     return [wanted[d] for d in sorted(wanted)]
 
 
+def station_means_batch(
+    rows: DataFrame,
+    measures: Sequence[str],
+    grain: str = "day",
+    late_after_seconds: int | None = None,
+) -> DataFrame:
+    """The same means computed in one batch over all rows: the statement of
+    what the incremental table must equal."""
+    engine = StationMeans(rows.sparkSession, "unused", measures, grain, late_after_seconds)
+    kept = engine.prepare(rows).filter(~F.col("_late"))
+    first = F.min(F.struct("reading_id", "station_id", *engine.measures))
+    counted = kept.groupBy("device_id", "ts").agg(first.alias("_f")).select("ts", "_f.*")
+    bucket = hour_start("ts").alias("hour") if grain == "hour" else F.to_date("ts").alias("day")
+    return counted.groupBy("station_id", bucket).agg(
+        F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in engine.measures]
+    )
+
+
 class StationMeans:
     """Per-station means of sensor measures per day or hour, maintained incrementally.
 
