@@ -33,16 +33,20 @@ def _c(name: str) -> Column:
     return F.col(quote(name))
 
 
-def schema_info(df: DataFrame) -> DataFrame:
-    """One row per column: position (0-based), column, data_type, non_null."""
+def schema_info(df: DataFrame, with_rows: bool = False) -> DataFrame:
+    """One row per column: position (0-based), column, data_type, non_null
+    (and the table's row count as ``rows`` when ``with_rows``)."""
     fields = df.schema.fields
-    counts = df.agg(*[F.count(_c(f.name)).alias(f"c{i}") for i, f in enumerate(fields)])
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count(_c(f.name)).alias(f"c{i}") for i, f in enumerate(fields)]
+    )
     rows = [
         F.struct(
             F.lit(i).cast("int").alias("position"),
             F.lit(f.name).alias("column"),
             F.lit(type_name(f.dataType)).alias("data_type"),
             F.col(f"c{i}").alias("non_null"),
+            *([F.col("_rows").alias("rows")] if with_rows else []),
         )
         for i, f in enumerate(fields)
     ]
@@ -171,13 +175,12 @@ def dataset_overview(df: DataFrame) -> DataFrame:
     """Profile of every column: position, column, data_type, non_null, nulls,
     numeric statistics (numeric columns) and text statistics (string columns)."""
     fields = df.schema.fields
-    info = schema_info(df)
-    total = df.agg(F.count(F.lit(1)).alias("_rows"))
+    info = schema_info(df, with_rows=True)
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
     text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
     num = describe_by_column(df, numeric).drop("count") if numeric else None
     txt = text_stats(df, text)
-    out = info.crossJoin(F.broadcast(total)).withColumn("nulls", F.col("_rows") - F.col("non_null")).drop("_rows")
+    out = info.withColumn("nulls", F.col("rows") - F.col("non_null")).drop("rows")
     if num is not None:
         out = out.join(F.broadcast(num), "column", "left")
     else:

@@ -36,9 +36,15 @@ REFERENCE_TABLES = (
 )
 
 
-def current_health_by_day(spark: SparkSession, base: str) -> DataFrame:
-    """Current health records with their report day (rows without one left out)."""
-    cur = current_health_records(health_rows(spark, base)).withColumn("day", report_day("report_date"))
+def current_health_by_day(spark: SparkSession, base: str, cols=HEALTH_OUTCOMES) -> DataFrame:
+    """Current health records with their report day (rows without one left out).
+
+    Only the columns needed downstream are carried through the newest-version
+    pick: rows equal in record_id and updated_at are copies, so the pick is
+    the same row whatever columns travel with it.
+    """
+    rows = health_rows(spark, base).select("record_id", "updated_at", "report_date", "station_id", *cols)
+    cur = current_health_records(rows).withColumn("day", report_day("report_date"))
     return cur.filter(F.col("day").isNotNull())
 
 
@@ -114,7 +120,7 @@ def air_health_regression(spark: SparkSession, base: str) -> DataFrame:
     """
     air = resample.resample(clean_sensor_readings(spark, base), "ts", ["co_gt"], unit="day", fill_empty=False)
     air = air.select("day", F.col("co_gt").alias("x"))
-    health = current_health_by_day(spark, base).select("day", F.col("respiratory_cases").alias("y"))
+    health = current_health_by_day(spark, base, ["respiratory_cases"]).select("day", F.col("respiratory_cases").alias("y"))
     joined = health.join(air, "day").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     return stats.pair_fits(joined, [("x", "y")]).select("n", "slope", "intercept", "r2", "r")
 

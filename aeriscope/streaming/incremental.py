@@ -44,6 +44,13 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """``df`` with its day copied into the partition column and rebalanced on
+    it, so each day is written as a few right-sized files (adaptive execution
+    splits a large day and packs small ones) rather than one file per task."""
+    return df.withColumn(_PART, F.col(_DAY)).hint("rebalance", _PART)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str, list[str]]]:
     """(batch id, folder, day partitions) of every complete version under ``root``."""
     jvm, p, fs = _fs(spark, root)
@@ -198,14 +205,17 @@ class StationMeans:
         counted = merged.groupBy(_DAY, "device_id", "ts").agg(first.alias("_f")).select(
             "device_id", "ts", "_f.*", _DAY
         )
-        counted.withColumn(_PART, F.col(_DAY)).write.partitionBy(_PART).parquet(f"{self.rows_root}/{tag}")
-        written = self._read_days(self.rows_root, self._rows_schema().add(_DAY, T.DateType()), parts)
-        if self.grain == "hour":
-            grouped = written.groupBy("station_id", hour_start("ts").alias("hour"), _DAY)
-        else:
-            grouped = written.groupBy("station_id", _DAY)
-        means = grouped.agg(F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in self.measures])
-        means.withColumn(_PART, F.col(_DAY)).write.partitionBy(_PART).parquet(f"{self.means_root}/{tag}")
+        counted = counted.persist()
+        try:
+            _by_day(counted).write.partitionBy(_PART).parquet(f"{self.rows_root}/{tag}")
+            if self.grain == "hour":
+                grouped = counted.groupBy("station_id", hour_start("ts").alias("hour"), _DAY)
+            else:
+                grouped = counted.groupBy("station_id", _DAY)
+            means = grouped.agg(F.count(F.lit(1)).alias("readings"), *[F.avg(m).alias(m) for m in self.measures])
+            _by_day(means).write.partitionBy(_PART).parquet(f"{self.means_root}/{tag}")
+        finally:
+            counted.unpersist()
 
     # -- results
     def means(self) -> DataFrame:
