@@ -189,3 +189,45 @@ def energy_overview(spark: SparkSession, base: str) -> dict[str, DataFrame]:
         "correlations": energy_correlation_matrix(spark, base),
         "trends": trend_by_building_type(spark, base),
     }
+
+
+def energy_intensity_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Energy use per floor area by building type.
+
+    Meter rows with a readable kWh are summed per building first (so the
+    join with the building table sees one row per building), then joined
+    with ``buildings`` on building_id. Per building type of the building
+    table (null types left out): buildings with a positive floor area and
+    their meter rows and kWh, the mean over those buildings of kWh per m2,
+    and buildings_without_area (null or non-positive area).
+    """
+    per_building = (
+        with_kwh(energy_rows(spark, base))
+        .filter(F.col("kwh").isNotNull())
+        .groupBy("building_id")
+        .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("rows"))
+    )
+    buildings = read_table(spark, base, "buildings").select("building_id", "building_type", "floor_area_m2")
+    joined = per_building.join(buildings, "building_id").filter(F.col("building_type").isNotNull())
+    has_area = F.col("floor_area_m2") > 0
+    return joined.groupBy("building_type").agg(
+        F.count_if(has_area).alias("buildings"),
+        F.coalesce(F.sum(F.when(has_area, F.col("rows"))), F.lit(0)).cast("long").alias("rows"),
+        F.sum(F.when(has_area, F.col("kwh"))).alias("total_kwh"),
+        F.avg(F.when(has_area, F.col("kwh") / F.col("floor_area_m2"))).alias("mean_kwh_per_m2"),
+        F.count_if(~has_area | F.col("floor_area_m2").isNull()).alias("buildings_without_area"),
+    )
+
+
+ENERGY_INTENSITY_BY_TYPE_SQL = f"""
+WITH p AS (SELECT building_id, sum(kwh) AS kwh, count(*) AS rows
+           FROM (SELECT building_id, {_KWH_SQL} AS kwh FROM energy_readings) WHERE kwh IS NOT NULL GROUP BY 1),
+j AS (SELECT p.*, b.building_type, b.floor_area_m2 FROM p JOIN buildings b ON p.building_id = b.building_id
+      WHERE b.building_type IS NOT NULL)
+SELECT building_type, count(*) FILTER (WHERE floor_area_m2 > 0) AS buildings,
+       CAST(coalesce(sum(rows) FILTER (WHERE floor_area_m2 > 0), 0) AS BIGINT) AS rows,
+       sum(kwh) FILTER (WHERE floor_area_m2 > 0) AS total_kwh,
+       avg(kwh / floor_area_m2) FILTER (WHERE floor_area_m2 > 0) AS mean_kwh_per_m2,
+       count(*) FILTER (WHERE floor_area_m2 IS NULL OR floor_area_m2 <= 0) AS buildings_without_area
+FROM j GROUP BY building_type
+"""

@@ -11,12 +11,13 @@ Every function takes the Spark session and the folder holding the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeriscope.functions.numeric import sentinel_to_null
 from aeriscope.functions.parsing import with_reading_time as add_reading_time
 from aeriscope.operators import distribution, profile, quality, resample, series
+from aeriscope.operators.reshape import series_long as to_long
 from aeriscope.operators.series import DEFAULT_ROWS_PER_BLOCK
 from aeriscope.plans import sql as S
 from aeriscope.storage import materialize, new_table_path, read_table, write_table
@@ -445,8 +446,6 @@ RESAMPLE_DAILY_SQL = _resample_sql("CAST(ts AS DATE)", "day", "day", ("co_gt", "
 
 def series_long(spark: SparkSession, base: str) -> DataFrame:
     """Daily station series in long form: station_id, day, metric, value."""
-    from aeriscope.operators.reshape import series_long as to_long
-
     return to_long(resample_daily(spark, base), ["station_id", "day"], ["co_gt", "nox_gt"])
 
 
@@ -463,8 +462,6 @@ def minmax_normalize(spark: SparkSession, base: str) -> DataFrame:
     The scaling window is per station over daily rows, so it holds at most
     one row per calendar day.
     """
-    from pyspark.sql import Window
-
     daily = resample_daily(spark, base)
     w = Window.partitionBy("station_id")
 
@@ -485,3 +482,26 @@ SELECT station_id, day,
        CASE WHEN nhi > nlo THEN (nox_gt - nlo) / (nhi - nlo) END AS nox_norm
 FROM m
 """
+
+
+def device_hourly_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per device and calendar day of reading time: readings (rows with a
+    parsed time), hours (distinct clock hours with at least one reading) and
+    coverage = hours / 24. Loggers that go silent show low coverage."""
+    rows = with_reading_time(sensor_rows(spark, base)).filter(F.col("ts").isNotNull())
+    per_hour = rows.groupBy("device_id", F.to_date("ts").alias("day"), F.hour("ts").alias("_h")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_hour.groupBy("device_id", "day").agg(
+        F.sum("_n").cast("long").alias("readings"),
+        F.count(F.lit(1)).alias("hours"),
+        (F.count(F.lit(1)) / F.lit(24.0)).alias("coverage"),
+    )
+
+
+DEVICE_HOURLY_COVERAGE_SQL = f"""
+SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT hour(ts)) AS hours,
+       count(DISTINCT hour(ts)) / 24.0 AS coverage
+FROM (SELECT device_id, {S.READING_TIME_SQL} AS ts FROM sensor_readings) WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -66,6 +66,10 @@ PLANS = {
     "join_air_health_city_day": combined,
     "orphan_references": combined,
     "load_required": combined,
+    "city_daily_pm25": global_air,
+    "pollutant_unit_summary": global_air,
+    "energy_intensity_by_type": energy,
+    "device_hourly_coverage": sensor,
 }
 
 
