@@ -86,3 +86,27 @@ def impact_class_order(c: Column | str) -> Column:
 def pollutant_code(c: Column | str) -> Column:
     """Pollutant name with blanks removed and upper-cased ('pm 2.5' -> 'PM2.5')."""
     return F.upper(F.regexp_replace(_c(c), " ", ""))
+
+
+# Date layouts that lenient parsing rearranges into ISO order before casting.
+_SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(.*)$"
+_DOT_DATE = r"^([0-9]{1,2})[.]([0-9]{1,2})[.]([0-9]{4})(.*)$"
+
+
+def parse_timestamp_lenient(c: Column | str, dayfirst: bool = False) -> Column:
+    """A zone-less timestamp from text in any of the common layouts, or null.
+
+    Tried in order: ISO (``yyyy-mm-dd``, optional ``T`` or space and time),
+    ``yyyy/mm/dd``, ``m/d/yyyy`` (or ``d/m/yyyy`` with ``dayfirst``) and
+    ``d.m.yyyy``, each with an optional time. Text is trimmed first.
+    Impossible dates and times give null; nothing raises.
+    """
+    t = F.trim(_c(c))
+    slash = "$3-$2-$1$4" if dayfirst else "$3-$1-$2$4"
+    candidates = [
+        t,
+        F.when(t.rlike(r"^[0-9]{4}/"), F.translate(t, "/", "-")),
+        F.when(t.rlike(_SLASH_DATE), F.regexp_replace(t, _SLASH_DATE, slash)),
+        F.when(t.rlike(_DOT_DATE), F.regexp_replace(t, _DOT_DATE, "$3-$2-$1$4")),
+    ]
+    return F.coalesce(*[x.try_cast("timestamp_ntz") for x in candidates])

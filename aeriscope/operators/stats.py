@@ -11,6 +11,7 @@ or a side is constant.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -239,3 +240,78 @@ def confidence_band(
         (fitted - half).alias("lower"),
         (fitted + half).alias("upper"),
     )
+
+
+def _poisson1(u: Column) -> Column:
+    """A Poisson(1) draw from a uniform u by the inverse distribution function
+    (the cumulative probabilities of 0..8; larger counts are vanishingly rare)."""
+    cdf = 0.0
+    term = math.exp(-1.0)
+    w = F.lit(0)
+    for k in range(9):
+        cdf += term
+        term /= k + 1
+        w = w + F.when(u > F.lit(cdf), 1).otherwise(0)
+    return w
+
+
+def bootstrap_band(
+    df: DataFrame,
+    x: str,
+    y: str,
+    points: int = 100,
+    replicates: int = 200,
+    level: float = 0.95,
+    seed: int = 42,
+    key: Sequence[str] = (),
+) -> DataFrame:
+    """Least-squares line of y on x with a bootstrap confidence band.
+
+    Each row gets a Poisson(1) weight per replicate from a hash of (seed,
+    replicate, the row's ``key`` columns and x, y), so the band is the same on
+    any partitioning; identical rows share weights. Each replicate's line
+    comes from weighted sums (centred on the overall means); the band at
+    each of ``points`` grid points across x is the (1 - level) / 2 and
+    (1 + level) / 2 percentiles of the replicate lines. The work is rows times
+    replicates, aggregated per partition before one small shuffle.
+    """
+    rows = df.filter(F.col(quote(x)).isNotNull() & F.col(quote(y)).isNotNull())
+    st = rows.agg(F.count(F.lit(1)), F.avg(_num(x)), F.avg(_num(y)), F.min(_num(x)), F.max(_num(x))).first()
+    n, cx, cy, lo, hi = st
+    spark = df.sparkSession
+    schema = "point int, x double, fitted double, lower double, upper double"
+    if not n or n < 3 or lo == hi:
+        return spark.createDataFrame([], schema)
+    dx = (_num(x) - F.lit(cx)).alias("_dx")
+    dy = (_num(y) - F.lit(cy)).alias("_dy")
+    ident = [F.col(quote(k)).cast("string") for k in key] + [_num(x).cast("string"), _num(y).cast("string")]
+    base = rows.select(dx, dy, F.xxhash64(F.lit(seed), *ident).alias("_h"))
+    reps = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_b"))
+    h = F.xxhash64(F.col("_h"), F.col("_b"))
+    u = (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+    w = _poisson1(u)
+    sums = reps.withColumn("_w", w).groupBy("_b").agg(
+        F.sum("_w").alias("sw"),
+        F.sum(F.col("_w") * F.col("_dx")).alias("sx"),
+        F.sum(F.col("_w") * F.col("_dy")).alias("sy"),
+        F.sum(F.col("_w") * F.col("_dx") * F.col("_dx")).alias("sxx"),
+        F.sum(F.col("_w") * F.col("_dx") * F.col("_dy")).alias("sxy"),
+    )
+    slope = F.try_divide(F.col("sxy") - F.col("sx") * F.col("sy") / F.col("sw"), F.col("sxx") - F.col("sx") * F.col("sx") / F.col("sw"))
+    lines = sums.filter(F.col("sw") > 0).select(
+        slope.alias("_s"), ((F.col("sy") - slope * F.col("sx")) / F.col("sw")).alias("_i")
+    ).filter(F.col("_s").isNotNull())
+    step = (hi - lo) / (points - 1)
+    grid = lines.select("*", F.posexplode(F.array_repeat(F.lit(0), points)).alias("point", "_z"))
+    gx = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
+    curves = grid.select("point", gx.alias("x"), (F.lit(cy) + F.col("_i") + F.col("_s") * (gx - F.lit(cx))).alias("_f"))
+    a = (1.0 - level) / 2.0
+    band = curves.groupBy("point", "x").agg(F.percentile("_f", [a, 1.0 - a]).alias("_q"))
+    line = with_fit_columns(pair_moments(rows, [(x, y)])).select("slope", "intercept")
+    return band.crossJoin(F.broadcast(line)).select(
+        F.col("point").cast("int").alias("point"),
+        "x",
+        (F.col("intercept") + F.col("slope") * F.col("x")).alias("fitted"),
+        F.col("_q")[0].alias("lower"),
+        F.col("_q")[1].alias("upper"),
+    )
