@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
+from aeriscope.operators.quantiles import exact_quantiles
 
 
 def _v(name: str) -> Column:
@@ -100,12 +101,9 @@ def histogram_auto(df: DataFrame, col: str) -> DataFrame:
     ``equal_width_histogram``.
     """
     v = _v(col)
-    row = (
-        df.select(v.alias("v"))
-        .agg(F.count("v"), F.min("v"), F.max("v"), F.percentile("v", [0.25, 0.75]))
-        .first()
-    )
-    n, lo, hi, q = row[0], row[1], row[2], row[3]
+    row = df.select(v.alias("v")).agg(F.count("v"), F.min("v"), F.max("v")).first()
+    n, lo, hi = row[0], row[1], row[2]
+    q = exact_quantiles(df, v, [0.25, 0.75]).first()["q"] if n else None
     if not n:
         return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, count bigint")
     k = auto_bin_count(n, hi - lo, (q[1] - q[0]) if q else 0.0)
@@ -151,7 +149,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Box-plot statistics of ``value`` per group of ``by``.
 
     Rows with a null value or a null key are left out. Per group: n, q1,
-    median, q3 (linear interpolation at rank p(n - 1)); lower_whisker = the
+    median, q3 (linear interpolation at rank p(n - 1), see
+    ``exact_quantiles``); lower_whisker = the
     smallest value >= q1 - 1.5 iqr; upper_whisker = the largest value <=
     q3 + 1.5 iqr; outliers = values outside the whiskers. The quartiles are
     one aggregate per group; the whiskers a second aggregate after joining
@@ -161,10 +160,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     rows = df.select(*[quote(b) for b in by], _v(value).alias("_v")).filter(F.col("_v").isNotNull())
     for b in by:
         rows = rows.filter(F.col(quote(b)).isNotNull())
-    q = rows.groupBy(*by).agg(
-        F.count("_v").alias("n"),
-        F.percentile("_v", [0.25, 0.5, 0.75]).alias("_q"),
-    )
+    q = exact_quantiles(rows, F.col("_v"), [0.25, 0.5, 0.75], by=by, name="_q")
     q = q.select(
         *by,
         "n",

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeriscope.functions.names import quote
+from aeriscope.operators import quantiles
+from aeriscope.operators.quantiles import exact_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -66,43 +68,62 @@ def columns_with_nulls(df: DataFrame) -> DataFrame:
     return null_counts(df).filter(F.col("nulls") > 0)
 
 
-def _integral_anchors(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
-    """Minimum of each integer column (one small aggregate).
-
-    Large integers such as 64-bit ids lose digits as doubles; their moments
-    are computed on the exact differences from this anchor instead.
+def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row holding count, mean, std, min, quartiles and max of each column.
+
+    A first small aggregate counts the values of each column and takes the
+    minimum of integer columns. Large integers such as 64-bit ids lose digits
+    as doubles, so their moments and quartiles are computed on the exact
+    differences from that minimum. When every column has at most
+    ``quantiles.IN_MEMORY_LIMIT`` values the quartiles come from the in-memory
+    percentile in the same aggregate as the moments; otherwise from
+    ``exact_quantiles``, which never holds a column's values in one place.
     """
+    cols = list(cols)
     types = {f.name: f.dataType for f in df.schema.fields}
     ints = [c for c in cols if isinstance(types.get(c), T.IntegralType)]
-    if not ints:
-        return {}
-    row = df.agg(*[F.min(_c(c)).alias(f"a{i}") for i, c in enumerate(ints)]).first()
-    return {c: int(row[f"a{i}"]) for i, c in enumerate(ints) if row[f"a{i}"] is not None}
+    first = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.min(_c(c)).alias(f"a{i}") for i, c in enumerate(cols) if c in ints],
+    ).first()
+    anchors = {c: int(first[f"a{i}"]) for i, c in enumerate(cols) if c in ints and first[f"a{i}"] is not None}
+    largest = max([first[f"n{i}"] for i in range(len(cols))] or [0])
+    in_memory = largest <= quantiles.IN_MEMORY_LIMIT
+
+    def shifted(c: str) -> Column:
+        if c in anchors:
+            return (_c(c) - F.lit(anchors[c])).cast("double")
+        return _c(c).cast("double")
 
+    def unshift(c: str, q: Column) -> Column:
+        return F.transform(q, lambda x: x + F.lit(float(anchors[c]))) if c in anchors else q
 
-def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row holding count, mean, std, min, quartiles and max of each column."""
-    anchors = _integral_anchors(df, cols)
     aggs = []
     for i, c in enumerate(cols):
-        v = _c(c).cast("double")
-        if c in anchors:
-            a = anchors[c]
-            d = (_c(c) - F.lit(a)).cast("double")
-            mean = F.lit(float(a)) + F.avg(d)
-            std = F.stddev_samp(d)
-            q = F.transform(F.percentile(d, list(QUARTILES)), lambda x: x + F.lit(float(a)))
-        else:
-            mean, std, q = F.avg(v), F.stddev_samp(v), F.percentile(v, list(QUARTILES))
+        v, d = _c(c).cast("double"), shifted(c)
+        mean = F.avg(d) + F.lit(float(anchors[c])) if c in anchors else F.avg(d)
         aggs += [
             F.count(v).alias(f"n{i}"),
             mean.alias(f"m{i}"),
-            std.alias(f"s{i}"),
+            F.stddev_samp(d).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
-            q.alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
-    return df.agg(*aggs)
+        if in_memory:
+            aggs.append(unshift(c, F.percentile(d, list(QUARTILES))).alias(f"q{i}"))
+    one = df.agg(*aggs)
+    if in_memory or not cols:
+        return one
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_c"), shifted(c).alias("_v")) for i, c in enumerate(cols)]))
+    )
+    q = exact_quantiles(long, F.col("_v"), QUARTILES, by=["_c"])
+    wide = q.agg(
+        *[F.first(F.when(F.col("_c") == i, F.col("q")), ignorenulls=True).alias(f"q{i}") for i in range(len(cols))]
+    )
+    wide = wide.select(*[unshift(c, F.col(f"q{i}")).alias(f"q{i}") for i, c in enumerate(cols)])
+    return one.crossJoin(F.broadcast(wide))
 
 
 def _stat_columns(i: int) -> list[Column]:
