@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from aeriscope.functions.labels import correlation_strength
 from aeriscope.functions.parsing import report_day
 from aeriscope.operators import joins, quality, ranking, resample, stats
+from aeriscope.operators.columns import rename_key
+from aeriscope.operators.timeseries import parse_timestamp_strict
 from aeriscope.plans import sql as S
 from aeriscope.plans.health import current_health_records, health_rows
 from aeriscope.plans.sensor import clean_sensor_readings
@@ -227,3 +229,26 @@ def load_required(spark: SparkSession, base: str) -> DataFrame:
 
 
 LOAD_REQUIRED_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS name, count(*) AS rows FROM {t}" for t in REPORT_TABLES)
+
+
+def regress_on_first_columns(left: DataFrame, right: DataFrame, x: str, y: str) -> DataFrame:
+    """Fit y (from ``right``) on x (from ``left``) over the rows of two tables
+    that share dates in their first columns.
+
+    Rows with a null in any column are dropped, each table's first column is
+    parsed as a timestamp (one value that is not a timestamp fails the job)
+    and renamed ``Date``, the tables are joined on it (names on both sides
+    get ``_x`` and ``_y``), and the least-squares line is fitted: n, slope,
+    intercept, r2 and r.
+    """
+    sides = []
+    for df in (left, right):
+        df = joins.drop_incomplete(df)
+        key = df.columns[0]
+        df = parse_timestamp_strict(df, key)
+        sides.append(rename_key(df, 0, "Date"))
+    shared = (set(sides[0].columns) & set(sides[1].columns)) - {"Date"}
+    joined = joins.join_with_suffix(sides[0], sides[1], ["Date"])
+    xs = f"{x}_x" if x in shared else x
+    ys = f"{y}_y" if y in shared else y
+    return stats.pair_fits(joined, [(xs, ys)]).select("n", "slope", "intercept", "r2", "r")

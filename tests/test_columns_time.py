@@ -91,3 +91,22 @@ def test_bootstrap_band_approaches_large_sample_band(spark):
     # Same weights on any partitioning; only the summation order differs.
     for p, (lo, up) in again.items():
         assert abs(lo - boot[p].lower) < 1e-9 * abs(lo) and abs(up - boot[p].upper) < 1e-9 * abs(up)
+
+
+def test_regress_on_first_columns(spark):
+    from aeriscope.plans.combined import regress_on_first_columns
+
+    air = spark.createDataFrame(
+        [("2024-01-01", 1.0, 10.0), ("2024-01-02", 2.0, 11.0), ("2024-01-03", 3.0, None), ("2024-01-04", 4.0, 12.0)],
+        "day string, co double, NO2 double",
+    )
+    health = spark.createDataFrame(
+        [("2024-01-01", 3.0, 1.0), ("2024-01-01", 5.0, 1.0), ("2024-01-02", 5.0, 2.0), ("2024-01-04", 9.0, 3.0)],
+        "when string, cases double, NO2 double",
+    )
+    r = regress_on_first_columns(air, health, "NO2", "cases").first()
+    # x = 10, 10, 11, 12 and y = 3, 5, 5, 9: Sxy = 6.5, Sxx = 2.75
+    assert r.n == 4 and abs(r.slope - 6.5 / 2.75) < 1e-12
+    bad = spark.createDataFrame([("soon", 1.0, 1.0)], "day string, co double, NO2 double")
+    with pytest.raises(timeseries.UnparsableTimesError):
+        regress_on_first_columns(bad, health, "co", "cases")
