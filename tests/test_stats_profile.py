@@ -210,3 +210,9 @@ def test_signed_totals_and_long_form(spark):
     assert got == {1: (5, -2, 3, 3), 2: (0, -3, -3, 1)}
     wide = spark.createDataFrame([("s", 1.0, None)], "s string, a double, b double")
     assert sorted((r.metric, r.value) for r in reshape.series_long(wide, ["s"], ["a", "b"]).collect()) == [("a", 1.0), ("b", None)]
+
+
+def test_order_categories(spark):
+    df = spark.createDataFrame([("High",), ("zzz",), ("Low",), (None,), ("Very High",), ("2",), ("Moderate",)], "c string")
+    got = [r.c for r in ranking.order_categories(df, "c", ["Low", "Moderate", "High", "Very High"]).collect()]
+    assert got == ["Low", "Moderate", "High", "Very High", "2", "zzz", None]
