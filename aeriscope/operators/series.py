@@ -6,12 +6,12 @@ series keys ``by``. None of them puts a whole series into one task: the
 order column is cut into blocks of bounded width, each block is processed by
 a window on its own, and a small per-block summary carries what a block needs
 from the blocks before and after it. A series that holds a third of all rows
-is therefore spread over many tasks.
+is therefore spread over many tasks, while the many short series of a
+table stay one block each.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
 
-# Target rows per block. A block never holds more rows than its width in the
-# order column (the column is unique), and the summary table has one row per
-# series and block.
+# Target rows per block. Series up to this length are one block; longer ones
+# are cut into blocks of about this many rows, and the summary table has one
+# row per series and block.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 _BLK = "_blk"
@@ -30,25 +30,35 @@ _OFF = "_off"
 _UNB = Window.unboundedPreceding
 
 
-def block_width(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> tuple[int, int]:
-    """Start and width of the blocks of ``order_col`` (one small aggregate).
-
-    The width is chosen so that the blocks hold ``rows_per_block`` rows on
-    average; the number of blocks is about ``rows / rows_per_block``.
+def with_block(
+    df: DataFrame,
+    order_col: str,
+    by: Sequence[str] = (),
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add the block id ``_blk`` of each row within its series.
+
+    A series with at most ``rows_per_block`` rows is one block. A longer
+    series is cut into ranges of its order column sized for about
+    ``rows_per_block`` rows each (never more than the range width, as the
+    order column is unique). The table of long series has at most
+    rows / ``rows_per_block`` entries, a bound that follows from the row
+    count, so it is broadcast to the rows; short series need no lookup.
     """
-    row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    lo, hi, n = row[0], row[1], row[2]
-    if not n:
-        return 0, 1
-    span = int(hi) - int(lo) + 1
-    blocks = max(1, math.ceil(n / max(1, rows_per_block)))
-    return int(lo), max(1, math.ceil(span / blocks))
-
-
-def with_block(df: DataFrame, order_col: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add the block id ``_blk`` of each row."""
-    lo, width = block_width(df, order_col, rows_per_block)
-    return df.withColumn(_BLK, F.expr(f"({quote(order_col)} - {lo}L) div {width}L"))
+    by = list(by)
+    o = F.col(quote(order_col))
+    stats = df.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"), F.count(o).alias("_n"))
+    width = F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_block)) / F.col("_n"))
+    long = F.col("_n") > rows_per_block
+    info = stats.select(
+        *by, F.when(long, F.col("_lo")).alias("_lo"), F.when(long, F.greatest(width.cast("long"), F.lit(1))).alias("_w")
+    )
+    if by:
+        x = df.join(F.broadcast(info.filter(F.col("_w").isNotNull())), by, "left")
+    else:
+        x = df.crossJoin(F.broadcast(info))
+    blk = F.coalesce(F.expr(f"({quote(order_col)} - _lo) div _w"), F.lit(0).cast("long"))
+    return x.withColumn(_BLK, blk).drop("_lo", "_w")
 
 
 def dense_position(
@@ -65,7 +75,7 @@ def dense_position(
     """
     by = list(by)
     keys = [*by, _BLK]
-    b = with_block(df, order_col, rows_per_block)
+    b = with_block(df, order_col, by, rows_per_block)
     local = b.withColumn(_RN, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1)
     counts = local.groupBy(*keys).agg((F.max(_RN) + 1).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(_UNB, -1)
@@ -107,7 +117,7 @@ def interpolate_linear(
     by = list(by)
     cols = list(cols)
     keys = [*by, _BLK]
-    b = with_block(df, order_col, rows_per_block)
+    b = with_block(df, order_col, by, rows_per_block)
     w_order = Window.partitionBy(*keys).orderBy(order_col)
     x = b.withColumn(_RN, (F.row_number().over(w_order) - 1).cast("long"))
 
@@ -181,7 +191,7 @@ def prior_max(
     """
     by = list(by)
     keys = [*by, _BLK]
-    b = with_block(df, order_col, rows_per_block)
+    b = with_block(df, order_col, by, rows_per_block)
     w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(_UNB, -1)
     x = b.withColumn("_pm", F.max(value_col).over(w))
     summary = x.groupBy(*keys).agg(F.max(value_col).alias("_bm"))
