@@ -24,6 +24,9 @@ from aeriscope.functions.names import quote
 # row per series and block.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
+# Up to this many long series are kept as a small local table.
+LOCAL_SERIES_LIMIT = 10_000
+
 _BLK = "_blk"
 _RN = "_rn"
 _OFF = "_off"
@@ -43,20 +46,25 @@ def with_block(
     ``rows_per_block`` rows each (never more than the range width, as the
     order column is unique). The table of long series has at most
     rows / ``rows_per_block`` entries, a bound that follows from the row
-    count, so it is broadcast to the rows; short series need no lookup.
+    count, so it is broadcast to the rows; short series need no lookup, and
+    when no series is long there is no join at all.
     """
     by = list(by)
     o = F.col(quote(order_col))
     stats = df.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"), F.count(o).alias("_n"))
     width = F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_block)) / F.col("_n"))
     long = F.col("_n") > rows_per_block
-    info = stats.select(
-        *by, F.when(long, F.col("_lo")).alias("_lo"), F.when(long, F.greatest(width.cast("long"), F.lit(1))).alias("_w")
-    )
-    if by:
-        x = df.join(F.broadcast(info.filter(F.col("_w").isNotNull())), by, "left")
+    info = stats.filter(long).select(*by, "_lo", F.greatest(width.cast("long"), F.lit(1)).alias("_w"))
+    # The long series are found once, before the plan is built: usually there
+    # are none (every series is one block) or a handful.
+    found = info.limit(LOCAL_SERIES_LIMIT + 1).collect()
+    if not found:
+        return df.withColumn(_BLK, F.lit(0).cast("long"))
+    if len(found) <= LOCAL_SERIES_LIMIT:
+        table = df.sparkSession.createDataFrame(found, info.schema)
     else:
-        x = df.crossJoin(F.broadcast(info))
+        table = info.persist()
+    x = df.join(F.broadcast(table), by, "left") if by else df.crossJoin(F.broadcast(table))
     blk = F.coalesce(F.expr(f"({quote(order_col)} - _lo) div _w"), F.lit(0).cast("long"))
     return x.withColumn(_BLK, blk).drop("_lo", "_w")
 
