@@ -2,12 +2,12 @@
 
 A record may arrive several times: exact repeats and later versions (a newer
 ``version_col``). The store keeps every distinct (key, version) row it has
-seen, as immutable snapshots written next to each other; the current table
-is the newest version of each key plus the number of distinct versions.
-Merging a batch is a union with the newest snapshot, so merging the same
-batch twice, or batches in another order, gives the same store. A snapshot
-counts only once its write has completed, so a failed merge leaves the
-previous snapshot current.
+seen, as immutable deltas written next to each other; the current table is
+the newest version of each key plus the number of distinct versions.
+Merging a batch appends the rows the store lacks, so merging the same batch
+twice, or batches in another order, gives the same table. A delta counts
+only once its write has completed, so a failed merge leaves the store as it
+was.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def completed_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(sequence number, path) of every fully written snapshot under ``root``."""
+def completed_deltas(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(sequence number, path) of every fully written delta under ``root``."""
     jvm = spark.sparkContext._jvm
     p, fs = _fs(spark, root)
     if not fs.exists(p):
@@ -48,17 +48,23 @@ def completed_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if not name.startswith("snapshot-"):
+        if not name.startswith("delta-"):
             continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             continue
-        seq = int(name.split("-")[1])
-        out.append((seq, st.getPath().toString()))
+        out.append((int(name.split("-")[1]), st.getPath().toString()))
     return sorted(out)
 
 
 class VersionStore:
-    """Distinct (key, version) rows of a record table, kept as snapshots under ``root``."""
+    """Distinct (key, version) rows of a record table, kept as append-only
+    deltas under ``root``.
+
+    A merge writes only the batch's rows whose (key, version) the store does
+    not hold yet, so its writes grow with the batch, not with the store;
+    merging a batch again writes nothing new. The current table is computed
+    from all deltas with partial aggregation.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, version_col: str):
         self.spark = spark
@@ -66,22 +72,26 @@ class VersionStore:
         self.key = key
         self.version_col = version_col
 
-    def snapshot(self) -> DataFrame | None:
-        snaps = completed_snapshots(self.spark, self.root)
-        return self.spark.read.parquet(snaps[-1][1]) if snaps else None
+    def rows(self) -> DataFrame | None:
+        """Every stored (key, version) row, or None for an empty store."""
+        deltas = completed_deltas(self.spark, self.root)
+        return self.spark.read.parquet(*[p for _, p in deltas]) if deltas else None
 
     def merge(self, batch: DataFrame) -> None:
-        """Add the batch's distinct (key, version) rows as a new snapshot."""
-        snaps = completed_snapshots(self.spark, self.root)
-        current = self.spark.read.parquet(snaps[-1][1]) if snaps else None
-        seq = snaps[-1][0] + 1 if snaps else 0
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        rows = rows.dropDuplicates([self.key, self.version_col])
-        rows.write.parquet(f"{self.root}/snapshot-{seq:08d}-{uuid.uuid4().hex[:8]}")
+        """Add the batch's new distinct (key, version) rows as a delta."""
+        deltas = completed_deltas(self.spark, self.root)
+        seq = deltas[-1][0] + 1 if deltas else 0
+        fresh = batch.dropDuplicates([self.key, self.version_col])
+        held = self.rows()
+        if held is not None:
+            fresh = fresh.select(*held.columns).join(
+                held.select(self.key, self.version_col), [self.key, self.version_col], "left_anti"
+            )
+        fresh.write.parquet(f"{self.root}/delta-{seq:08d}-{uuid.uuid4().hex[:8]}")
 
     def current(self, count_name: str = "versions") -> DataFrame:
         """The newest version of each key with its number of versions."""
-        snap = self.snapshot()
-        if snap is None:
-            raise RuntimeError(f"no snapshot under {self.root}")
-        return latest_versions(snap, self.key, self.version_col, count_name)
+        rows = self.rows()
+        if rows is None:
+            raise RuntimeError(f"no delta under {self.root}")
+        return latest_versions(rows, self.key, self.version_col, count_name)
