@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from aeriscope.functions.names import quote
 from aeriscope.operators import quantiles
 from aeriscope.operators.quantiles import exact_quantiles
+from aeriscope.operators.series import dense_position
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -282,8 +283,10 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFram
 def first_appearance(df: DataFrame, col: str, order_col: str) -> DataFrame:
     """Distinct values in order of first appearance: value, first_id, seen (1-based).
 
-    The ordering runs over the distinct values only.
+    ``order_col`` must be unique; then the first ids are unique too, and the
+    ranking is a dense position over them, which splits a long list of
+    distinct values into blocks instead of sorting it in one task.
     """
     firsts = df.groupBy(_c(col).alias(col)).agg(F.min(order_col).alias("first_id"))
-    w = Window.orderBy("first_id")
-    return firsts.select(quote(col), "first_id", F.row_number().over(w).cast("int").alias("seen"))
+    ranked = dense_position(firsts, "first_id", name="_seen")
+    return ranked.select(quote(col), "first_id", (F.col("_seen") + 1).cast("int").alias("seen"))

@@ -1,8 +1,9 @@
-"""DuckDB fragments shared by the reference SQL of the plans.
+"""DuckDB fragments shared by the plans' SQL statements of their results.
 
-The plans state what several queries return as plain SQL over the input
-tables (registered as views under their table names). These fragments are
-the SQL spelling of the column rules in ``aeriscope.functions``.
+Each plan states what it returns as plain SQL over the input tables
+(registered as views under their table names), used to test the Spark
+plans. These fragments are the SQL spelling of the column rules in
+``aeriscope.functions``.
 """
 
 from __future__ import annotations
