@@ -101,3 +101,14 @@ def test_cleaning_does_not_depend_on_block_size(spark, sf0001):
     b = sorted(tuple(r) for r in sensor.clean(raw, rows_per_block=97).collect())
     c = sorted(tuple(r) for r in sensor.clean(raw.repartition(13), rows_per_block=5).collect())
     assert a == b == c
+
+
+@pytest.mark.parametrize("name", ["parse_reading_time", "resample_hourly", "late_arrival_summary", "daily_health_indices"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        mod = PLANS[name]
+        assert_same_rows(getattr(mod, name)(spark, sf001), getattr(mod, name.upper() + "_SQL"), sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
