@@ -273,7 +273,9 @@ def column_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
     """Rows per distinct non-null value, ranked by count descending then value.
 
-    The ranking runs over the counted values only (one row per value).
+    Counting is a partial aggregate; the ranking is one window over the
+    counted values (one row per distinct value), meant for category columns
+    whose distinct values are few next to the rows.
     """
     counted = df.filter(_c(col).isNotNull()).groupBy(_c(col).alias(col)).agg(F.count(F.lit(1)).alias(count_name))
     w = Window.orderBy(F.col(count_name).desc(), F.col(quote(col)).asc())

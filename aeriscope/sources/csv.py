@@ -92,6 +92,11 @@ def read_csv(
     nulled; timestamps are read in ISO form. Without it, names come from the
     header and types from ``infer_types`` (one extra aggregate). Values that
     do not read as their type become null.
+
+    ``multiline`` allows quoted fields with line breaks; Spark then reads
+    each file in one task, so large exports should come as many files, or
+    be read with ``multiline=False`` when no field holds a line break (files
+    are then split across tasks).
     """
     if schema is None:
         header = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').csv(path)

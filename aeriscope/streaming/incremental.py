@@ -191,7 +191,7 @@ class StationMeans:
         tag = f"b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         if self.late_after_seconds is not None:
             late = rows.filter(F.col("_late")).drop("_late")
-            late.write.parquet(f"{self.late_root}/{tag}")
+            late.hint("rebalance").write.parquet(f"{self.late_root}/{tag}")
         fresh = rows.filter(~F.col("_late")).select(
             "device_id", "ts", "reading_id", "station_id", *self.measures
         ).withColumn(_DAY, F.to_date("ts"))
