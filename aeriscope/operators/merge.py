@@ -39,8 +39,10 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def completed_deltas(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(sequence number, path) of every fully written delta under ``root``."""
+def completed_deltas(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
+    """(sequence number, kind, path) of every fully written part under
+    ``root``; kind is 'delta' (rows added by a merge) or 'base' (all rows
+    as of a compaction)."""
     jvm = spark.sparkContext._jvm
     p, fs = _fs(spark, root)
     if not fs.exists(p):
@@ -48,14 +50,22 @@ def completed_deltas(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if not name.startswith("delta-"):
+        kind = name.split("-")[0]
+        if kind not in ("delta", "base"):
             continue
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             continue
-        out.append((int(name.split("-")[1]), st.getPath().toString()))
+        out.append((int(name.split("-")[1]), kind, st.getPath().toString()))
     return sorted(out)
 
 
+def live_parts(parts: list[tuple[int, str, str]]) -> list[str]:
+    """Paths to read: the newest base and the deltas written after it."""
+    bases = [seq for seq, kind, _ in parts if kind == "base"]
+    start = max(bases) if bases else -1
+    return [path for seq, kind, path in parts if seq > start or (seq == start and kind == "base")]
+
+
 class VersionStore:
     """Distinct (key, version) rows of a record table, kept as append-only
     deltas under ``root``.
@@ -63,7 +73,10 @@ class VersionStore:
     A merge writes only the batch's rows whose (key, version) the store does
     not hold yet, so its writes grow with the batch, not with the store;
     merging a batch again writes nothing new. The current table is computed
-    from all deltas with partial aggregation.
+    from the stored rows with partial aggregation. ``compact`` writes a base
+    holding every stored row; reads then start from the newest base, so
+    they stop growing with the number of merges (earlier parts stay on disk
+    untouched).
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, version_col: str):
@@ -74,13 +87,26 @@ class VersionStore:
 
     def rows(self) -> DataFrame | None:
         """Every stored (key, version) row, or None for an empty store."""
-        deltas = completed_deltas(self.spark, self.root)
-        return self.spark.read.parquet(*[p for _, p in deltas]) if deltas else None
+        paths = live_parts(completed_deltas(self.spark, self.root))
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def _next_seq(self) -> int:
+        parts = completed_deltas(self.spark, self.root)
+        return parts[-1][0] + 1 if parts else 0
+
+    def compact(self) -> None:
+        """Write every stored row as a new base."""
+        rows = self.rows()
+        if rows is None:
+            return
+        seq = self._next_seq()
+        rows.dropDuplicates([self.key, self.version_col]).write.parquet(
+            f"{self.root}/base-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        )
 
     def merge(self, batch: DataFrame) -> None:
         """Add the batch's new distinct (key, version) rows as a delta."""
-        deltas = completed_deltas(self.spark, self.root)
-        seq = deltas[-1][0] + 1 if deltas else 0
+        seq = self._next_seq()
         fresh = batch.dropDuplicates([self.key, self.version_col])
         held = self.rows()
         if held is not None:

@@ -141,3 +141,22 @@ def test_required_inputs_name_every_missing_one(spark, sf0001):
     assert "gone_a" in str(err.value) and "gone_b" in str(err.value)
     _, counts = load_required(spark, {"stations": paths["stations"]})
     assert counts.collect()[0].name == "stations"
+
+
+def test_version_store_compaction_bounds_reads(spark):
+    rows = _health_rows(40, seed=5)
+    df = spark.createDataFrame(rows, "record_id long, updated_at timestamp_ntz, score double")
+    part = F.pmod(F.col("record_id"), F.lit(4))
+    store = merge.VersionStore(spark, new_table_path(spark, "versions"), "record_id", "updated_at")
+    for i in (0, 1):
+        store.merge(df.filter(part == i))
+    before = {r.record_id: tuple(r) for r in store.current().collect()}
+    store.compact()
+    assert len(merge.live_parts(merge.completed_deltas(spark, store.root))) == 1
+    assert {r.record_id: tuple(r) for r in store.current().collect()} == before
+    for i in (2, 3, 1):
+        store.merge(df.filter(part == i))
+    assert len(merge.live_parts(merge.completed_deltas(spark, store.root))) == 4
+    whole = merge.VersionStore(spark, new_table_path(spark, "versions"), "record_id", "updated_at")
+    whole.merge(df)
+    assert {r.record_id: tuple(r) for r in store.current().collect()} == {r.record_id: tuple(r) for r in whole.current().collect()}
