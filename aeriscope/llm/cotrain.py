@@ -176,15 +176,17 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[dict[str, np.nd
             lists = []
             for row, number in features(batch).values():
                 ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(number.astype(np.int32))))
+                # As bytes, which pass through Spark much faster than arrays.
+                parts = [None, pa.py_buffer(4 * ends), pa.py_buffer(number.astype(np.int32))]
+                lists.append(pa.Array.from_buffers(pa.binary(), batch.num_rows, parts))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(batch.column(t) for t in TARGETS), *lists], ["doc_id", *TARGETS, *VIEWS]
             )
 
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join([f"{c} {kinds[c]}" for c in ("doc_id", *TARGETS)] + [f"{v} array<int>" for v in VIEWS])
+    schema = ", ".join([f"{c} {kinds[c]}" for c in ("doc_id", *TARGETS)] + [f"{v} binary" for v in VIEWS])
     table = rows.mapInArrow(scan, schema).toArrow().sort_by("doc_id")
-    samples = {v: Sample([x.values.to_numpy().astype(np.int64) for x in table.column(v)]) for v in VIEWS}
+    samples = {v: Sample([np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table.column(v)]) for v in VIEWS}
     aside = np.arange(table.num_rows) % 4 == 0
     return {t: cotrain(samples, table.column(t).cast(pa.float64()).to_numpy(), aside) for t in TARGETS}
 

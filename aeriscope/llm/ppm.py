@@ -132,8 +132,12 @@ class Trie:
     """
 
     def __init__(self, keys: np.ndarray, n: np.ndarray):
+        # Texts start after a run of marks: a context, though no byte follows to make it one.
+        starts = np.array([int.from_bytes(b"\1" + bytes([MARK]) * k) for k in range(1, ORDER + 1)])
+        starts = starts[~np.isin(starts, keys)] if len(keys) else starts[:0]
+        keys, n = np.append(keys, starts), np.append(n, np.zeros(len(starts)))
         self.table = Table(keys)
-        size = 8 * ((np.frexp(keys.astype(np.float64))[1] - 1) // 8)
+        size = 8 * ((np.frexp(keys.astype(np.float64))[1].astype(np.int64) - 1) // 8)
         inner = size > 0
         parent = np.full(len(keys), -1)
         bits, node = size[inner], keys[inner]
@@ -142,7 +146,7 @@ class Trie:
         # The shorter gram lacks the oldest byte.
         shorter = np.full(len(keys), -1)
         shorter[inner] = self.table.find((node & ((1 << (bits - 8)) - 1)) | (1 << (bits - 8)))
-        has = inner & (parent >= 0)
+        has = inner & (parent >= 0) & (n > 0)
         count = len(keys)
         total = np.bincount(parent[has], n[has], count)
         kinds = np.bincount(parent[has], minlength=count).astype(float)
