@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.llm.bitmaps import collected, holds
 from aeriscope.llm.setjoin import index_lists
 from aeriscope.llm.textbytes import between, buffers, slices, sums
 from aeriscope.storage import read_table
@@ -86,17 +87,7 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), pa.array(documents)], ["anchor", "n"])
 
     counts = docs.select("text").mapInArrow(scan, "anchor long, n tinyint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    bit = F.expr(f"1 + (anchor & {BITS - 1}L)")  # Spark numbers bits from 1
-    parts = (
-        counts.filter("n > 1")
-        .groupBy(F.bitmap_bucket_number(bit).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros((BITS // 32768, 4096), np.uint8)
-    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits")):
-        out[part - 1] = np.frombuffer(bits.as_py(), np.uint8)
-    return out.ravel()
+    return collected(counts.filter("n > 1"), "anchor", BITS)
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -107,8 +98,7 @@ def passages(docs: DataFrame) -> DataFrame:
         bits = shared.value
         for batch in slices(batches):
             text, first, last, anchor, data, ends = anchored(batch.column("text"))
-            low = anchor & (BITS - 1)
-            hit = (bits[low >> 3] >> (low & 7).astype(np.uint8)) & 1 > 0
+            hit = holds(bits, anchor)
             text, first, last, anchor = text[hit], first[hit], last[hit], anchor[hit]
             size = last - first + LENGTH
             edge = np.append(0, np.cumsum(size))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.llm.bitmaps import collected, holds
 from aeriscope.llm.textbytes import Words, combined, slices
 from aeriscope.storage import new_table_path, read_table, write_table
 
@@ -76,25 +77,10 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     return found.groupBy("n", "print", "window").agg(F.collect_set("item_id").alias("items"))
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """Bitmap over the low bits of all fingerprints; its size is fixed."""
-    bit = F.expr(f"1 + (print & {BITS - 1}L)")  # Spark numbers bits from 1
-    parts = (
-        windows.groupBy(F.bitmap_bucket_number(bit).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )
-    out = np.zeros(BITS // 8, np.uint8)
-    for row in parts:
-        at = (row["part"] - 1) * 4096
-        out[at : at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def scanned(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Per document row: ``_row``, ``n_words`` and the windows that may be hits."""
     lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(windows))
+    shared = docs.sparkSession.sparkContext.broadcast(collected(windows, "print", BITS))
     kept = [c for c in docs.columns if c != "text"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +90,7 @@ def scanned(docs: DataFrame, windows: DataFrame) -> DataFrame:
             found = []
             for n in lengths:
                 at, prints, whole = _windows(words, n)
-                low = prints & (BITS - 1)
-                hit = (bits[low >> 3] >> (low & 7).astype(np.uint8)) & 1 > 0
+                hit = holds(bits, prints)
                 found.append((np.full(hit.sum(), n, np.int32), at[hit], prints[hit], whole[hit]))
             n, at, prints, whole = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
             order = np.argsort(at, kind="stable")
