@@ -206,8 +206,13 @@ def judge(judged: DataFrame, least: float = 0.5) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
-    return judge(signals(docs)).filter("kept").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents that the rules keep, with their own columns.
+
+    The filter also reads a row number. Without it Spark would move the filter
+    below the signals and work them out again, nested, for every use.
+    """
+    measured = signals(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judge(measured).filter(F.col("kept") & (F.col("_row") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
