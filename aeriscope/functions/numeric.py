@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent. Thousands separators, decimal commas,
 # hex forms, words, NaN and infinities do not match.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The loggers' failure code.
 FAILURE_CODE = -200.0

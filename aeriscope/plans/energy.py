@@ -194,7 +194,8 @@ def energy_overview(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def energy_intensity_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Energy use per floor area by building type.
 
-    Meter rows with a readable kWh are summed per building first (so the
+    Rows that the export repeats exactly count once. Meter rows with a
+    readable kWh are summed per building first (so the
     join with the building table sees one row per building), then joined
     with ``buildings`` on building_id. Per building type of the building
     table (null types left out): buildings with a positive floor area and
@@ -202,7 +203,7 @@ def energy_intensity_by_type(spark: SparkSession, base: str) -> DataFrame:
     and buildings_without_area (null or non-positive area).
     """
     per_building = (
-        with_kwh(energy_rows(spark, base))
+        with_kwh(energy_rows(spark, base).distinct())
         .filter(F.col("kwh").isNotNull())
         .groupBy("building_id")
         .agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("rows"))
@@ -221,7 +222,7 @@ def energy_intensity_by_type(spark: SparkSession, base: str) -> DataFrame:
 
 ENERGY_INTENSITY_BY_TYPE_SQL = f"""
 WITH p AS (SELECT building_id, sum(kwh) AS kwh, count(*) AS rows
-           FROM (SELECT building_id, {_KWH_SQL} AS kwh FROM energy_readings) WHERE kwh IS NOT NULL GROUP BY 1),
+           FROM (SELECT building_id, {_KWH_SQL} AS kwh FROM (SELECT DISTINCT * FROM energy_readings)) WHERE kwh IS NOT NULL GROUP BY 1),
 j AS (SELECT p.*, b.building_type, b.floor_area_m2 FROM p JOIN buildings b ON p.building_id = b.building_id
       WHERE b.building_type IS NOT NULL)
 SELECT building_type, count(*) FILTER (WHERE floor_area_m2 > 0) AS buildings,

@@ -17,7 +17,7 @@ from aeriscope.functions.numeric import gaussian_noise, round_half_even, row_mea
 from aeriscope.operators import ranking, resample, stats
 from aeriscope.plans import sql as S
 from aeriscope.plans.sensor import MEASURES, clean_sensor_readings, sensor_rows
-from aeriscope.storage import materialize
+from aeriscope.storage import input_version, materialize, read_table
 
 # Noise seed of the derived indices.
 SEED = 42
@@ -87,7 +87,8 @@ def daily_indices(clean_rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 def daily_health_indices(spark: SparkSession, base: str) -> DataFrame:
     """The daily table of measures and derived indices, written once as a table."""
-    return materialize(spark, "daily_health_indices", base, lambda: daily_indices(clean_sensor_readings(spark, base)))
+    key = f"{base}@{input_version(read_table(spark, base, 'sensor_readings'))}"
+    return materialize(spark, "daily_health_indices", key, lambda: daily_indices(clean_sensor_readings(spark, base)))
 
 
 def _noise_sql(k: int) -> str:

@@ -20,7 +20,7 @@ from aeriscope.operators import distribution, profile, quality, resample, series
 from aeriscope.operators.reshape import series_long as to_long
 from aeriscope.operators.series import DEFAULT_ROWS_PER_BLOCK
 from aeriscope.plans import sql as S
-from aeriscope.storage import materialize, new_table_path, read_table, write_table
+from aeriscope.storage import input_version, materialize, new_table_path, read_table, write_table
 
 MEASURES = ("co_gt", "c6h6_gt", "nox_gt", "no2_gt", "pt08_s5_o3", "temp_c", "rh")
 # Column order and SQL types of the raw sensor table.
@@ -90,8 +90,9 @@ def clean_sensor_readings(spark: SparkSession, base: str) -> DataFrame:
     quarantine table beside it (``clean_sensor_quarantine``).
     """
     raw = sensor_rows(spark, base)
-    materialize(spark, "clean_sensor_quarantine", base, lambda: bad_time_rows(raw))
-    return materialize(spark, "clean_sensor_readings", base, lambda: clean(raw))
+    key = f"{base}@{input_version(raw)}"
+    materialize(spark, "clean_sensor_quarantine", key, lambda: bad_time_rows(raw))
+    return materialize(spark, "clean_sensor_readings", key, lambda: clean(raw))
 
 
 CLEAN_SENSOR_READINGS_SQL = S.CLEAN_SENSOR_SQL

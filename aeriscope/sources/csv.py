@@ -21,7 +21,7 @@ from aeriscope.functions.numeric import PLAIN_DECIMAL_PATTERN
 # Text that means "no value" in the exports (an empty field included).
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
-_LONG_PATTERN = r"^[+-]?[0-9]{1,18}$"
+_LONG_PATTERN = r"^[+-]?[0-9]{1,19}\z"
 _BOOL_PATTERN = r"^(True|False|true|false|TRUE|FALSE)$"
 
 
@@ -59,7 +59,7 @@ def infer_types(df: DataFrame) -> dict[str, T.DataType]:
         v = F.col(quote(c))
         aggs += [
             F.count(v).alias(f"n{i}"),
-            F.count_if(v.rlike(_LONG_PATTERN)).alias(f"l{i}"),
+            F.count_if(v.rlike(_LONG_PATTERN) & v.try_cast("long").isNotNull()).alias(f"l{i}"),
             F.count_if(F.trim(v).rlike(PLAIN_DECIMAL_PATTERN)).alias(f"d{i}"),
             F.count_if(v.rlike(_BOOL_PATTERN)).alias(f"b{i}"),
         ]

@@ -9,6 +9,7 @@ Nothing is written to a machine-local folder chosen by the library.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import uuid
 
@@ -62,11 +63,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def input_version(table: DataFrame) -> str:
+    """Names the files behind a table as they are now: their paths, sizes and times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    names = sorted("|".join(map(str, row)) for row in files.collect())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
 def materialize(spark: SparkSession, name: str, key: str, build) -> DataFrame:
     """Build a table once per application and reuse the written copy.
 
     ``build()`` returns the DataFrame to write; ``key`` identifies its inputs
-    (for example the input folder). Later calls in the same Spark application
+    (the input folder and :func:`input_version`, so that new input is seen). Later calls in the same Spark application
     with the same name and key read the written table instead of recomputing.
     """
     app = spark.sparkContext.applicationId

@@ -176,8 +176,8 @@ class StationMeans:
         ).filter(F.col("ts").isNotNull())
         if self.late_after_seconds is None:
             return rows.withColumn("_late", F.lit(False))
-        delay = F.timestamp_diff("SECOND", F.col("ts"), F.col("received_at"))
-        return rows.withColumn("_late", delay > F.lit(self.late_after_seconds))
+        delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+        return rows.withColumn("_late", delay > F.lit(self.late_after_seconds * 1_000_000))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the counted rows and refresh its days."""
