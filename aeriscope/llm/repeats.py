@@ -3,6 +3,10 @@
 A byte goes if a run of fifty bytes around it also occurs in a document with a
 smaller id. Each kept passage thus stays where it first occurred.
 
+Of the documents with one text only the first is searched, as the others go as
+a whole. A bitmap of fixed size tells most of them during a scan; the few that it
+misses are searched like any other document.
+
 1. Every window of fifty bytes has an anchor: the group of sixteen bytes in it
    with the least hash. Equal windows have equal anchors, so only windows whose
    anchor occurs in two documents can repeat. A bitmap of fixed size, made from
@@ -24,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +39,7 @@ from aeriscope.storage import read_table
 
 LENGTH = 50
 ANCHOR = 16
-#: Bits of the bitmap of repeated anchors.
+#: Bits of the bitmaps of first texts and of repeated anchors.
 BITS = 1 << 27
 LAST_ID = (1 << 63) - 1
 
@@ -67,11 +72,23 @@ def anchored(column: pa.Array) -> tuple[np.ndarray, ...]:
     return text[new], start[new], start[last] if len(new) else none, anchor, data, ends
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
+def first_texts(docs: DataFrame) -> np.ndarray:
+    """Bitmap over the keys of the rows that have the least id of their text."""
+    least = docs.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
+    return collected(least.select(F.xxhash64("doc_id", "text_hash").alias("key")), "key", BITS)
+
+
+def searched(batches: Iterator[pa.RecordBatch], first: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows that aren't copies of a document with a smaller id."""
+    for batch in batches:
+        yield batch.filter(pa.array(holds(first, batch.column("text_key").to_numpy())))
+
+
+def repeated_anchors(docs: DataFrame, first: Broadcast) -> np.ndarray:
     """Bitmap over the low bits of the anchors that two documents have."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in searched(batches, first.value):
             found, before = [], 0
             for batch in slices(iter([whole])):
                 text, _, _, anchor, _, _ = anchored(batch.column("text"))
@@ -81,22 +98,22 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
                 anchor, text = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(anchor, kind="stable")
                 anchor, text = anchor[order], text[order]
-                first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
-                last = np.append(first[1:], len(anchor)) - 1 if len(first) else first
-                documents = np.where(text[first] != text[last], 2, 1).astype(np.int8)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[first]), pa.array(documents)], ["anchor", "n"])
+                start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+                last = np.append(start[1:], len(anchor)) - 1 if len(start) else start
+                documents = np.where(text[start] != text[last], 2, 1).astype(np.int8)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[start]), pa.array(documents)], ["anchor", "n"])
 
-    counts = docs.select("text").mapInArrow(scan, "anchor long, n tinyint").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = docs.select("text_key", "text").mapInArrow(scan, "anchor long, n tinyint").groupBy("anchor").agg(F.sum("n").alias("n"))
     return collected(counts.filter("n > 1"), "anchor", BITS)
 
 
-def passages(docs: DataFrame) -> DataFrame:
+def passages(docs: DataFrame, firsts: Broadcast) -> DataFrame:
     """Bytes around the anchors that may repeat: anchor, doc_id, text_key, start, bytes."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, firsts))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for batch in slices(batches):
+        for batch in slices(searched(batches, firsts.value)):
             text, first, last, anchor, data, ends = anchored(batch.column("text"))
             hit = holds(bits, anchor)
             text, first, last, anchor = text[hit], first[hit], last[hit], anchor[hit]
@@ -115,7 +132,7 @@ def passages(docs: DataFrame) -> DataFrame:
                 ["anchor", "doc_id", "text_key", "start", "around"],
             )
 
-    return docs.mapInArrow(scan, "anchor long, doc_id long, text_key long, start long, around binary")
+    return docs.select("doc_id", "text_key", "text").mapInArrow(scan, "anchor long, doc_id long, text_key long, start long, around binary")
 
 
 def intervals(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +174,11 @@ def later_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, ``removed`` (spans, as bytes) and ``kept`` bytes of each row."""
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    meeting = passages(keyed).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    keyed = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")
+    ).withColumn("text_key", F.xxhash64("doc_id", "text_hash"))
+    firsts = docs.sparkSession.sparkContext.broadcast(first_texts(keyed))
+    meeting = passages(keyed, firsts).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = (
         meeting.mapInArrow(later_occurrences, "doc_id long, text_key long, start long, end long")
         .groupBy("doc_id", "text_key")
@@ -175,7 +195,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, base + spans.field("start").to_numpy(), 1)
             np.add.at(change, base + spans.field("end").to_numpy(), -1)
-            gone = np.cumsum(change[:-1]) > 0
+            copy = ~holds(firsts.value, batch.column("text_key").to_numpy()) & (np.diff(ends) >= LENGTH)
+            gone = (np.cumsum(change[:-1]) > 0) | np.repeat(copy, np.diff(ends))
             rows = []
             for a, b in zip(ends, ends[1:]):
                 part = gone[a:b]
@@ -184,7 +205,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             made = [pa.array(list(c), k) for c, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_bytes", "removed", "kept"])
 
-    joined = keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    joined = keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "spans")
     out = joined.mapInArrow(cut, "doc_id long, n_bytes long, removed binary, kept binary")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
