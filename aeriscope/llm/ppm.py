@@ -7,16 +7,15 @@ longer context has already ruled out (symbol exclusion). Escapes are as likely
 as a context has different successors. Each text starts from a fixed mark and
 ends with one, so that the model is a distribution over texts.
 
-The trie is trained on the whole corpus but for held-out documents. Contexts
-that make up less than one part in ``2 ** 20`` of all training bytes are
-merged into their shorter ones, which bounds the trie whatever the size of the
-corpus. A byte seen in a context was also seen in every shorter one, so what
-an escape excludes only depends on the context that it leaves. All
-probabilities are therefore worked out once, before scoring.
+The model is trained on the whole corpus but for held-out documents, and keeps
+every context. A byte seen in a context was also seen in every shorter one, so
+what an escape excludes only depends on the context that it leaves. The score
+of a byte therefore only depends on it and the bytes before it, and is worked
+out once for each distinct gram of the corpus, with joins of count tables.
 
-The word score adds one to every count. Words frequent enough for a bounded
-table are looked up during the scan, the many rare ones are joined with their
-counts.
+The word score adds one to every count. Words and grams frequent enough for a
+bounded table are looked up during the scan, the many rare ones are joined with
+their written weights.
 
 Null texts count as empty. Held out are documents whose id as text has a CRC-32
 of 2 modulo 7; a null id counts as empty text there. Each row is scored by
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeriscope.llm.textbytes import Words, buffers, mixed, slices
@@ -38,7 +37,7 @@ from aeriscope.storage import new_table_path, read_table, write_table
 
 #: Bytes of the longest context.
 ORDER = 4
-#: Least share of the training data of a trie node, and of a frequent word.
+#: Least share of all words, or of all grams, of one that is looked up during the scan.
 LEAST_SHARE = 2.0**-20
 #: Marks both ends of a text; never part of UTF-8.
 MARK = 0xFF
@@ -64,12 +63,18 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def counts(docs: DataFrame) -> DataFrame:
-    """How often each word (kind 0) and byte gram (kind 1) occurs: kind, key, n."""
+    """How often words and byte grams occur: kind, key, n.
+
+    Kind 0 are words and kind 1 grams of the training texts, kind 2 are grams
+    of the texts held out.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
-            for piece in slices(iter([batch])):
+            parts: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
+            for piece in slices(iter([batch.filter(batch.column("held_out"))])):
+                parts[2].append(np.unique(_grams(piece.column("text"))[0], return_counts=True))
+            for piece in slices(iter([batch.filter(pc.invert(batch.column("held_out")))])):
                 words = Words(piece.column("text")).hashes.view(np.int64)
                 ends = np.array([END_WORD]).view(np.int64), np.array([piece.num_rows])
                 parts[0] += [np.unique(words, return_counts=True), ends]
@@ -81,7 +86,7 @@ def counts(docs: DataFrame) -> DataFrame:
                         [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(n)], ["kind", "key", "n"]
                     )
 
-    return docs.select("text").mapInArrow(scan, "kind tinyint, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text", "held_out").mapInArrow(scan, "kind tinyint, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,85 +129,91 @@ class Table:
         return out
 
 
-class Trie:
-    """Contexts with their successors' counts, ready for scoring.
+def _newest(key: str, size: str) -> str:
+    """SQL for the newest ``size`` bytes of a packed gram."""
+    return f"({key} & (shiftleft(1L, 8 * ({size})) - 1))"
 
-    A node's key is its bytes with a one before them. ``n`` and ``keys`` hold
-    all nodes, the root (key 1) included.
-    """
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray):
-        # Texts start after a run of marks: a context, though no byte follows to make it one.
-        starts = np.array([int.from_bytes(b"\1" + bytes([MARK]) * k) for k in range(1, ORDER + 1)])
-        starts = starts[~np.isin(starts, keys)] if len(keys) else starts[:0]
-        keys, n = np.append(keys, starts), np.append(n, np.zeros(len(starts)))
-        self.table = Table(keys)
-        size = 8 * ((np.frexp(keys.astype(np.float64))[1].astype(np.int64) - 1) // 8)
-        inner = size > 0
-        parent = np.full(len(keys), -1)
-        bits, node = size[inner], keys[inner]
-        # The context of a node is all but its newest byte; its successor is that byte.
-        parent[inner] = self.table.find(node >> 8)
-        # The shorter gram lacks the oldest byte.
-        shorter = np.full(len(keys), -1)
-        shorter[inner] = self.table.find((node & ((1 << (bits - 8)) - 1)) | (1 << (bits - 8)))
-        has = inner & (parent >= 0) & (n > 0)
-        count = len(keys)
-        total = np.bincount(parent[has], n[has], count)
-        kinds = np.bincount(parent[has], minlength=count).astype(float)
-        # What a context's successors weigh in the next shorter context.
-        below = has & (size > 8)
-        ruled_out = np.bincount(parent[below], n[shorter[below]], count)
-        rest = np.maximum(total[shorter] - ruled_out, 0)
-        rest_kinds = np.maximum(kinds[shorter] - kinds, 0)
-        log = lambda x: np.log10(np.maximum(x, 1e-300))
-        self.symbol = log(n).astype(np.float32)
-        self.kinds = kinds
-        #: Logarithm of the denominator, and of the chance of an escape, when a
-        #: context is the first one tried, and when it follows an escape from
-        #: the context that is one byte longer (kept with the longer one).
-        self.first = log(total + kinds).astype(np.float32)
-        self.first_escape = (log(kinds) - log(total + kinds)).astype(np.float32)
-        self.next = log(rest + rest_kinds).astype(np.float32)
-        self.next_escape = np.where(rest_kinds > 0, log(rest_kinds) - log(rest + rest_kinds), 0).astype(np.float32)
-        root = self.table.find(np.array([1]))[0]
-        #: Bytes never seen share what the root leaves.
-        self.unseen = -np.log10(max(1.0, 256 - kinds[root])) if root >= 0 else -np.log10(256.0)
-
-    def scores(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of the newest byte of each gram after the others."""
-        out = np.zeros(len(grams), np.float64)
-        left = np.arange(len(grams))
-        longer = np.full(len(grams), -1, np.int32)  # the context escaped from
-        for size in range(ORDER, -1, -1):
-            if not len(left):
-                break
-            node = self.table.find((grams[left] & ((1 << (8 * size + 8)) - 1)) | (1 << (8 * size + 8)))
-            hit = node >= 0
-            if hit.any():
-                at, before = left[hit], longer[hit]
-                context = self.table.find((grams[at] >> 8 & ((1 << (8 * size)) - 1)) | (1 << (8 * size)))
-                out[at] += self.symbol[node[hit]] - np.where(before >= 0, self.next[before], self.first[context])
-            left, longer = left[~hit], longer[~hit]
-            context = self.table.find((grams[left] >> 8 & ((1 << (8 * size)) - 1)) | (1 << (8 * size)))
-            known = (context >= 0) & (self.kinds[context] > 0)
-            out[left] += np.where(known, np.where(longer >= 0, self.next_escape[longer], self.first_escape[context]), 0)
-            longer = np.where(known, context, -1).astype(np.int32)
-        out[left] += self.unseen
-        return out
+def contexts(nodes: DataFrame) -> DataFrame:
+    """What each context weighs, from the counts of all grams of up to ORDER + 1 bytes.
 
+    ``first`` is the logarithm of the denominator when a context is the first
+    one tried, ``first_escape`` that of the chance of an escape. ``next`` and
+    ``next_escape`` are the same for the context that is one byte shorter, when
+    it follows an escape from this one. No join key has more than 256 rows.
+    """
+    shorter = nodes.select((F.col("size") + 1).alias("size"), F.col("key").alias("newest"), F.col("n").alias("n_shorter"))
+    found = (
+        nodes.filter("size > 0")
+        .withColumn("newest", F.expr(_newest("key", "size - 1")))
+        .join(shorter, ["size", "newest"])
+        .groupBy((F.col("size") - 1).alias("size"), F.shiftright("key", 8).alias("key"))
+        .agg(F.sum("n").alias("total"), F.count("n").alias("kinds"), F.sum("n_shorter").alias("ruled_out"))
+    )
+    below = found.select(
+        (F.col("size") + 1).alias("size"), F.col("key").alias("newest"), F.col("total").alias("total_below"), F.col("kinds").alias("kinds_below")
+    )
+    rest, rest_kinds = F.col("total_below") - F.col("ruled_out"), F.col("kinds_below") - F.col("kinds")
+    first, next_ = F.log10(F.col("total") + F.col("kinds")), F.log10(rest + rest_kinds)
+    return (
+        found.withColumn("newest", F.expr(_newest("key", "size - 1")))
+        .join(below, ["size", "newest"], "left")
+        .select(
+            "size",
+            "key",
+            "kinds",
+            first.alias("first"),
+            (F.log10("kinds") - first).alias("first_escape"),
+            next_.alias("next"),
+            F.when(rest_kinds > 0, F.log10(rest_kinds) - next_).otherwise(0.0).alias("next_escape"),
+        )
+    )
 
-def trie_nodes(grams: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the trie's nodes, from counts of the longest grams.
 
-    At most ``ORDER + 1`` times ``1 / LEAST_SHARE`` nodes reach the share, which
-    bounds what the driver receives.
+def gram_scores(known: DataFrame) -> DataFrame:
+    """log10 probability of each gram's newest byte after the others: key, times, weight.
+
+    ``known`` has the counts of :func:`counts`; ``times`` is how often the gram
+    occurs in all texts.
     """
-    suffixes = F.array(*(F.expr(f"(key & {(1 << 8 * k) - 1}L) | {1 << 8 * k}L") for k in range(ORDER + 2)))
-    nodes = (
-        grams.select(F.explode(suffixes).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SHARE * total)
-    ).toArrow()
-    return nodes.column("key").to_numpy(), nodes.column("n").to_numpy().astype(np.float64)
+    spark = known.sparkSession
+    grams = (
+        known.filter("kind > 0").groupBy("key").agg(F.sum(F.when(F.col("kind") == 1, F.col("n")).otherwise(0)).alias("n"), F.sum("n").alias("times"))
+    )
+    suffixes = F.array(*(F.expr(_newest("key", str(k))) for k in range(ORDER + 2)))
+    nodes = known.filter("kind = 1").select(F.posexplode(suffixes).alias("size", "key"), "n").groupBy("size", "key").agg(F.sum("n").alias("n"))
+    nodes = write_table(nodes, new_table_path(spark, "corpus-grams"))
+    around = write_table(contexts(nodes), new_table_path(spark, "corpus-contexts"))
+
+    longest = around.filter(F.col("size") == ORDER).select(F.col("key").alias("context"), "first")
+    seen = (
+        grams.filter("n > 0")
+        .withColumn("context", F.shiftright("key", 8))
+        .join(longest, "context")
+        .select("key", "times", (F.log10("n") - F.col("first")).alias("weight"))
+    )
+    new = grams.filter("n = 0").select("key", "times")
+    for k in range(ORDER, -1, -1):
+        context = around.filter(F.col("size") == k).select(
+            F.col("key").alias(f"context{k}"), *(F.col(c).alias(f"{c}{k}") for c in ("kinds", "first", "first_escape", "next", "next_escape"))
+        )
+        node = nodes.filter(F.col("size") == k + 1).select(F.col("key").alias(f"node{k}"), F.col("n").alias(f"n{k}"))
+        if k < 2:  # at most 2 ** 16 rows, each met by many grams
+            context, node = F.broadcast(context), F.broadcast(node)
+        new = new.withColumn(f"context{k}", F.expr(_newest("shiftright(key, 8)", str(k)))).join(context, f"context{k}", "left")
+        new = new.withColumn(f"node{k}", F.expr(_newest("key", str(k + 1)))).join(node, f"node{k}", "left")
+
+    def escaped(k: int) -> Column:
+        """Score from the context of ``k`` bytes on, after an escape from a longer one."""
+        if k < 0:  # bytes never seen share what the empty context leaves
+            return -F.log10(F.greatest(F.lit(1), 256 - F.col("kinds0")))
+        return F.when(F.col(f"n{k}") > 0, F.log10(f"n{k}") - F.col(f"next{k + 1}")).otherwise(F.col(f"next_escape{k + 1}") + escaped(k - 1))
+
+    weight = F.lit(-float(np.log10(256)))
+    for k in range(ORDER + 1):
+        here = F.when(F.col(f"n{k}") > 0, F.log10(f"n{k}") - F.col(f"first{k}")).otherwise(F.col(f"first_escape{k}") + escaped(k - 1))
+        weight = F.when(F.col(f"kinds{k}") > 0, here).otherwise(weight)
+    return write_table(seen.unionByName(new.select("key", "times", weight.alias("weight"))), new_table_path(spark, "corpus-gram-scores"))
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -210,25 +221,28 @@ def scored(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    known = write_table(counts(docs.filter("NOT held_out")), new_table_path(spark, "corpus-counts"))
-    totals = {r["kind"]: r for r in known.groupBy("kind").agg(F.sum("n").alias("n"), F.count("key").alias("v")).collect()}
-    n_words, n_kinds = (totals[0]["n"], totals[0]["v"]) if 0 in totals else (0, 0)
-    keys, n = trie_nodes(known.filter("kind = 1"), totals[1]["n"] if 1 in totals else 0)
-    # Words at or above the share: at most 1 / LEAST_SHARE of them.
-    words = known.filter("kind = 0").select(F.col("key").alias("word"), "n")
-    frequent = words.filter(F.col("n") >= LEAST_SHARE * n_words).toArrow()
-    shared = spark.sparkContext.broadcast((keys, n, frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
+    known = write_table(counts(docs), new_table_path(spark, "corpus-counts"))
+    total = known.filter("kind = 0").agg(F.sum("n").alias("n"), F.count("key").alias("v")).first()
+    n_words, n_kinds = total["n"] or 0, total["v"]
+    words = known.filter("kind = 0").select("key", F.col("n").alias("times"), F.log10(F.col("n") + 1).alias("weight"))
+    grams = gram_scores(known)
+    n_grams = grams.agg(F.sum("times")).first()[0] or 0
+    # At or above the share are at most 1 / LEAST_SHARE words, and as many grams.
+    often = lambda table, n: table.filter(F.col("times") >= LEAST_SHARE * n).select("key", "weight").toArrow()
+    shared = spark.sparkContext.broadcast(
+        [(t.column("key").to_numpy(), t.column("weight").to_numpy()) for t in (often(words, n_words), often(grams, n_grams))]
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n, frequent, times = shared.value
-        trie, table = Trie(keys, n), Table(frequent)
-        weight = np.append(np.log10(times + 1.0), 0.0)
+        (word_table, word_weight), (gram_table, gram_weight) = ((Table(keys), np.append(weight, 0.0)) for keys, weight in shared.value)
         for batch in slices(batches):
-            grams, ends = _grams(batch.column("text"))
-            running = np.concatenate([[0], np.cumsum(trie.scores(grams))])
-            score = running[ends[1:]] - running[ends[:-1]]
+            grams, edges = _grams(batch.column("text"))
+            found = gram_table.find(grams)
+            running = np.concatenate([[0], np.cumsum(gram_weight[found])])
+            rare_gram = found < 0
+            gram_ends = np.concatenate([[0], np.cumsum(rare_gram)])[edges].astype(np.int32)
             words = Words(batch.column("text"))
-            at = table.find(words.hashes.view(np.int64))
+            at = word_table.find(words.hashes.view(np.int64))
             row = np.repeat(np.arange(batch.num_rows), words.counts)
             rare = at < 0
             ends = np.searchsorted(row[rare], np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -237,28 +251,33 @@ def scored(docs: DataFrame) -> DataFrame:
                     *(batch.column(c) for c in ("_row", "doc_id", "held_out")),
                     pa.array(words.counts + 1),
                     pa.array(np.bincount(row, ~rare, batch.num_rows).astype(np.int64)),
-                    pa.array(np.bincount(row, weight[at], batch.num_rows)),
-                    pa.array(score),
+                    pa.array(np.bincount(row, word_weight[at], batch.num_rows)),
+                    pa.array(running[edges[1:]] - running[edges[:-1]]),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(words.hashes[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(gram_ends), pa.array(grams[rare_gram])),
                 ],
-                ["_row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "score", "rare"],
+                ["_row", "doc_id", "held_out", "n_tokens", "n_frequent", "frequent", "score", "rare_words", "rare_grams"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"_row long, doc_id {id_type}, held_out boolean, n_tokens long, n_frequent long, frequent double, score double, rare array<long>"
+    schema = f"_row long, doc_id {id_type}, held_out boolean, n_tokens long, n_frequent long, frequent double, score double, rare_words array<long>, rare_grams array<long>"
     texts = write_table(
         docs.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(scan, schema), new_table_path(spark, "corpus-scores")
     )
+    listed = lambda kind, column: texts.select("_row", F.lit(kind).alias("kind"), F.explode(column).alias("key"))
+    seldom = lambda kind, table, n: table.filter(F.col("times") < LEAST_SHARE * n).select(F.lit(kind).alias("kind"), "key", "weight")
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("weight"))
     rare = (
-        texts.select("_row", F.explode("rare").alias("word"))
-        .join(words.filter(F.col("n") < LEAST_SHARE * n_words), "word")
+        listed(0, "rare_words")
+        .union(listed(1, "rare_grams"))
+        .join(seldom(0, words, n_words).union(seldom(1, grams, n_grams)), ["kind", "key"])
         .groupBy("_row")
-        .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weight"))
+        .agg(F.count(of(0)).alias("n_rare"), F.sum(of(0)).alias("rare_weight"), F.sum(of(1)).alias("rare_score"))
     )
-    ends = int((words.filter(F.col("word") == int(np.array([END_WORD]).view(np.int64)[0])).first() or [0, 0])[1])
+    ends = int((words.filter(F.col("key") == int(np.array([END_WORD]).view(np.int64)[0])).first() or [0, 0])[1])
     zero = lambda c, v: F.coalesce(F.col(c), F.lit(v))
     return (
-        texts.drop("rare")
+        texts.drop("rare_words", "rare_grams")
         .join(rare, "_row", "left")
         .select(
             "doc_id",
@@ -267,7 +286,7 @@ def scored(docs: DataFrame) -> DataFrame:
             (F.col("n_frequent") + zero("n_rare", 0) + int(ends > 0)).cast("long").alias("n_known"),
             F.lit(n_words).cast("long").alias("train_tokens"),
             (F.col("frequent") + zero("rare_weight", 0.0) + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(n_words + n_kinds + 1))).alias("base_score"),
-            "score",
+            (F.col("score") + zero("rare_score", 0.0)).alias("score"),
         )
     )
 

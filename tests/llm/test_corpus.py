@@ -167,21 +167,25 @@ def test_repeated_bytes(spark):
     assert Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in found) == expected
 
 
-def test_byte_model_scores(docs, rows):
-    """Scores equal those of a model that works out each byte by definition."""
+@pytest.mark.parametrize("share", [ppm.LEAST_SHARE, 2.0**-9, 2.0])
+def test_byte_model_scores(docs, rows, share, monkeypatch):
+    """Scores equal those of a model that works out each byte by definition.
+
+    They stay the same however few words and grams count as frequent.
+    """
+    monkeypatch.setattr(ppm, "LEAST_SHARE", share)
     held_out = lambda i: zlib.crc32(("" if i is None else str(i)).encode()) % 7 == 2
-    counts, total, start = Counter(), 0, bytes([ppm.MARK]) * ppm.ORDER
+    counts, start = Counter(), bytes([ppm.MARK]) * ppm.ORDER
     words = Counter()
     for i, text, *_ in rows:
         if not held_out(i):
             words.update([*WORD.findall(lower(text)), "\n"])
             data = start + (text or "").encode() + start[:1]
             for k in range(ppm.ORDER, len(data)):
-                total += 1
                 counts.update(data[k + 1 - n : k + 1] for n in range(ppm.ORDER + 2))
     after = defaultdict(dict)
     for gram, n in counts.items():
-        if gram and n >= ppm.LEAST_SHARE * total:
+        if gram:
             after[gram[:-1]][gram[-1]] = n
     got = {r["doc_id"]: r for r in ppm.scored(docs).collect()}
     for i, text, *_ in rows[:40]:
