@@ -43,7 +43,8 @@ FIRST_DIGIT = r"[0-9](?<![0-9][0-9])"
 ADDRESS = re.compile(FIRST_DIGIT + r"[0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(FIRST_DIGIT + r"(?:[ -]?[0-9]){12,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", re.A)
+# Looked for at every start, as one account can follow another or a word like it.
+ACCOUNT = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)", re.A)
 NATIONAL_ID = re.compile(FIRST_DIGIT + r"[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 DIGIT = re.compile("[0-9]")
@@ -65,6 +66,22 @@ def mod97(account: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank account numbers.
+
+    Words and numbers that follow an account can look like more of its groups.
+    They are dropped one by one until the check digits fit.
+    """
+    free = 0
+    for m in ACCOUNT.finditer(text):
+        account = m[1] if m.start() >= free else ""
+        while account and not mod97(account):
+            account = account.rpartition(" ")[0]
+        if account:
+            free = m.start() + len(account)
+            yield m.start(), free
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Spans of e-mail addresses, looked for around each @ sign.
 
@@ -97,9 +114,8 @@ def proposed(text: str) -> Iterator[tuple[str, int, int]]:
             number = digits(m[0])
             if len(number) <= 19 and luhn(number):
                 yield "card", *m.span()
-        for m in ACCOUNT.finditer(text):
-            if mod97(m[0]):
-                yield "iban", *m.span()
+        for a, b in accounts(text):
+            yield "iban", a, b
         for m in NATIONAL_ID.finditer(text):
             yield "national_id", *m.span()
         for m in LOCAL_PHONE.finditer(text):

@@ -112,6 +112,11 @@ def test_personal_data():
         ("phone", "+1 (555) 010-0000"),
     ]
     assert [s[0] for s in pii.spans("iban GB82 WEST 1234 5698 7654 32")] == ["iban"]
+    for after in (" EUR", " BANK", " 2024 EUR", " BE68 5390 0754 7034", ""):
+        text = "BE68539007547034" + after
+        assert [text[a:b] for k, a, b, _ in pii.spans(text) if k == "iban"][0] == "BE68539007547034"
+    assert len(pii.spans("BE68539007547034 BE68 5390 0754 7034 EUR")) == 2
+    assert pii.spans("BE68539007547035 EUR") == []
     assert pii.spans("number 123-45-6789") == [] and pii.spans("ssn 123-45-6789")[0][0] == "national_id"
 
 
