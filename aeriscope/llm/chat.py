@@ -5,9 +5,11 @@ speaker's turns are the assistant's, everyone else's become turns of named
 users, and the mask covers what the assistant says. System turns stay as they
 are and get no perspective.
 
-A long dialogue is cut into pieces by turn number, each of which becomes a
-text of its own, so that no task gathers a whole dialogue. A speaker gets a
-text for every piece in which they speak.
+A long dialogue is cut into pieces by turn number, counted from its first one,
+each of which becomes a text of its own, so that no task gathers a whole
+dialogue. Every speaker of the dialogue gets a text for every piece, so that a
+speaker's pieces in order give all turns. Later pieces start with the system
+turns of the earlier ones.
 
 Rows without a turn number come first, rows without text are empty turns, and
 a missing role counts as the speaker "unknown". Repeated rows are all kept.
@@ -53,31 +55,36 @@ def _rendered(turns: Column, speaker: Column) -> Column:
 
 
 def perspectives(turns: DataFrame) -> DataFrame:
-    """One row per dialogue piece and speaker in it.
+    """One row per dialogue piece and speaker of the dialogue.
 
     ``turns`` has conv_id, turn, role and text. Returns conv_id, piece,
-    speaker, n_turns, ``text`` and ``mask``: the spans, in code points with
-    exclusive ends, that a model is trained to say.
+    speaker, n_turns (without repeated system turns), ``text`` and ``mask``:
+    the spans, in code points with exclusive ends, that a model is trained to
+    say.
     """
-    role = F.coalesce("role", F.lit("unknown"))
+    turns = turns.select(
+        "conv_id", F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t")
+    )
+    system = F.col("t.role") == SYSTEM
+    whole = turns.groupBy(F.col("conv_id").alias("whole_id")).agg(
+        F.min("t.turn").alias("first"),
+        F.array_sort(F.collect_set(F.when(~system, F.col("t.role")))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(system, F.col("t")))).alias("system"),
+    )
+    same = F.col("conv_id").eqNullSafe(F.col("whole_id"))
+    piece_of = lambda turn: F.coalesce(F.floor((turn - F.col("first")) / PIECE_TURNS), F.lit(0)).cast("long")
     pieces = (
-        turns.select(
-            "conv_id",
-            F.coalesce(F.floor(F.col("turn") / PIECE_TURNS), F.lit(0)).cast("long").alias("piece"),
-            F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"),
-        )
-        .groupBy("conv_id", "piece")
+        turns.join(whole.select("whole_id", "first"), same)
+        .groupBy("conv_id", piece_of(F.col("t.turn")).alias("piece"))
         .agg(F.sort_array(F.collect_list("t")).alias("turns"))
     )
-    speakers = F.array_sort(F.array_distinct(F.filter(F.transform("turns", lambda t: t["role"]), lambda r: r != SYSTEM)))
-    views = pieces.select("conv_id", "piece", "turns", F.explode(speakers).alias("speaker"))
-    return views.select(
-        "conv_id",
-        "piece",
-        "speaker",
-        F.size("turns").cast("long").alias("n_turns"),
-        _rendered(F.col("turns"), F.col("speaker")).alias("r"),
-    ).select("conv_id", "piece", "speaker", "n_turns", "r.text", "r.mask")
+    earlier = F.filter("system", lambda t: piece_of(t["turn"]) < F.col("piece"))
+    views = pieces.join(whole, same).select(
+        "conv_id", "piece", F.size("turns").cast("long").alias("n_turns"), F.concat(earlier, "turns").alias("turns"), F.explode("speakers").alias("speaker")
+    )
+    return views.select("conv_id", "piece", "speaker", "n_turns", _rendered(F.col("turns"), F.col("speaker")).alias("r")).select(
+        "conv_id", "piece", "speaker", "n_turns", "r.text", "r.mask"
+    )
 
 
 def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:

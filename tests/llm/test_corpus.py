@@ -222,8 +222,16 @@ def test_perspectives(spark):
     found = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     said = {(r["piece"], r["speaker"]): [r["text"][m["start"] : m["end"]] for m in r["mask"]] for r in found}
     end = "<|end|>"
-    assert said == {(0, "ann"): ["Hi" + end], (0, "bob"): [end], (0, "unknown"): ["Bye" + end], (1, "ann"): ["Late" + end]}
+    assert said == {(0, "ann"): ["Hi" + end], (0, "bob"): [end], (0, "unknown"): ["Bye" + end], (1, "ann"): ["Late" + end], (1, "bob"): [], (1, "unknown"): []}
     assert all("<|user|>ann" in r["text"] for r in found if r["speaker"] == "bob")
+    assert all(r["text"].startswith("<|system|>\nBe kind.") for r in found)
+
+
+def test_short_dialogue_stays_whole(spark):
+    """Made-up turns whose numbers don't start at zero."""
+    turns = [(None, k, ("ann", "bob")[k % 2], f"t{k}") for k in range(60, 70)]
+    found = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r["piece"], r["n_turns"]) for r in found] == [(0, 10), (0, 10)]
 
 
 def test_cotraining_on_held_out_labels(spark):
