@@ -30,15 +30,24 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 
+_DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Encoding -> (alphabet in order of value, what a token in it must look like).
+#: The first that fits counts. Characters outside the alphabet only separate.
 ENCODINGS = {
     "hex": ("0123456789abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$"),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$"),
-    "base36": ("0123456789abcdefghijklmnopqrstuvwxyz", r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$"),
-    "base64": (
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-        r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$",
-    ),
+    "upper hex": ("0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"),
+    "base32": (_UPPER + "234567", r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$"),
+    "base36": (_DIGITS + _LOWER, r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$"),
+    "upper base36": (_DIGITS + _UPPER, r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$"),
+    "base64": (_UPPER + _LOWER + _DIGITS + "+/", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+$"),
+    "parted hex": ("0123456789abcdef", r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f+/_-]+$"),
+    "parted upper hex": ("0123456789ABCDEF", r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F+/_-]+$"),
+    "parted base36": (_DIGITS + _LOWER, r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z+/_-]+$"),
+    "parted upper base36": (_DIGITS + _UPPER, r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z+/_-]+$"),
+    "digits": (_DIGITS, r"^(?=.*[0-9])[0-9+/_-]+$"),
+    "lower": (_LOWER, r"^(?=.*[a-z])[a-z+/_-]+$"),
+    "upper": (_UPPER, r"^(?=.*[A-Z])[A-Z+/_-]+$"),
+    "letters": (_UPPER + _LOWER, r"^(?=.*[A-Za-z])[A-Za-z+/_-]+$"),
 }
 LENGTHS = (32, 64)
 BINS = 200
@@ -85,13 +94,12 @@ def _normal_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
-def _evidence(token: Column, alphabet: str) -> Column:
+def _evidence(token: Column, alphabet: Column) -> Column:
     """p-value of ``token`` as characters drawn evenly from ``alphabet``."""
-    size = float(len(alphabet))
     plain = F.translate(token, "-_", "+/")
-    n = F.length(token).cast("double")
 
-    def test(values: Column) -> Column:
+    def test(drawn: Column) -> Column:
+        values, size, n = drawn["values"], drawn["size"], drawn["n"]
         total = lambda f: F.aggregate(values, F.lit(0.0), lambda a, v: a + f(v))
         squares = F.aggregate(
             F.array_distinct(values),
@@ -116,37 +124,44 @@ def _evidence(token: Column, alphabet: str) -> Column:
         sides = [_normal_tail(even), 2 * _normal_tail(F.abs(runs)), 2 * _normal_tail(F.abs(serial))]
         return F.least(F.lit(1.0), 3 * F.least(*sides))
 
-    values = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double") - 1)
+    values = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
     values = F.filter(values, lambda v: v >= 0)
-    return F.transform(F.array(values), test)[0]
+    sized = lambda v: F.struct(v.alias("values"), F.length(alphabet).cast("double").alias("size"), F.size(v).cast("double").alias("n"))
+    return F.transform(F.transform(F.array(values), sized), test)[0]
 
 
-def _class(token: Column, name: str) -> Column:
+def _class(token: Column, name: Column) -> Column:
     length = F.length(token)
     step = F.lit(str(len(LENGTHS)))
     for k, most in reversed(list(enumerate(LENGTHS))):
         step = F.when(length < most, F.lit(str(k))).otherwise(step)
-    return F.concat(F.lit(name + ":"), step)
+    return F.concat(name, F.lit(":"), step)
 
 
 def random_candidates(text: Column) -> Column:
-    """Long tokens in a known encoding: array<struct<start, end, class, bin>>.
+    """Long tokens with a letter or digit: array<struct<start, end, class, bin>>.
 
     ``class`` names encoding and length class. ``bin`` is the p-value on a
     logarithmic scale, 0 for 1 and ``BINS`` for 1e-20 and less.
     """
 
-    def judged(span: Column) -> Column:
-        token = span["token"]
-        kind, p = F.lit(None).cast("string"), F.lit(None).cast("double")
+    def fitting(span: Column) -> Column:
+        encoding = F.lit(None)
         for name, (alphabet, shape) in reversed(ENCODINGS.items()):
-            fits = token.rlike(shape)
-            kind = F.when(fits, _class(token, name)).otherwise(kind)
-            p = F.when(fits, _evidence(token, alphabet)).otherwise(p)
+            fits = F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"))
+            encoding = F.when(span["token"].rlike(shape), fits).otherwise(encoding)
+        return F.struct(span.alias("span"), encoding.alias("encoding"))
+
+    def judged(t: Column) -> Column:
+        span, encoding = t["span"], t["encoding"]
+        p = _evidence(span["token"], encoding["alphabet"])
         bin_ = F.floor(-F.log10(F.greatest(p, F.lit(1e-20))) * (BINS / 20)).cast("int")
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), kind.alias("class"), bin_.alias("bin"))
+        return F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), _class(span["token"], encoding["name"]).alias("class"), bin_.alias("bin")
+        )
 
-    return F.filter(F.transform(found(text, TOKEN), judged), lambda s: s["class"].isNotNull())
+    known = F.filter(F.transform(found(text, TOKEN), fitting), lambda t: t["encoding"].isNotNull())
+    return F.transform(known, judged)
 
 
 def dismissal_bins(docs: DataFrame, rate: float = 0.05) -> dict[str, int]:

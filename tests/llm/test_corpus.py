@@ -82,6 +82,19 @@ def test_secret_spans_and_mask(spark):
     assert got["masked"] == 'é😀 [secret]" [secret] token=ab [secret]'
 
 
+def test_random_tokens_of_every_alphabet(spark):
+    """Made-up keys, drawn at random, stand among ordinary text without a telling name."""
+    pick = random.Random(11)
+    draw = lambda letters, n: "".join(pick.choices(letters, k=n))
+    upper, lower_ = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    keys = [draw("0123456789ABCDEF", 40), draw("0123456789" + upper, 40), "-".join(draw("0123456789abcdef", n) for n in (8, 4, 4, 4, 12))]
+    keys += ["sk_" + draw("0123456789" + lower_, 40), draw(lower_, 40), draw(upper + lower_, 40)]
+    docs = spark.createDataFrame([(f"see {k} here",) for k in keys] + [("a" * 40,), ("-" * 40,)], "text string")
+    got = secret_scan.with_spans(docs).collect()
+    found = {r["text"][s["start"] : s["end"]] for r in got for s in r["secrets"] if s["rank"] == 3}
+    assert found == set(keys)
+
+
 def test_similar_sets(spark, docs, rows, monkeypatch):
     monkeypatch.setattr(setjoin, "BLOCK", 40)
     sets = []
