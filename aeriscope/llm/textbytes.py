@@ -7,6 +7,7 @@ whatever the number of texts. Hashes are 64 bits wide.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -114,3 +115,48 @@ def combined(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         total[: len(hashes) - k] += np.roll(hashes, -k)[: len(hashes) - k] * np.uint64(pow(_BASE, 2 * k + 1, 1 << 64))
     return mixed(total)
+
+
+def word_blocks(column: pa.Array, gaps: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Words of a column, some megabytes of text at a time, whatever a text's length.
+
+    Yields the bytes with A-Z lower-cased, each word's start and end in them, and
+    the number of its text. Long texts are cut between words.
+    """
+    whole, texts = buffers(column)
+    at = 0
+    while at < len(whole):
+        end = min(at + SLICE_BYTES, len(whole))
+        while end < len(whole) and not gaps[_LOWER[whole[end]]]:
+            ahead = np.flatnonzero(gaps[_LOWER[whole[end : end + 4096]]])
+            end = end + int(ahead[0]) if len(ahead) else min(end + 4096, len(whole))
+        data = _LOWER[whole[at:end]]
+        inside = np.zeros(len(data) + 2, bool)
+        inside[1:-1] = ~gaps[data]
+        cut = texts[(texts > at) & (texts < end)] - at
+        cut = np.unique(cut[inside[cut] & inside[cut + 1]])  # two texts meet inside a run
+        edges = np.sort(np.concatenate([np.flatnonzero(inside[1:] != inside[:-1]), np.repeat(cut, 2)]))
+        starts = edges[::2]
+        yield data, starts, edges[1::2], np.searchsorted(texts, starts + at, side="right") - 1
+        at = end
+
+
+_CRC = np.array([zlib.crc32(bytes([255 - b])) ^ 0xFF000000 for b in range(256)], np.uint32)
+
+
+def crc32s(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """CRC-32 of the bytes from each start to its end.
+
+    All words advance together, a byte at a time; the few long ones go by themselves.
+    """
+    out = np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    size = ends - starts
+    active = np.flatnonzero(size <= 64)
+    for k in range(65):
+        active = active[size[active] > k]
+        crc = out[active]
+        out[active] = _CRC[(crc ^ data[starts[active] + k]) & np.uint32(255)] ^ (crc >> np.uint32(8))
+    out = ~out
+    for k in np.flatnonzero(size > 64):
+        out[k] = zlib.crc32(data[starts[k] : ends[k]])
+    return out
