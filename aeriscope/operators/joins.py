@@ -40,3 +40,10 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
         term = F.col(quote(c)).isNotNull()
         cond = term if cond is None else cond & term
     return df if cond is None else df.filter(cond)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null matches null; the keys come from ``left``."""
+    renamed = right.select(*[F.col(quote(c)).alias(f"_right_{c}" if c in keys else c) for c in right.columns])
+    same = [F.col(quote(k)).eqNullSafe(F.col(quote(f"_right_{k}"))) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeriscope.functions.names import quote
-from aeriscope.operators import quantiles
 from aeriscope.operators.quantiles import exact_quantiles
 from aeriscope.operators.series import dense_position
 
@@ -72,12 +71,9 @@ def columns_with_nulls(df: DataFrame) -> DataFrame:
 def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row holding count, mean, std, min, quartiles and max of each column.
 
-    A first small aggregate counts the values of each column and takes the
-    minimum of integer columns. Large integers such as 64-bit ids lose digits
-    as doubles, so their moments and quartiles are computed on the exact
-    differences from that minimum. When every column has at most
-    ``quantiles.IN_MEMORY_LIMIT`` values the quartiles come from the in-memory
-    percentile in the same aggregate as the moments; otherwise from
+    Large integers such as 64-bit ids lose digits as doubles, so the moments and
+    quartiles of integer columns are computed on the exact differences from their
+    minimum, which a first small aggregate finds. The quartiles come from
     ``exact_quantiles``, which never holds a column's values in one place.
     """
     cols = list(cols)
@@ -85,12 +81,9 @@ def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ints = [c for c in cols if isinstance(types.get(c), T.IntegralType)]
     first = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count(_c(c)).alias(f"n{i}") for i, c in enumerate(cols)],
         *[F.min(_c(c)).alias(f"a{i}") for i, c in enumerate(cols) if c in ints],
     ).first()
     anchors = {c: int(first[f"a{i}"]) for i, c in enumerate(cols) if c in ints and first[f"a{i}"] is not None}
-    largest = max([first[f"n{i}"] for i in range(len(cols))] or [0])
-    in_memory = largest <= quantiles.IN_MEMORY_LIMIT
 
     def shifted(c: str) -> Column:
         if c in anchors:
@@ -111,10 +104,8 @@ def _numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.min(v).alias(f"lo{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
-        if in_memory:
-            aggs.append(unshift(c, F.percentile(d, list(QUARTILES))).alias(f"q{i}"))
     one = df.agg(*aggs)
-    if in_memory or not cols:
+    if not cols:
         return one
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(i).alias("_c"), shifted(c).alias("_v")) for i, c in enumerate(cols)]))

@@ -1,67 +1,23 @@
 """Exact quantiles without holding a group's values in one place.
 
-Linear interpolation at rank p(n - 1), as ``percentile`` computes it, but
-in passes that each stay bounded:
+1. Equal values of a group are counted together: one (value, count) run each.
+2. The runs are sorted and their counts summed up block by block, so that every
+   run knows the ranks it covers and its group's total.
+3. A quantile lies at one rank or between two; the runs that cover them answer.
 
-1. count the values per group (partial aggregate);
-2. a mergeable sketch (``percentile_approx``) gives, per group and p, two
-   values that bracket the order statistics at ranks floor(p(n - 1)) and
-   ceil(p(n - 1)); its accuracy is chosen from the largest group so that a
-   bracket holds at most about ``BRACKET_ROWS`` values;
-3. the rows are joined with their group's brackets (one row per group),
-   the values below each bracket are counted, and the values inside it are
-   counted per distinct value;
-4. a running count over the bracketed distinct values finds the two order
-   statistics, which are interpolated.
-
-No step gathers a group's values: a group holding a third of all rows costs
-a sketch and the few values inside its brackets. If a bracket ever misses
-its ranks (it cannot when the sketch keeps its error bound, but this is
-checked, not assumed), that group and p are computed with the exact
-in-memory ``percentile`` instead.
+The plan is the same for every size. A group that holds a third of all rows is
+spread over many tasks like any other.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
-
-# Groups up to this many values use the in-memory exact percentile, whose
-# buffer is bounded by the group's distinct values, hence by this number.
-IN_MEMORY_LIMIT = 2_000_000
-# Target number of values inside one bracket.
-BRACKET_ROWS = 200_000
-MIN_ACCURACY = 10_000
-MAX_ACCURACY = 10_000_000
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null (group keys may be null)."""
-    keys = list(keys)
-    if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
-    a, b = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{quote(k)}").eqNullSafe(F.col(f"_r.{quote(k)}")) for k in keys]
-    joined = a.join(b, cond, how)
-    if how in ("left_anti", "left_semi", "anti", "semi"):
-        return joined
-    rest = [c for c in right.columns if c not in keys]
-    return joined.select(
-        *[F.col(f"_l.{quote(c)}").alias(c) for c in left.columns],
-        *[F.col(f"_r.{quote(c)}").alias(c) for c in rest],
-    )
-
-
-def sketch_accuracy(largest_group: int) -> int:
-    """Sketch accuracy so that a bracket of +-3/accuracy of the largest group
-    holds about BRACKET_ROWS values."""
-    wanted = math.ceil(6.0 * largest_group / BRACKET_ROWS)
-    return int(min(MAX_ACCURACY, max(MIN_ACCURACY, wanted)))
+from aeriscope.operators.series import DEFAULT_ROWS_PER_BLOCK, running_total
 
 
 def exact_quantiles(
@@ -70,119 +26,39 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     name: str = "q",
-    in_memory_limit: int | None = None,
+    midpoints: bool = False,
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per group of ``by``: n (non-null values) and ``name``, an array with the
-    quantile of each p in ``probs`` (null when the group has no values).
+    quantile of each p in ``probs`` (null when there are no values).
 
-    ``value`` is cast to double; rows with a null value are ignored. Groups
-    with no values at all are absent when ``by`` is given. The group sizes
-    are counted first: when the largest group has at most
-    ``in_memory_limit`` (default ``IN_MEMORY_LIMIT``) values the in-memory
-    percentile is used, otherwise the bracketing passes described above.
+    Quantiles are interpolated linearly at rank p(n - 1), counted from 0. With
+    ``midpoints`` each value stands for the middle of its own n-th of the range,
+    so the rank is pn - 1/2, kept between the first and the last value; quartile
+    boxes are often drawn that way. ``value`` is cast to double; rows with a null
+    value are ignored, and groups without values are absent when ``by`` is given.
     """
-    if in_memory_limit is None:
-        in_memory_limit = IN_MEMORY_LIMIT
     by = list(by)
-    probs = [float(p) for p in probs]
-    rows = df.select(*[F.col(quote(b)).alias(b) for b in by], value.cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull()
-    )
-    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.agg(F.max("n")).first()[0] or 0
-    spark = df.sparkSession
-    if not largest:
-        if by:
-            return counts.withColumn(name, F.array(*[F.lit(None).cast("double") for _ in probs]))
-        return spark.range(1).select(F.lit(0).cast("long").alias("n"), F.array(*[F.lit(None).cast("double") for _ in probs]).alias(name))
-    if largest <= in_memory_limit:
-        exact = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", probs).alias(name))
-        return exact
-    acc = sketch_accuracy(int(largest))
-    delta = 3.0 / acc
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    sketch = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", edges, acc).alias("_e"))
-
-    # Ranks of the two order statistics of each p.
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    bounds = sketch.select(
-        *by,
-        "n",
-        *[F.col("_e")[2 * i].alias(f"_lo{i}") for i in range(len(probs))],
-        *[F.col("_e")[2 * i + 1].alias(f"_hi{i}") for i in range(len(probs))],
-        *[pos[i].alias(f"_pos{i}") for i in range(len(probs))],
-    )
-    joined = _join(rows, bounds, by) if by else rows.crossJoin(F.broadcast(bounds))
-
-    below = joined.groupBy(*by).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(probs))]
-    )
-    inside = joined.select(
-        *by,
-        F.inline(
-            F.filter(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("_p"),
-                            F.col("_v").alias("_v"),
-                            ((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))).alias("_in"),
-                        )
-                        for i in range(len(probs))
-                    ]
-                ),
-                lambda s: s["_in"],
-            )
-        ),
-    ).groupBy(*by, "_p", "_v").agg(F.count(F.lit(1)).alias("_qc"))
-
-    w = Window.partitionBy(*by, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.sum("_qc").over(w))
-    per_p = bounds.select(
-        *by,
-        "n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_p"), F.col(f"_pos{i}").alias("_pos"))
-                    for i in range(len(probs))
-                ]
-            )
-        ),
-    )
-    below_long = below.select(
-        *by,
-        F.inline(F.array(*[F.struct(F.lit(i).alias("_p"), F.col(f"_below{i}").alias("_below")) for i in range(len(probs))])),
-    )
-    k0 = F.floor(F.col("_pos")).cast("long")
-    k1 = F.ceil(F.col("_pos")).cast("long")
-    found = (
-        _join(_join(ranked, below_long, [*by, "_p"]), per_p, [*by, "_p"])
-        .groupBy(*by, "_p", "n", "_pos", "_below")
-        .agg(
-            F.min(F.when(F.col("_below") + F.col("_cum") > k0, F.col("_v"))).alias("_v0"),
-            F.min(F.when(F.col("_below") + F.col("_cum") > k1, F.col("_v"))).alias("_v1"),
+    keys = [F.col(quote(b)).alias(b) for b in by]
+    rows = df.select(*keys, value.cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    runs = rows.groupBy(*by, "_v").agg(F.count("_v").alias("_times"))
+    runs = running_total(runs, "_times", "_v", by, "_upto", "_n", rows_per_block)
+
+    def at(rank: Column) -> Column:
+        """The value that covers a rank of its group."""
+        covers = (rank >= F.col("_upto") - F.col("_times")) & (rank < F.col("_upto"))
+        return F.min(F.when(covers, F.col("_v")))
+
+    found = []
+    for k, p in enumerate(probs):
+        rank = F.lit(float(p)) * F.col("_n") - 0.5 if midpoints else F.lit(float(p)) * (F.col("_n") - 1)
+        rank = F.greatest(F.lit(0.0), F.least(rank, (F.col("_n") - 1).cast("double")))
+        found += [at(F.floor(rank)).alias(f"_lo{k}"), at(F.ceil(rank)).alias(f"_hi{k}"), F.max(rank - F.floor(rank)).alias(f"_part{k}")]
+    groups = runs.groupBy(*by).agg(F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias("n"), *found)
+    quantiles = [
+        F.when(F.col(f"_lo{k}") == F.col(f"_hi{k}"), F.col(f"_lo{k}")).otherwise(
+            (1 - F.col(f"_part{k}")) * F.col(f"_lo{k}") + F.col(f"_part{k}") * F.col(f"_hi{k}")
         )
-    )
-    interp = F.when(k0 == k1, F.col("_v0")).otherwise(
-        (k1.cast("double") - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - k0.cast("double")) * F.col("_v1")
-    )
-    ok = F.col("_v0").isNotNull() & F.col("_v1").isNotNull() & (F.col("_below") <= k0)
-    good = found.filter(ok).select(*by, "_p", interp.alias("_q"))
-
-    # Brackets that missed their ranks (not expected): exact in-memory percentile for those groups.
-    missed = _join(per_p, good.select(*by, "_p"), [*by, "_p"], "left_anti")
-    if by:
-        exact_rows = _join(rows, missed.select(*by).distinct(), by)
-    else:
-        exact_rows = rows.crossJoin(missed.select(F.lit(1).alias("_one")).distinct()).drop("_one")
-    exact = exact_rows.groupBy(*by).agg(F.percentile("_v", probs).alias("_all"))
-    repaired = _join(missed, exact, by)
-    repaired = repaired.select(*by, "_p", F.element_at(F.col("_all"), F.col("_p") + 1).alias("_q"))
-
-    values = good.unionByName(repaired)
-    collected = values.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_p", "_q"))).alias("_m"))
-    out = _join(counts, collected, by, "left") if by else counts.crossJoin(collected)
-    return out.select(*by, "n", F.array(*[F.col("_m")[F.lit(i)] for i in range(len(probs))]).alias(name))
+        for k in range(len(probs))
+    ]
+    return groups.select(*by, "n", F.array(*quantiles).alias(name))

@@ -1,72 +1,38 @@
-"""Operators over ordered series: dense positions, gap filling, prior maxima.
+"""Operators over ordered series: dense positions, gap filling, running values.
 
 Spark rows have no order, so every operator here takes an explicit order
 column (unique within a series, such as an export line id) and optional
-series keys ``by``. None of them puts a whole series into one task: the
-order column is cut into blocks of bounded width, each block is processed by
-a window on its own, and a small per-block summary carries what a block needs
-from the blocks before and after it. A series that holds a third of all rows
-is therefore spread over many tasks, while the many short series of a
-table stay one block each.
+series keys ``by``. None of them puts a whole series into one task. The rows
+are numbered once in the order of series and order column (see
+``aeriscope.operators.numbering``) and cut into blocks of equal row count,
+whatever the ids look like. Each block is processed by a window on its own,
+and a small per-block summary carries what a block needs from the blocks of
+the same series before and after it. A series that holds a third of all rows
+is therefore spread over many tasks, by the same plan as a short one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
+from aeriscope.operators.joins import join_null_safe
+from aeriscope.operators.numbering import numbered
 
-# Target rows per block. Series up to this length are one block; longer ones
-# are cut into blocks of about this many rows, and the summary table has one
-# row per series and block.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
-# Up to this many long series are kept as a small local table.
-LOCAL_SERIES_LIMIT = 10_000
-
 _BLK = "_blk"
-_RN = "_rn"
-_OFF = "_off"
-_UNB = Window.unboundedPreceding
+_POS = "_pos"
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
-def with_block(
-    df: DataFrame,
-    order_col: str,
-    by: Sequence[str] = (),
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-) -> DataFrame:
-    """Add the block id ``_blk`` of each row within its series.
-
-    A series with at most ``rows_per_block`` rows is one block. A longer
-    series is cut into ranges of its order column sized for about
-    ``rows_per_block`` rows each (never more than the range width, as the
-    order column is unique). The table of long series has at most
-    rows / ``rows_per_block`` entries, a bound that follows from the row
-    count, so it is broadcast to the rows; short series need no lookup, and
-    when no series is long there is no join at all.
-    """
-    by = list(by)
-    o = F.col(quote(order_col))
-    stats = df.groupBy(*by).agg(F.min(o).alias("_lo"), F.max(o).alias("_hi"), F.count(o).alias("_n"))
-    width = F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_block)) / F.col("_n"))
-    long = F.col("_n") > rows_per_block
-    info = stats.filter(long).select(*by, "_lo", F.greatest(width.cast("long"), F.lit(1)).alias("_w"))
-    # The long series are found once, before the plan is built: usually there
-    # are none (every series is one block) or a handful.
-    found = info.limit(LOCAL_SERIES_LIMIT + 1).collect()
-    if not found:
-        return df.withColumn(_BLK, F.lit(0).cast("long"))
-    if len(found) <= LOCAL_SERIES_LIMIT:
-        table = df.sparkSession.createDataFrame(found, info.schema)
-    else:
-        table = info.persist()
-    x = df.join(F.broadcast(table), by, "left") if by else df.crossJoin(F.broadcast(table))
-    blk = F.coalesce(F.expr(f"({quote(order_col)} - _lo) div _w"), F.lit(0).cast("long"))
-    return x.withColumn(_BLK, blk).drop("_lo", "_w")
+def _blocks(df: DataFrame, order_col: str, by: Sequence[str], rows_per_block: int) -> DataFrame:
+    """Add each row's number over the whole table and its block of numbers."""
+    order = [F.col(quote(c)) for c in [*by, order_col]]
+    return numbered(df, order, _POS).withColumn(_BLK, F.expr(f"{_POS} div {rows_per_block}"))
 
 
 def dense_position(
@@ -82,25 +48,13 @@ def dense_position(
     when ``by`` is empty).
     """
     by = list(by)
-    keys = [*by, _BLK]
-    b = with_block(df, order_col, by, rows_per_block)
-    local = b.withColumn(_RN, F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1)
-    counts = local.groupBy(*keys).agg((F.max(_RN) + 1).alias("_cnt"))
-    before = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(_UNB, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).cast("long").alias(_OFF))
-    return (
-        local.join(offsets, keys)
-        .withColumn(name, (F.col(_OFF) + F.col(_RN)).cast("long"))
-        .drop(_BLK, _RN, _OFF)
-    )
-
-
-def _point(pos: Column, value: Column) -> Column:
-    return F.struct(pos.alias("p"), value.alias("v"))
-
-
-def _shift(pt: Column, offset: Column) -> Column:
-    return F.when(pt.isNotNull(), _point(offset + pt["p"], pt["v"]))
+    if not by:
+        return numbered(df, [F.col(quote(order_col))], name)
+    rows = _blocks(df, order_col, by, rows_per_block)
+    starts = rows.groupBy(*by, _BLK).agg(F.min(_POS).alias("_start"))
+    starts = starts.withColumn("_start", F.min("_start").over(Window.partitionBy(*by)))
+    joined = join_null_safe(rows, starts, [*by, _BLK])
+    return joined.withColumn(name, F.col(_POS) - F.col("_start")).drop(_BLK, _POS, "_start")
 
 
 def interpolate_linear(
@@ -109,7 +63,6 @@ def interpolate_linear(
     order_col: str,
     by: Sequence[str] = (),
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-    position_col: str | None = None,
 ) -> DataFrame:
     """Fill nulls in ``cols`` by linear interpolation over row position.
 
@@ -119,70 +72,42 @@ def interpolate_linear(
     after the last non-null value it repeats that value; before the first it
     stays null. Positions, not times, drive the fill, and gaps of any length
     are filled. Non-null values are kept (as doubles). No row is dropped.
-
-    If ``position_col`` is given, the position is kept under that name.
     """
-    by = list(by)
-    cols = list(cols)
+    by, cols = list(by), list(cols)
     keys = [*by, _BLK]
-    b = with_block(df, order_col, by, rows_per_block)
-    w_order = Window.partitionBy(*keys).orderBy(order_col)
-    x = b.withColumn(_RN, (F.row_number().over(w_order) - 1).cast("long"))
-
-    pts = {c: F.when(F.col(quote(c)).isNotNull(), _point(F.col(_RN), F.col(quote(c)).cast("double"))) for c in cols}
-    fwd = w_order.rowsBetween(_UNB, 0)
-    bwd = Window.partitionBy(*keys).orderBy(F.col(order_col).desc()).rowsBetween(_UNB, 0)
-    x = x.select(
-        "*",
-        *[F.last(pts[c], ignorenulls=True).over(fwd).alias(f"_lp{i}") for i, c in enumerate(cols)],
-    ).select(
-        "*",
-        *[F.last(pts[c], ignorenulls=True).over(bwd).alias(f"_ln{i}") for i, c in enumerate(cols)],
-    )
-
-    # One row per series and block: its size and its first and last valid points.
-    summary = x.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        *[F.min(pts[c]).alias(f"_bf{i}") for i, c in enumerate(cols)],
-        *[F.max(pts[c]).alias(f"_bl{i}") for i, c in enumerate(cols)],
-    )
-    w_blk = Window.partitionBy(*by).orderBy(_BLK)
-    summary = summary.withColumn(
-        _OFF, F.coalesce(F.sum("_cnt").over(w_blk.rowsBetween(_UNB, -1)), F.lit(0)).cast("long")
+    rows = _blocks(df, order_col, by, rows_per_block)
+    points = [
+        F.when(F.col(quote(c)).isNotNull(), F.struct(F.col(_POS).alias("p"), F.col(quote(c)).cast("double").alias("v")))
+        for c in cols
+    ]
+
+    # The last valid point before each block and the first one after it.
+    ends = rows.groupBy(*keys).agg(
+        *[F.min(p).alias(f"_first{i}") for i, p in enumerate(points)],
+        *[F.max(p).alias(f"_last{i}") for i, p in enumerate(points)],
     )
-    summary = summary.select(
+    before = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(*_EARLIER)
+    after = Window.partitionBy(*by).orderBy(F.desc(_BLK)).rowsBetween(*_EARLIER)
+    ends = ends.select(
         *keys,
-        _OFF,
-        *[_shift(F.col(f"_bf{i}"), F.col(_OFF)).alias(f"_gf{i}") for i in range(len(cols))],
-        *[_shift(F.col(f"_bl{i}"), F.col(_OFF)).alias(f"_gl{i}") for i in range(len(cols))],
-    )
-    earlier = w_blk.rowsBetween(_UNB, -1)
-    later = Window.partitionBy(*by).orderBy(F.col(_BLK).desc()).rowsBetween(_UNB, -1)
-    summary = summary.select(
-        *keys,
-        _OFF,
-        *[F.last(f"_gl{i}", ignorenulls=True).over(earlier).alias(f"_cp{i}") for i in range(len(cols))],
-        *[F.last(f"_gf{i}", ignorenulls=True).over(later).alias(f"_cn{i}") for i in range(len(cols))],
+        *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_before{i}") for i in range(len(cols))],
+        *[F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_after{i}") for i in range(len(cols))],
     )
 
-    j = x.join(summary, keys)
-    pos = F.col(_OFF) + F.col(_RN)
-    filled = []
+    # The nearest valid points of each row inside its block.
+    up = Window.partitionBy(*keys).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*keys).orderBy(F.desc(_POS)).rowsBetween(Window.unboundedPreceding, 0)
+    near = rows.select("*", *[F.last(p, ignorenulls=True).over(up).alias(f"_prev{i}") for i, p in enumerate(points)])
+    near = near.select("*", *[F.last(p, ignorenulls=True).over(down).alias(f"_next{i}") for i, p in enumerate(points)])
+
+    filled = {}
     for i, c in enumerate(cols):
-        prev = F.coalesce(_shift(F.col(f"_lp{i}"), F.col(_OFF)), F.col(f"_cp{i}"))
-        nxt = F.coalesce(_shift(F.col(f"_ln{i}"), F.col(_OFF)), F.col(f"_cn{i}"))
-        v0, p0, v1, p1 = prev["v"], prev["p"], nxt["v"], nxt["p"]
-        value = (
-            F.when(F.col(quote(c)).isNotNull(), F.col(quote(c)).cast("double"))
-            .when(prev.isNull(), F.lit(None).cast("double"))
-            .when(nxt.isNull(), v0)
-            .otherwise(v0 + (v1 - v0) * (pos - p0) / (p1 - p0))
-        )
-        filled.append(value.alias(c))
-    keep = [quote(c) for c in df.columns if c not in cols]
-    extra = [pos.cast("long").alias(position_col)] if position_col else []
-    out = j.select(*keep, *filled, *extra)
-    return out.select(*[quote(c) for c in df.columns], *([position_col] if position_col else []))
+        a, b = F.coalesce(f"_prev{i}", f"_before{i}"), F.coalesce(f"_next{i}", f"_after{i}")
+        between = a["v"] + (b["v"] - a["v"]) * (F.col(_POS) - a["p"]) / (b["p"] - a["p"])
+        own = F.col(quote(c)).cast("double")
+        filled[c] = F.when(own.isNotNull(), own).when(a.isNotNull() & b.isNull(), a["v"]).when(a.isNotNull(), between)
+    joined = join_null_safe(near, ends, keys)
+    return joined.select(*[filled[c].alias(c) if c in filled else F.col(quote(c)) for c in df.columns])
 
 
 def prior_max(
@@ -199,15 +124,34 @@ def prior_max(
     """
     by = list(by)
     keys = [*by, _BLK]
-    b = with_block(df, order_col, by, rows_per_block)
-    w = Window.partitionBy(*keys).orderBy(order_col).rowsBetween(_UNB, -1)
-    x = b.withColumn("_pm", F.max(value_col).over(w))
-    summary = x.groupBy(*keys).agg(F.max(value_col).alias("_bm"))
-    summary = summary.select(
-        *keys, F.max("_bm").over(Window.partitionBy(*by).orderBy(_BLK).rowsBetween(_UNB, -1)).alias("_carry")
-    )
-    return (
-        x.join(summary, keys)
-        .withColumn(name, F.greatest(F.col("_pm"), F.col("_carry")))
-        .drop(_BLK, "_pm", "_carry")
+    rows = _blocks(df, order_col, by, rows_per_block)
+    carried = rows.groupBy(*keys).agg(F.max(value_col).alias("_most"))
+    carried = carried.select(*keys, F.max("_most").over(Window.partitionBy(*by).orderBy(_BLK).rowsBetween(*_EARLIER)).alias("_carry"))
+    own = F.max(value_col).over(Window.partitionBy(*keys).orderBy(_POS).rowsBetween(*_EARLIER))
+    joined = join_null_safe(rows.withColumn("_own", own), carried, keys)
+    return joined.withColumn(name, F.greatest("_own", "_carry")).drop(_BLK, _POS, "_own", "_carry")
+
+
+def running_total(
+    df: DataFrame,
+    value_col: str,
+    order_col: str,
+    by: Sequence[str] = (),
+    name: str = "upto",
+    total_name: str = "total",
+    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+) -> DataFrame:
+    """Add the sum of ``value_col`` up to and including each row, and over its whole series."""
+    by = list(by)
+    keys = [*by, _BLK]
+    rows = _blocks(df, order_col, by, rows_per_block)
+    blocks = rows.groupBy(*keys).agg(F.sum(value_col).alias("_sum"))
+    earlier = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(*_EARLIER)
+    blocks = blocks.select(
+        *keys,
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carry"),
+        F.sum("_sum").over(Window.partitionBy(*by)).alias(total_name),
     )
+    own = F.sum(value_col).over(Window.partitionBy(*keys).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0))
+    joined = join_null_safe(rows.withColumn("_own", own), blocks, keys)
+    return joined.withColumn(name, F.col("_own") + F.col("_carry")).drop(_BLK, _POS, "_own", "_carry")

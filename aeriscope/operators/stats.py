@@ -1,10 +1,9 @@
 """Correlation and least-squares operators built on one moments aggregate.
 
 Every pair of columns is reduced to its co-moments (count, means, Sxx, Syy,
-Sxy over the rows where both are non-null) with Spark's ``regr_*``
-aggregates. They combine partial results map-side, so any number of pairs
-and groups costs one pass and one small shuffle, and a hot group never has
-to sit in one task. Pearson r, slope, intercept and R squared follow from
+Sxy over the rows where both are non-null) by states that merge, so any number
+of pairs and groups costs one pass and one small shuffle, and a hot group never
+has to sit in one task. Pearson r, slope, intercept and R squared follow from
 the moments; they are null, never an error, when fewer than two rows remain
 or a side is constant.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
+from aeriscope.operators import comoments
 
 MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "spread_x", "spread_y")
 
@@ -83,14 +83,6 @@ def with_fit_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _pair_rows(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
-    """One row per input row and pair: the keys, the pair's index and its (x, y)."""
-    rows = [
-        F.struct(F.lit(i).alias("_pair"), _num(x).alias("_x"), _num(y).alias("_y")) for i, (x, y) in enumerate(pairs)
-    ]
-    return df.select(*[F.col(quote(b)) for b in by], F.inline(F.array(*rows)))
-
-
 def pair_moments(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],
@@ -102,43 +94,39 @@ def pair_moments(
     ``pairs`` are (x, y) column names. Output columns: the ``by`` keys, the two
     name columns, n, mean_x, mean_y, sxx, syy, sxy.
 
-    Each input row is emitted once per pair as (pair, x, y) and the moments
-    are aggregated per (group, pair). The per-row work is the same as one
-    aggregate per pair side by side, but the plan stays small however many
-    pairs there are, and partial aggregation reduces every partition to one
-    row per group and pair before the shuffle.
+    Every task updates the states of all pairs row by row and returns one state
+    per group and pair (see ``aeriscope.operators.comoments``), so the rows are
+    read once and never multiplied, however many pairs there are.
     """
     by = list(by)
-    x, y = F.col("_x"), F.col("_y")
-    rows = _pair_rows(df, pairs, by)
+    states = comoments.pair_states(df, pairs, by)
     if not by:
-        # One null row per pair, which counts nowhere, so that every pair has
-        # a result row (n = 0) even over no data, as a global aggregate has.
-        spine = df.sparkSession.range(len(pairs)).select(
-            F.col("id").cast("int").alias("_pair"), F.lit(None).cast("double").alias("_x"), F.lit(None).cast("double").alias("_y")
+        # One empty state per pair, so that every pair has a result row (n = 0)
+        # even over no data, as a global aggregate has.
+        empty = df.sparkSession.range(len(pairs)).select(
+            F.col("id").cast("int").alias("pair"), F.lit(0).cast("long").alias("n"), *[F.lit(0.0).alias(s) for s in comoments.SUMS[1:]]
         )
-        rows = rows.unionByName(spine)
-    sx, sy = _spread(x, y)
-    g = rows.groupBy(*by, "_pair").agg(
-        F.regr_count(y, x).alias("n"),
-        F.regr_avgx(y, x).alias("mean_x"),
-        F.regr_avgy(y, x).alias("mean_y"),
-        F.regr_sxx(y, x).alias("sxx"),
-        F.regr_syy(y, x).alias("syy"),
-        F.regr_sxy(y, x).alias("sxy"),
-        sx.alias("spread_x"),
-        sy.alias("spread_y"),
-    )
-    xs = F.array(*[F.lit(a) for a, _ in pairs])
-    ys = F.array(*[F.lit(b) for _, b in pairs])
-    return g.select(
-        *by,
-        F.element_at(xs, F.col("_pair") + 1).alias(names[0]),
-        F.element_at(ys, F.col("_pair") + 1).alias(names[1]),
-        *MOMENTS,
+        states = states.unionByName(empty, allowMissingColumns=True)
+    xs, ys = (F.array(*[F.lit(pair[k]) for pair in pairs]) for k in (0, 1))
+    found = comoments.merged_states(states, [*by, "pair"])
+    return found.select(
+        *[quote(b) for b in by],
+        F.element_at(xs, F.col("pair") + 1).alias(names[0]),
+        F.element_at(ys, F.col("pair") + 1).alias(names[1]),
+        *moments_of_state(),
     )
 
 
+def moments_of_state() -> list[Column]:
+    """The :data:`MOMENTS` columns of a table of states; null where no row counts."""
+    some = F.col("n") > 0
+    return [
+        F.col("n"),
+        *[F.when(some, F.col(s)).alias(s) for s in comoments.SUMS[1:]],
+        *[F.when(some, F.col(f"high_{s}") > F.col(f"low_{s}")).alias(f"spread_{s}") for s in "xy"],
+    ]
+
+
 def pair_fits(
     df: DataFrame,
     pairs: Sequence[tuple[str, str]],

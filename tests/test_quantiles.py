@@ -1,4 +1,4 @@
-"""Exact quantiles by bracketing equal the in-memory percentile."""
+"""Exact quantiles equal the in-memory percentile, however the values are cut into blocks."""
 
 from __future__ import annotations
 
@@ -22,10 +22,11 @@ def _rows(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_bracketing_matches_percentile(spark, seed):
+def test_quantiles_match_percentile(spark, seed):
     df = spark.createDataFrame(_rows(seed), "g string, v double")
-    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, F.col("v"), PROBS, by=["g"], in_memory_limit=0).collect()}
-    want = {r.g: (r.n, r.q) for r in exact_quantiles(df, F.col("v"), PROBS, by=["g"]).collect()}
+    got = {r.g: (r.n, r.q) for r in exact_quantiles(df, F.col("v"), PROBS, by=["g"], rows_per_block=700).collect()}
+    plain = df.filter("v IS NOT NULL").groupBy("g").agg(F.count("v").alias("n"), F.percentile("v", list(PROBS)).alias("q"))
+    want = {r.g: (r.n, r.q) for r in plain.collect()}
     assert set(got) == set(want) == {"hot", "wide", "tiny", "one", None}
     for g in want:
         assert got[g][0] == want[g][0]
@@ -37,23 +38,17 @@ def test_bracketing_matches_percentile(spark, seed):
 
 def test_global_and_empty(spark):
     df = spark.createDataFrame([(float(i),) for i in range(1, 5)], "v double")
-    r = exact_quantiles(df, F.col("v"), (0.25, 0.5, 0.75), in_memory_limit=0).first()
+    r = exact_quantiles(df, F.col("v"), (0.25, 0.5, 0.75)).first()
     assert r.n == 4 and r.q == [1.75, 2.5, 3.25]
-    empty = exact_quantiles(df.filter(F.col("v") > 10), F.col("v"), (0.5,), in_memory_limit=0).first()
+    empty = exact_quantiles(df.filter(F.col("v") > 10), F.col("v"), (0.5,)).first()
     assert empty.n == 0 and empty.q == [None]
 
 
-@pytest.mark.parametrize(
-    "module,name",
-    [("health", "dataset_overview"), ("health", "describe_by_column"), ("sensor", "describe"),
-     ("health", "aqi_box_by_class"), ("global_air", "box_stats_pollutants"), ("health", "histogram_auto")],
-)
-def test_plans_with_bracketing_match_sql(spark, sf001, monkeypatch, module, name):
-    import importlib
-
-    from aeriscope.operators import quantiles
-    from support import assert_same_rows
-
-    monkeypatch.setattr(quantiles, "IN_MEMORY_LIMIT", 0)
-    mod = importlib.import_module(f"aeriscope.plans.{module}")
-    assert_same_rows(getattr(mod, name)(spark, sf001), getattr(mod, name.upper() + "_SQL"), sf001)
+def test_midpoint_quantiles(spark):
+    rng = np.random.default_rng(4)
+    groups = {k: rng.normal(size=k).round(2) for k in (1, 2, 3, 10, 501)}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "g long, v double")
+    got = exact_quantiles(df, F.col("v"), PROBS, by=["g"], midpoints=True, rows_per_block=40).collect()
+    assert len(got) == len(groups)
+    for row in got:
+        assert np.allclose(row.q, np.quantile(groups[row.g], PROBS, method="hazen"))
