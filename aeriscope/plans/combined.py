@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from aeriscope.functions.labels import correlation_strength
 from aeriscope.functions.parsing import report_day
-from aeriscope.operators import joins, quality, ranking, resample, stats
+from aeriscope.operators import comoments, joins, quality, ranking, resample, stats
 from aeriscope.operators.columns import rename_key
-from aeriscope.operators.timeseries import parse_timestamp_strict
+from aeriscope.operators.timeseries import UnparsableTimesError, parse_timestamp_strict
 from aeriscope.plans import sql as S
 from aeriscope.plans.health import current_health_records, health_rows
 from aeriscope.plans.sensor import clean_sensor_readings
@@ -252,3 +252,30 @@ def regress_on_first_columns(left: DataFrame, right: DataFrame, x: str, y: str)
     xs = f"{x}_x" if x in shared else x
     ys = f"{y}_y" if y in shared else y
     return stats.pair_fits(joined, [(xs, ys)]).select("n", "slope", "intercept", "r2", "r")
+
+
+def fit_dated_files(files: dict[str, DataFrame]) -> DataFrame:
+    """Fit every column of a second file on every column of a first one, by date.
+
+    ``files`` holds the two tables under their names. The first column of each is
+    the date; a value there that isn't one fails the job and names the file. Rows
+    with a null are dropped. Every row of one file pairs with every row of that
+    date in the other, but the pairs are never built: both files are summed up
+    per date first (see ``comoments.joined_states``). One row per x and y: n
+    (pairs), slope, intercept and r2.
+    """
+    dated = []
+    for name, df in files.items():
+        rows = rename_key(joins.drop_incomplete(df), 0, "Date")
+        try:
+            rows = parse_timestamp_strict(rows, "Date")
+        except UnparsableTimesError as error:
+            raise UnparsableTimesError(f"{name}: {error}") from error
+        dated.append(rows.withColumn("Date", F.to_date("Date")))
+    xs, ys = (df.columns[1:] for df in dated)
+    states = comoments.joined_states(*dated, "Date", xs, ys).drop("Date")
+    every = dated[0].sparkSession.createDataFrame([(x, y) for x in xs for y in ys], "x string, y string")
+    found = every.join(comoments.merged_states(states, ["x", "y"]), ["x", "y"], "left").fillna(0, "n")
+    fits = stats.with_fit_columns(found.select("x", "y", *stats.moments_of_state()))
+    r2 = F.when(F.col("spread_y"), F.col("r2")).alias("r2")
+    return fits.select("x", "y", "n", "slope", "intercept", r2)

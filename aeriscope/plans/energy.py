@@ -232,3 +232,21 @@ SELECT building_type, count(*) FILTER (WHERE floor_area_m2 > 0) AS buildings,
        count(*) FILTER (WHERE floor_area_m2 IS NULL OR floor_area_m2 <= 0) AS buildings_without_area
 FROM j GROUP BY building_type
 """
+
+
+def energy_scatter_points(spark: SparkSession, base: str) -> DataFrame:
+    """Points of energy use over temperature, humidity and occupancy, by building type.
+
+    Points that coincide are one row with their number; building types count as written.
+    """
+    rows = with_kwh(energy_rows(spark, base)).filter("kwh IS NOT NULL AND building_type IS NOT NULL")
+    factors = [F.struct(F.lit(c).alias("factor"), F.col(c).cast("double").alias("x")) for c in ENERGY_COLUMNS[1:]]
+    points = rows.select("building_type", F.col("kwh").alias("y"), F.inline(F.array(*factors))).filter("x IS NOT NULL")
+    return points.groupBy("factor", "building_type", "x", "y").agg(F.count(F.lit(1)).alias("points"))
+
+
+ENERGY_SCATTER_POINTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS factor, building_type, CAST({c} AS DOUBLE) AS x, {_KWH_SQL} AS y, count(*) AS points "
+    f"FROM energy_readings WHERE {_KWH_SQL} IS NOT NULL AND building_type IS NOT NULL AND {c} IS NOT NULL GROUP BY 2, 3, 4"
+    for c in ENERGY_COLUMNS[1:]
+)

@@ -6,10 +6,19 @@ import os
 
 import pytest
 
-from aeriscope.plans import combined, energy, global_air, health, indoor, sensor
+from aeriscope.plans import combined, energy, global_air, health, indoor, places, records, sensor, stations
 from support import assert_same_rows
 
 PLANS = {
+    "reconcile_air_sources": places,
+    "ventilation_energy_air": places,
+    "city_month_overview": places,
+    "station_daily_completeness": stations,
+    "pollution_episodes": stations,
+    "benzene_case_lags": stations,
+    "health_class_consistency": records,
+    "case_reporting_triangle": records,
+    "energy_scatter_points": energy,
     "parse_reading_time": sensor,
     "clean_sensor_readings": sensor,
     "interpolate_linear": sensor,
