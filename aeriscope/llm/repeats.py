@@ -39,6 +39,8 @@ from aeriscope.storage import read_table
 
 LENGTH = 50
 ANCHOR = 16
+#: Bytes whose anchors are sought together.
+PIECE = 1 << 20
 #: Bits of the bitmaps of first texts and of repeated anchors.
 BITS = 1 << 27
 LAST_ID = (1 << 63) - 1
@@ -47,14 +49,21 @@ LAST_ID = (1 << 63) - 1
 def anchored(column: pa.Array) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: text, first start, last start, anchor hash.
 
-    Starts count from the beginning of all texts' bytes, which come last.
+    Starts count from the beginning of all texts' bytes, which come last with
+    the texts' ends. Pieces that overlap by a window are worked on one by one, so
+    memory doesn't follow a text's length; a run may be cut between two pieces.
     """
     data, ends = buffers(column)
+    found = [_anchored_piece(data[at : at + PIECE + LENGTH - 1], ends, at) for at in range(0, max(len(data), 1), PIECE)]
+    return *(np.concatenate(x) for x in zip(*found)), data, ends
+
+
+def _anchored_piece(data: np.ndarray, ends: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
     running = sums(data)
     at = np.arange(max(len(data) - ANCHOR + 1, 0))
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none, data, ends
+        return none, none, none, none
     # The hash above, the place below: the least says both.
     least = (between(running, at, at + ANCHOR) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
     span, reach = LENGTH - ANCHOR + 1, 1
@@ -63,13 +72,15 @@ def anchored(column: pa.Array) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[:-step], least[step:])
         reach += step
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))[: len(place)]
-    start = np.flatnonzero(np.arange(len(place)) + LENGTH <= ends[text + 1])
+    text = np.searchsorted(ends, np.arange(offset, offset + len(place)), side="right") - 1
+    start = np.flatnonzero(np.arange(offset + LENGTH, offset + LENGTH + len(place)) <= ends[text + 1])
+    if not len(start):
+        return none, none, none, none
     place, text = place[start], text[start]
-    new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1]))[: len(place)])
-    last = np.append(new[1:], len(place)) - 1 if len(new) else new
+    new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))
+    last = np.append(new[1:], len(place)) - 1
     anchor = between(running, place[new], place[new] + ANCHOR).view(np.int64)
-    return text[new], start[new], start[last] if len(new) else none, anchor, data, ends
+    return text[new], start[new] + offset, start[last] + offset, anchor
 
 
 def first_texts(docs: DataFrame) -> np.ndarray:

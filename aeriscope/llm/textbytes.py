@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on together; one longer text is worked on alone.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -78,6 +78,21 @@ def between(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed((running[ends] - running[starts]) * _power(_INVERSE, len(running))[starts])
 
 
+def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end, for ranges in order.
+
+    A long text takes little more memory than a short one, as some of its bytes
+    are worked on at a time.
+    """
+    out = np.empty(len(starts), np.uint64)
+    group = starts // SLICE_BYTES
+    edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(starts))
+    for a, b in zip(edges, edges[1:]):
+        low = starts[a]
+        out[a:b] = between(sums(data[low : ends[b - 1]]), starts[a:b] - low, ends[a:b] - low)
+    return out
+
+
 class Words:
     """Words of a column of texts: maximal runs of bytes outside ``gaps``.
 
@@ -98,7 +113,7 @@ class Words:
             at = np.sort(np.concatenate([at, np.repeat(np.unique(cut), 2)]))
         self.starts, self.ends = at[::2], at[1::2]
         self.first = np.searchsorted(self.starts, texts)
-        self.hashes = between(sums(self.data), self.starts, self.ends)
+        self.hashes = hashed(self.data, self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
