@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.functions.names import quote
 from aeriscope.storage import new_table_path, read_table, write_table
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -206,13 +207,14 @@ def judge(judged: DataFrame, least: float = 0.5) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the rules keep, with their own columns.
+    """The documents that the rules keep.
 
-    The filter also reads a row number. Without it Spark would move the filter
-    below the signals and work them out again, nested, for every use.
+    The rows are written with their signals, so that every text is measured once.
+    They travel as a whole, so their columns keep their names and values.
     """
-    measured = signals(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judge(measured).filter(F.col("kept") & (F.col("_row") >= 0)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"), "text")
+    measured = write_table(signals(rows).drop("text"), new_table_path(spark, "measured-documents"))
+    return judge(measured).filter("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Three patterns find assigned passwords, access key ids and long hexadecimal
 runs. Beyond them, every long token is tested for randomness: its encoding is
-inferred from its characters, and three tests ask whether characters drawn
+inferred from its characters, and four tests ask whether characters drawn
 evenly from that alphabet would look like it: a chi-squared test of the
-character counts, a runs test about the middle of the alphabet, and a test of
-the correlation between neighbours. Their scores combine into one p-value.
+character counts, a runs test about the middle of the alphabet, a test of the
+correlation between neighbours, and a test of how many neighbours are letter
+pairs that are common in written language. The last one tells long words, names
+and paths, which may use their letters quite evenly. The scores combine into one
+p-value.
 
 Ordinary long words fail these tests. Which failures count is decided by
 controlling the false-discovery rate, here the share of truly random tokens
@@ -14,7 +17,7 @@ encoding and length class has its own threshold, taken from the counts of all
 p-values in the corpus.
 
 Everything is a DataFrame expression. Null texts count as empty, rows are
-judged one by one, and extra columns are kept.
+judged one by one, and extra columns are kept. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.functions.names import quote
 from aeriscope.storage import read_table
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -49,6 +53,11 @@ ENCODINGS = {
     "upper": (_UPPER, r"^(?=.*[A-Z])[A-Z+/_-]+$"),
     "letters": (_UPPER + _LOWER, r"^(?=.*[A-Za-z])[A-Za-z+/_-]+$"),
 }
+#: Common letter pairs of English, French, German, Spanish and their neighbours.
+COMMON_PAIRS = (
+    "al an ar as at be ca ce ch co de di ec ed ei el em en er es et ge ha he ho ic ie il in io is it la le li ll lo ma me mi na nd ne ng "
+    "ni no nt ol om on or os ou pa pe po pr qu ra re ri ro rs rt se sh si so ss st ta te th ti to tr ue un ur us ve vi"
+).split()
 LENGTHS = (32, 64)
 BINS = 200
 
@@ -94,7 +103,23 @@ def _normal_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
-def _evidence(token: Column, alphabet: Column) -> Column:
+def common_share(alphabet: str) -> float:
+    """Share of common pairs among neighbouring letters drawn evenly from ``alphabet``."""
+    letters = [c for c in alphabet.lower() if c.isalpha()]
+    return max(0.01, sum(a + b in COMMON_PAIRS for a in letters for b in letters) / max(1, len(letters)) ** 2)
+
+
+def _common_pairs(token: Column, usual: Column) -> Column:
+    """Bound on the chance of as many common letter pairs as ``token`` has."""
+    lowered = F.lower(token)
+    pairs = F.regexp_count(lowered, F.lit("(?=[a-z]{2})"))
+    share = F.regexp_count(lowered, F.lit(f"(?={'|'.join(COMMON_PAIRS)})")) / pairs
+    # The chance falls with the divergence between the found and the usual share.
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    return F.when((pairs > 0) & (share > usual), F.exp(-pairs * (share * F.log(share / usual) + rest))).otherwise(1.0)
+
+
+def _evidence(token: Column, alphabet: Column, usual: Column) -> Column:
     """p-value of ``token`` as characters drawn evenly from ``alphabet``."""
     plain = F.translate(token, "-_", "+/")
 
@@ -120,9 +145,9 @@ def _evidence(token: Column, alphabet: Column) -> Column:
         mean = (size - 1) / 2
         spread = (size * size - 1) / 12
         serial = F.aggregate(neighbours, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean)) / spread / F.sqrt(n - 1)
-        # Unevenness only counts upwards, the other two either way.
-        sides = [_normal_tail(even), 2 * _normal_tail(F.abs(runs)), 2 * _normal_tail(F.abs(serial))]
-        return F.least(F.lit(1.0), 3 * F.least(*sides))
+        # Unevenness and common pairs only count upwards, the other two either way.
+        sides = [_normal_tail(even), 2 * _normal_tail(F.abs(runs)), 2 * _normal_tail(F.abs(serial)), _common_pairs(token, usual)]
+        return F.least(F.lit(1.0), len(sides) * F.least(*sides))
 
     values = F.transform(F.split(plain, ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
     values = F.filter(values, lambda v: v >= 0)
@@ -148,13 +173,13 @@ def random_candidates(text: Column) -> Column:
     def fitting(span: Column) -> Column:
         encoding = F.lit(None)
         for name, (alphabet, shape) in reversed(ENCODINGS.items()):
-            fits = F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"))
+            fits = F.struct(F.lit(name).alias("name"), F.lit(alphabet).alias("alphabet"), F.lit(common_share(alphabet)).alias("usual"))
             encoding = F.when(span["token"].rlike(shape), fits).otherwise(encoding)
         return F.struct(span.alias("span"), encoding.alias("encoding"))
 
     def judged(t: Column) -> Column:
         span, encoding = t["span"], t["encoding"]
-        p = _evidence(span["token"], encoding["alphabet"])
+        p = _evidence(span["token"], encoding["alphabet"], encoding["usual"])
         bin_ = F.floor(-F.log10(F.greatest(p, F.lit(1e-20))) * (BINS / 20)).cast("int")
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"), _class(span["token"], encoding["name"]).alias("class"), bin_.alias("bin")
@@ -190,8 +215,8 @@ def dismissal_bins(docs: DataFrame, rate: float = 0.05) -> dict[str, int]:
     return {r["class"]: r["bin"] for r in rows if r["bin"] is not None}
 
 
-def with_spans(docs: DataFrame, rate: float = 0.05) -> DataFrame:
-    """Add ``secrets``: array<struct<start, rank, end>> by start, then kind.
+def with_spans(docs: DataFrame, rate: float = 0.05, name: str = "secrets") -> DataFrame:
+    """Add ``name``: array<struct<start, rank, end>> by start, then kind.
 
     ``rank`` indexes :data:`KINDS`. Positions are code points, ends exclusive.
     """
@@ -216,7 +241,7 @@ def with_spans(docs: DataFrame, rate: float = 0.05) -> DataFrame:
         as_kind(found(text, HEX), 2),
         as_kind(F.filter(random_candidates(text), lambda s: s["bin"] < least_bin(s["class"])), 3),
     )
-    return docs.withColumn("secrets", F.sort_array(spans))
+    return docs.withColumn(name, F.sort_array(spans))
 
 
 def listed(spans: Column) -> Column:
@@ -246,11 +271,14 @@ def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their secrets masked; ``n_chars`` follows the text."""
-    spotted = with_spans(docs).withColumn("text", masked(F.col("text"), F.col("secrets")))
+    name = "spans"
+    while name in docs.columns:
+        name += "_"
+    spotted = with_spans(docs, name=name).withColumn("text", masked(F.col("text"), F.col(name)))
     if "n_chars" in docs.columns:
-        changed = F.size("secrets") > 0
+        changed = F.size(name) > 0
         spotted = spotted.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return spotted.select(*(F.col(f"`{c}`") for c in docs.columns))
+    return spotted.select(*(F.col(quote(c)) for c in docs.columns))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

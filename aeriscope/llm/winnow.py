@@ -155,10 +155,14 @@ def hits(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without those of which a twentieth or more is benchmark text."""
-    found = hits(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = found.filter("contaminated").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")
+    """The documents without those of which a twentieth or more is benchmark text.
+
+    Texts decide, not ids, so rows that share an id or have none are judged each
+    by its own text.
+    """
+    found = hits(docs.select(F.md5("text").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("text")).distinct()
+    return docs.join(bad, F.md5(docs["text"]) == bad["text"], "left_anti")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
