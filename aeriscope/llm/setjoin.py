@@ -10,9 +10,13 @@ when their sets' Jaccard similarity reaches a threshold, 0.85 by default.
    beyond its size range, those whose position leaves too little to share, and
    those whose sketches differ too much. Once two sets are known to belong to
    one family, later entries that would only say so again are skipped too.
-3. Sets of a family are compared exactly, in blocks of bounded size. Most answers
-   follow from the distance of both sets to one similar set, computed before;
-   the rest are counted.
+3. Short sketches can't tell long sets apart, so families are then looked through
+   with sketches that grow with the set, and fall apart into those whose sets may
+   really be similar.
+4. A family's sets are mostly alike, so each is kept as its difference from one of
+   them. Two sets' distance follows from both differences, and most answers
+   already from their sizes; only what the differences share is ever counted. All
+   sets of a family are compared so, in blocks of bounded size.
 
 Null and empty texts have no set and link with nothing. Rows that repeat a
 document are copies of it. All links count, whatever the size of a group.
@@ -24,9 +28,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.functions.names import quote
 from aeriscope.llm.components import components
 from aeriscope.llm.textbytes import Words, combined, mixed, slices
 from aeriscope.storage import new_table_path, read_table, write_table
@@ -36,8 +41,9 @@ PERCENT = 85
 #: Values in more than this share of the documents come last in the order.
 COMMON_SHARE = 1 / 2000
 SKETCH = 64
-#: Sets compared in one task with as many others.
-BLOCK = 1024
+#: Sets compared in one task with as many others, and the values that they may hold.
+BLOCK = 2048
+BLOCK_VALUES = 1 << 20
 
 
 def sets(column: pa.Array, group: int = GROUP) -> list[np.ndarray]:
@@ -78,6 +84,23 @@ def common_values(docs: DataFrame, group: int) -> np.ndarray:
     return np.sort(often.column("value").to_numpy().view(np.uint64))
 
 
+def parities(values: np.ndarray) -> bytes:
+    """A bit for each of some slots: whether an odd number of the values fall into it.
+
+    Every value that only one of two sets has flips one bit at most, so no more
+    bits differ than values. There are more slots than half the values, which
+    makes unrelated sets differ in more bits than similar ones can.
+    """
+    slots = 1 << max(9, int(len(values) // 2).bit_length())
+    odd = np.bincount((values & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """The bits that a set would have with fewer slots, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, size), axis=0)
+
+
 def set_table(docs: DataFrame, group: int, percent: int) -> DataFrame:
     """doc_id, text_key, size and set of each row; prefix and sketch once a batch.
 
@@ -94,7 +117,7 @@ def set_table(docs: DataFrame, group: int, percent: int) -> DataFrame:
                 for values in sets(batch.column("text"), group):
                     n = len(values)
                     name = int(np.bitwise_xor.reduce(mixed(values + np.uint64(n))).view(np.int64)) if n else 0
-                    prefix = sketch = None
+                    prefix = sketch = parity = None
                     if n and name not in seen:
                         seen.add(name)
                         late = np.isin(values, common, assume_unique=True) if len(common) else np.zeros(n, bool)
@@ -102,16 +125,17 @@ def set_table(docs: DataFrame, group: int, percent: int) -> DataFrame:
                         prefix = np.concatenate([values[~late], values[late]])[:first].tobytes()
                         counts = np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=SKETCH)
                         sketch = np.minimum(counts, 255).astype(np.uint8).tobytes()
-                    rows.append((n, name, prefix, sketch))
-                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                        parity = parities(values)
+                    rows.append((n, name, prefix, sketch, parity))
+                kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
                 made = [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text_key"), *made], ["doc_id", "text_key", "size", "set", "prefix", "sketch"]
+                    [batch.column("doc_id"), batch.column("text_key"), *made], ["doc_id", "text_key", "size", "set", "prefix", "sketch", "parity"]
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        scan, f"doc_id {kind}, text_key long, size long, set long, prefix binary, sketch binary"
+        scan, f"doc_id {kind}, text_key long, size long, set long, prefix binary, sketch binary, parity binary"
     )
 
 
@@ -207,57 +231,98 @@ def family_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(names[a]), pa.array(names[b])], ["a", "b"])
 
 
-def compared(table: pa.Table, group: int, percent: int) -> pa.Table:
+def possible_edges(table: pa.Table, percent: int) -> pa.Table:
+    """Edges between sets of one or two blocks of a family that may be similar.
+
+    Sets are sorted by size, so each only meets those in its range, and those
+    already tied to it are skipped.
+    """
+    table = table.sort_by("size")
+    names, size = table.column("set").to_numpy(), table.column("size").to_numpy()
+    bits = [np.frombuffer(x.as_py(), np.uint8) for x in table.column("parity")]
+    widths = np.array([len(x) for x in bits])
+    label, edges = np.arange(len(names)), []
+    reach = np.searchsorted(percent * size, 100 * size, side="right")
+    for width in np.unique(widths):
+        # Sets in range of each other differ in width by one step at most.
+        known = np.flatnonzero((widths == width) | (widths == 2 * width))
+        packed = np.array([folded(bits[k], width) for k in known])
+        for at, one in enumerate(known):
+            end = np.searchsorted(known, reach[one])
+            other = np.arange(at + 1, end)
+            other = other[(label[known[other]] != label[one]) & ((widths[one] == width) | (widths[known[other]] == width))]
+            if not len(other):
+                continue
+            apart = np.bitwise_count(packed[other] ^ packed[at]).sum(axis=1, dtype=np.int64)
+            total = size[one] + size[known[other]]
+            near = known[other[similar((total - apart) / 2, total, percent)]]
+            if len(near):
+                tied = np.unique(label[near])
+                edges += [(names[one], names[near[label[near] == t][0]]) for t in tied]
+                label[np.isin(label, tied)] = label[one]
+    a, b = np.array(edges, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def differences(table: pa.Table, group: int) -> pa.Table:
+    """Each set's values that it doesn't share with its family's first set.
+
+    That set has the family's name. It comes with every part of the family, and
+    is returned with part 0.
+    """
+    texts = pa.RecordBatch.from_arrays([table.column("text").combine_chunks()], ["text"])
+    lists = [found for part in slices(iter([texts])) for found in sets(part.column("text"), group)]
+    first = (table.column("set").to_numpy() == table.column("family").to_numpy()).nonzero()[0][0]
+    apart = [np.setxor1d(values, lists[first], assume_unique=True).tobytes() for values in lists]
+    out = table.select(["family", "set", "copies", "size"]).append_column("apart", pa.array(apart, pa.binary()))
+    return out if table.column("part")[0].as_py() == 0 else out.filter(pa.array(np.arange(len(lists)) != first))
+
+
+def compared(table: pa.Table, percent: int) -> pa.Table:
     """Exact links inside one block, or between two blocks, of a family.
 
     Returns for each set the least set that it is tied to here, and how many
     documents it links to.
     """
-    table = table.group_by("set", use_threads=False).aggregate([(c, "min") for c in ("text", "copies", "block", "left", "right")])
-    lists = sets(table.column("text_min").combine_chunks(), group)
-    names, copies, block = (table.column(c).to_numpy() for c in ("set", "copies_min", "block_min"))
-    across = table.column("left_min")[0].as_py() != table.column("right_min")[0].as_py()
-    size = np.array([len(x) for x in lists])
-    mark = None
+    across = table.column("left")[0].as_py() != table.column("right")[0].as_py()
+    names, copies, block, size = (table.column(c).to_numpy() for c in ("set", "copies", "block", "size"))
+    lists = [np.frombuffer(x.as_py(), np.int64) for x in table.column("apart")]
+    distance = np.array([len(x) for x in lists])
+    order = np.argsort(distance, kind="stable")
+    names, copies, block, size, distance = (x[order] for x in (names, copies, block, size, distance))
+    codes = np.unique(np.concatenate([lists[k] for k in order]), return_inverse=True)[1].astype(np.int32)
+    starts = np.append(0, np.cumsum(distance))
+    mark = np.zeros(codes.max(initial=0) + 1, np.int32)
 
     def overlap(one: int, a: int, b: int) -> np.ndarray:
-        """Values that a set shares with each of those from a to b."""
-        mark[:] = 0
-        mark[codes[starts[one] : starts[one + 1]]] = 1
-        return np.add.reduceat(mark[codes[starts[a] : starts[b]]], starts[a:b] - starts[a]) if b > a else np.zeros(0, int)
-
-    def laid_out(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(np.concatenate([lists[k] for k in order]), return_inverse=True)[1], np.append(0, np.cumsum(size[order]))
-
-    codes, starts = laid_out(np.arange(len(lists)))
-    mark = np.zeros(codes.max() + 1, np.int32)
-    pivot = int(np.argsort(size, kind="stable")[len(size) // 2])
-    distance = size + size[pivot] - 2 * overlap(pivot, 0, len(lists))
-    order = np.argsort(distance, kind="stable")
-    distance, size_, names, copies, block = distance[order], size[order], names[order], copies[order], block[order]
-    codes, starts = laid_out(order)
-    size = size_
+        """Values that one difference shares with each of those from a to b."""
+        own = codes[starts[one] : starts[one + 1]]
+        mark[own] = 1
+        upto = np.append(0, np.cumsum(mark[codes[starts[a] : starts[b]]]))
+        mark[own] = 0
+        return np.diff(upto[starts[a : b + 1] - starts[a]])
+
     links, label = np.zeros(len(names), np.int64), np.arange(len(names))
     for one in range(len(names) - 1):
-        other = np.arange(one + 1, len(names))
-        total = size[one] + size[other]
+        total = size[one] + size[one + 1 :]
+        far = distance[one] + distance[one + 1 :]
         # The distance between two sets lies between the difference and the sum
-        # of their distances to the pivot.
-        surely = similar((total - distance[one] - distance[other]) / 2, total, percent)
-        maybe = similar((total - np.abs(distance[one] - distance[other])) / 2, total, percent)
-        open_ = np.flatnonzero(maybe & ~surely)
-        linked = surely
+        # of their distances to the first set.
+        linked = similar((total - far) / 2, total, percent)
+        maybe = similar((total - np.abs(distance[one] - distance[one + 1 :])) / 2, total, percent)
+        open_ = np.flatnonzero(maybe & ~linked)
         if len(open_):
             a, b = open_[0], open_[-1] + 1
-            linked[a:b] = similar(overlap(one, one + 1 + a, one + 1 + b), total[a:b], percent)
+            linked[a:b] = similar((total[a:b] - far[a:b]) / 2 + overlap(one, one + 1 + a, one + 1 + b), total[a:b], percent)
         if across:
-            linked &= block[other] != block[one]
-        other = other[linked]
+            linked &= block[one + 1 :] != block[one]
+        other = np.flatnonzero(linked) + one + 1
         if len(other):
             links[one] += copies[other].sum()
             links[other] += copies[one]
             tied = np.unique(np.append(label[other], label[one]))
-            label[np.isin(label, tied)] = tied[0]
+            if len(tied) > 1:
+                label[np.isin(label, tied)] = tied[0]
     return pa.table({"set": names, "tied": names[label], "links": links})
 
 
@@ -272,7 +337,7 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
     docs = docs.select("doc_id", "text")
     table = stored(set_table(docs, group, percent), "word-sets")
     nodes = table.filter("prefix IS NOT NULL").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")
+        F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")
     )
     by_list = lambda df: df.repartition("value").sortWithinPartitions("value", "size", "set")
     entries = by_list(postings(nodes)).mapInArrow(
@@ -284,28 +349,44 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
     )
     families = components(edges).select(F.col("node").alias("set"), F.col("component").alias("family"))
 
-    # One document stands for its set; blocks split large families.
+    def split(rows: DataFrame, values: Column, name: str) -> DataFrame:
+        """Add ``name``, a number that cuts a family into parts of bounded size, and how many there are."""
+        wanted = F.ceil(F.greatest(F.count("set") / BLOCK, F.sum(values) / BLOCK_VALUES)).cast("int").alias("parts")
+        cut = rows.join(rows.groupBy("family").agg(wanted), "family")
+        return cut.withColumn(name, F.expr("pmod(xxhash64(set), parts)").cast("int"))
+
+    def met(rows: DataFrame, values: Column) -> GroupedData:
+        """Every two blocks of a family together, and each by itself."""
+        blocks = split(rows, values, "block").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        ends = {"left": F.least("block", "with"), "right": F.greatest("block", "with")}
+        return blocks.withColumns(ends).drop("parts", "with").groupBy("family", "left", "right")
+
+    sketched = families.join(nodes.select("set", "size", "parity"), "set")
+    edges = met(sketched, F.length("parity") / 8).applyInArrow(lambda t: possible_edges(t, percent), "a long, b long")
+    families = components(edges).select(F.col("node").alias("set"), F.col("component").alias("family"))
+
+    # One document stands for its set; parts split large families.
     members = (
         table.filter("size > 0")
         .groupBy("set")
-        .agg(F.count("size").alias("copies"), F.min(F.struct("doc_id", "text_key")).alias("one"))
+        .agg(F.count("size").alias("copies"), F.first("size").alias("size"), F.min(F.struct("doc_id", "text_key")).alias("one"))
         .join(families, "set")
     )
-    sizes = members.groupBy("family").agg(F.ceil(F.count("set") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(sizes, "family").select(
-        "family", "set", "copies", "blocks", "one.doc_id", "one.text_key", F.expr("pmod(xxhash64(set), blocks)").cast("int").alias("block")
-    )
+    members = split(members, F.col("size"), "part")
+    everywhere = F.when(F.col("set") == F.col("family"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    members = members.select("family", "set", "copies", "size", everywhere.alias("in"), "one.doc_id", "one.text_key")
     same = members["doc_id"].eqNullSafe(docs["doc_id"]) & (members["text_key"] == F.xxhash64(docs["text"]))
-    texts = members.join(docs, same).select("family", "set", "copies", "blocks", "block", "text")
-    pairs = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "family", "set", "copies", "block", "text", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right")
-    )
-    found = stored(
-        pairs.groupBy("family", "left", "right").applyInArrow(
-            lambda t: compared(t, group, percent), "set long, tied long, links long"
+    texts = members.join(docs.filter("text IS NOT NULL"), same).select("family", "set", "copies", "size", "text", "in")
+    # Of rows that repeat a document, any one will do.
+    texts = texts.select("*", F.explode("in").alias("part")).drop("in")
+    apart = stored(
+        texts.groupBy("family", "part").applyInArrow(
+            lambda t: differences(t, group), "family long, set long, copies long, size long, apart binary"
         ),
-        "similar-sets",
+        "set-differences",
     )
+    found = met(apart.dropDuplicates(["set"]), F.length("apart") / 8)
+    found = stored(found.applyInArrow(lambda t: compared(t, percent), "set long, tied long, links long"), "similar-sets")
     tied = components(found.select(F.col("set").alias("a"), F.col("tied").alias("b")))
     groups = table.filter("size > 0").groupBy("set").agg(F.min("doc_id").alias("least"), F.count("size").alias("copies"))
     groups = (
@@ -326,14 +407,26 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without near copies: of five-word groups, 0.8 alike.
+    """One document of each group of near copies: of five-word groups, 0.8 alike.
 
-    The document with the least id of each group stays, and every document
-    without an id.
+    The row with the least id stays (a null id counts as the largest), and of
+    rows equal in id and text any one. Documents without words link with nothing
+    and all stay. Columns keep their names and values, whatever they are called.
     """
-    found = linked_documents(docs, group=5, percent=80).filter("component_id != doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    once = docs.join(found, docs["doc_id"] == found["_id"], "left_anti")
-    return once
+    text = F.md5("text")
+    links = linked_documents(docs.select(text.alias("doc_id"), "text"), group=5, percent=80)
+    groups = links.filter("n_shingles > 0").groupBy(F.col("doc_id").alias("text")).agg(F.min("component_id").alias("group"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", text.alias("text")).alias("place")
+    places = docs.filter("text IS NOT NULL").select(place).groupBy("place").agg(F.count("place").alias("times"))
+    places = places.join(groups, places["place.text"] == groups["text"]).select("group", "place", "times")
+    chosen = places.groupBy("group").agg(F.min("place").alias("chosen"))
+    others = places.join(chosen, "group")
+    others = write_table(others.filter("place != chosen OR times > 1"), new_table_path(spark, "near-copies"))
+
+    rows = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"), place)
+    kept = rows.join(others, "place", "left_anti")
+    repeated = rows.join(others.filter("place = chosen"), "place", "left_semi").dropDuplicates(["place"])
+    return kept.unionByName(repeated).select("row.*")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

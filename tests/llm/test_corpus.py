@@ -95,6 +95,23 @@ def test_random_tokens_of_every_alphabet(spark):
     assert found == set(keys)
 
 
+def test_ordinary_long_tokens_stay(spark):
+    """Thirty ordinary long words, names and paths among the made-up keys of the test above."""
+    words = """state-of-the-art-technology /usr/local/share/applications counterrevolutionaries internationalization
+    Donaudampfschifffahrtsgesellschaft anticonstitutionnellement electroencefalografista mother-in-law-of-the-bride
+    incomprehensibilities documentation/reference/manual TheQuickBrownFoxJumpsOverTheLazyDog desproporcionadamente
+    Rechtsschutzversicherungen characteristically-speaking environmental-monitoring-station home/projects/weather/report
+    UNCHARACTERISTICALLY-LOUD some_very_long_variable_name requires_python_version_three multidisciplinarity-oriented
+    parliamentary-representatives over-the-counter-medicine src/main/resources/templates electromagnetically-shielded
+    jack-of-all-trades-and-master-of-none Geschwindigkeitsbegrenzung interdisciplinairement well-known-international-airport
+    windows-server-2019-datacenter/setup transcontinental-railroad""".split()
+    pick = random.Random(11)
+    keys = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(3)]
+    docs = spark.createDataFrame([(f"a {w} b",) for w in words + keys], "text string")
+    found = {r["text"][s["start"] : s["end"]] for r in secret_scan.with_spans(docs).collect() for s in r["secrets"]}
+    assert len(words) == 30 and found >= set(keys) and len(found - set(keys)) <= 1
+
+
 def test_similar_sets(spark, docs, rows, monkeypatch):
     monkeypatch.setattr(setjoin, "BLOCK", 40)
     sets = []
@@ -263,3 +280,19 @@ def test_cotraining_on_held_out_labels(spark):
     assert sum(right) / len(right) > 0.95
     none = cotrain.scored(spark.createDataFrame(docs[:5], SCHEMA), table.limit(0)).collect()
     assert {r["quality"] for r in none} == {0.5}
+
+
+def test_parity_sketches_never_lose_a_similar_set():
+    """No more bits differ than values; sets of unequal sketch widths are compared too."""
+    import numpy as np
+    import pyarrow as pa
+
+    pick = np.random.default_rng(6)
+    draw = lambda n: np.unique(pick.integers(0, 1 << 63, n).astype(np.uint64))
+    base = [draw(n) for n in (5, 1000, 1030, 4100, 4090)]
+    near = [np.unique(np.concatenate([b[len(b) // 20 :], draw(len(b) // 20)])) for b in base]
+    near[2] = base[2][:1000]
+    lists = base + near
+    table = pa.table({"set": range(10), "size": [len(x) for x in lists], "parity": [setjoin.parities(x) for x in lists]})
+    edges = setjoin.possible_edges(table, 85)
+    assert {tuple(sorted(e)) for e in zip(edges["a"].to_pylist(), edges["b"].to_pylist())} == {(k, k + 5) for k in range(5)}
