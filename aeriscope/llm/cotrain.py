@@ -2,15 +2,18 @@
 
 One classifier sees the text (its words, their endings, and words said twice
 in a row), the other the page's metadata (language, source, size and layout).
-Over a few rounds each gives the other the unlabelled documents that it is
-surest about, as if they were labelled. Both are then calibrated on labelled
-documents kept aside, and a small model of the two calibrated views scores
-every document.
-
-Fitting uses a bounded sample, ``FIT_ROWS`` labelled and as many unlabelled
-documents with the least hash of their id; every document is scored. Null
-texts count as empty, null metadata is a value of its own, and rows are scored
-one by one. Without labels every score is even.
+Each is first fitted on labelled documents. Then, over a few rounds, each judges
+all other documents, and those that it is sure about teach the other: Spark sums
+how often each feature occurs in either class. These sums tell how far a feature
+speaks for a class, and the labelled documents how much that counts. Both views
+are then calibrated on labelled documents kept aside, and a small model of the
+two calibrated views scores every document.
+
+Only the labelled documents are a bounded sample, the ``FIT_ROWS`` with the least
+hash of their id. Every other document takes part in every round, and every
+document is scored. Null texts count as empty, null metadata is a value of its
+own, and rows are scored one by one. Without labels every score is even; without
+documents there are no rows.
 """
 
 from __future__ import annotations
@@ -26,9 +29,11 @@ from pyspark.sql import functions as F
 from aeriscope.llm.textbytes import Words, buffers, mixed, slices
 from aeriscope.storage import read_table
 
-#: Labelled rows, and unlabelled rows, that the classifiers are fitted on.
+#: Labelled rows that the classifiers are fitted on.
 FIT_ROWS = 8000
-ROUNDS = 4
+ROUNDS = 2
+#: Logit from which on a view is sure: odds of about 20 to 1.
+SURE = 3.0
 SIZE = 1 << 18
 VIEWS = ("text", "page")
 TARGETS = ("quality", "toxic")
@@ -86,11 +91,15 @@ def _chance(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(sample: Sample, label: np.ndarray, steps: int = 150) -> np.ndarray:
+def fit(sample: Sample, label: np.ndarray, taught: np.ndarray, steps: int = 150) -> np.ndarray:
     """Logistic regression over the features that tell the classes apart.
 
-    ``label`` is 1, 0 or NaN (not used). A feature is used if its shares in the
-    two classes differ by four standard errors. The last weight is the constant.
+    ``label`` is 1, 0 or NaN (not used). ``taught`` has, for both classes, the
+    number of documents that the other view is sure about with each feature and,
+    last, overall. A feature is used if its shares in the classes differ by four
+    standard errors, over labelled and taught documents. One more input sums
+    what the shares say about a document's features, as naive Bayes does. The
+    last weight is the constant.
     """
     weights = np.zeros(SIZE + 1)
     used = ~np.isnan(label)
@@ -98,24 +107,31 @@ def fit(sample: Sample, label: np.ndarray, steps: int = 150) -> np.ndarray:
     positive, total = y.sum(), used.sum()
     if not 0 < positive < total:
         return weights
-    seen = np.bincount(sample.number, used[sample.row], SIZE)
-    seen_positive = np.bincount(sample.number, y[sample.row], SIZE)
-    share = seen / total
-    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / positive + 1 / (total - positive)))
-    apart = np.abs(seen_positive / positive - (seen - seen_positive) / (total - positive)) / error
+    counted = lambda mask: np.append(np.bincount(sample.number, mask[sample.row], SIZE), mask.sum())
+    against, for_ = taught[0] + counted(used - y), taught[1] + counted(y)
+    seen, documents = (for_ + against)[:-1], for_[-1] + against[-1]
+    share = seen / documents
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / for_[-1] + 1 / against[-1]))
+    apart = np.abs(for_[:-1] / for_[-1] - against[:-1] / against[-1]) / error
     telling = (apart > 4) & (seen >= 5)
     chosen = np.flatnonzero(telling)
+    evidence = np.log((for_[chosen] + 1) / (for_[-1] + 2)) - np.log((against[chosen] + 1) / (against[-1] + 2))
     at = telling[sample.number]
     row, number = sample.row[at], np.searchsorted(chosen, sample.number[at])
-    few, constant = np.zeros(len(chosen)), np.log(positive / (total - positive))
-    moved = np.full(len(chosen) + 1, 1e-8)
+    bayes = np.bincount(row, evidence[number], sample.n)
+    scale = max(bayes[used].std(), 1e-9)
+    bayes, evidence = bayes / scale, evidence / scale
+    # Weights of the features, of the naive Bayes input, and the constant.
+    few = np.append(np.zeros(len(chosen) + 1), np.log(positive / (total - positive)))
+    moved = np.full(len(few), 1e-8)
     for _ in range(steps):
-        gap = np.where(used, y - _chance(constant + np.bincount(row, few[number], sample.n)), 0)
-        slope = np.append(np.bincount(number, gap[row], len(chosen)), gap.sum()) / total - 1e-4 * np.append(few, constant)
+        logits = few[-1] + few[-2] * bayes + np.bincount(row, few[number], sample.n)
+        gap = np.where(used, y - _chance(logits), 0)
+        slope = np.concatenate([np.bincount(number, gap[row], len(chosen)), [gap @ bayes, gap.sum()]]) / total
+        slope[:-1] -= 1e-4 * few[:-1]
         moved += slope * slope
-        step = 0.3 * slope / np.sqrt(moved)
-        few, constant = few + step[:-1], constant + step[-1]
-    weights[chosen], weights[SIZE] = few, constant
+        few += 0.3 * slope / np.sqrt(moved)
+    weights[chosen], weights[SIZE] = few[:-2] + few[-2] * evidence, few[-1]
     return weights
 
 
@@ -130,45 +146,20 @@ def _calibrated(logits: np.ndarray, label: np.ndarray) -> np.ndarray:
     return weights
 
 
-def cotrain(samples: dict[str, Sample], label: np.ndarray, aside: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Weights of both views and of their combination.
-
-    ``label`` is NaN for unlabelled documents; rows of ``aside`` only serve
-    calibration. Each round a view passes on at most a twentieth of the pool,
-    the documents with a chance beyond 0.95 either way, in the classes' shares.
-    """
-    known = {v: np.where(aside, np.nan, label) for v in VIEWS}
-    pool = np.isnan(label)
-    share = np.nanmean(label) if (~pool).any() else 0.5
-    for turn in range(ROUNDS + 1):
-        weights = {v: fit(samples[v], known[v]) for v in VIEWS}
-        if turn == ROUNDS:
-            break
-        for giver, taker in (VIEWS, VIEWS[::-1]):
-            chance = _chance(samples[giver].logits(weights[giver]))
-            open_ = pool & np.isnan(known[taker])
-            for value, sure, part in ((1, chance, share), (0, 1 - chance, 1 - share)):
-                best = np.flatnonzero(open_ & (sure > 0.95))
-                best = best[np.argsort(-sure[best], kind="stable")][: int(part * pool.sum() / 20)]
-                known[taker][best] = value
-    logits = np.column_stack([np.clip(samples[v].logits(weights[v]), -30, 30) for v in VIEWS])
-    judged = aside & ~pool
-    if not judged.any() or len(np.unique(label[judged])) < 2:
-        return weights, np.array([1.0, 1.0, 0.0])
+def combination(samples: dict[str, Sample], weights: dict[str, np.ndarray], label: np.ndarray) -> np.ndarray:
+    """Weights of both views' logits, and a constant, that fit the labels kept aside."""
+    judged = ~np.isnan(label)
+    if len(np.unique(label[judged])) < 2:
+        return np.array([1.0, 1.0, 0.0])
+    logits = np.column_stack([np.clip(samples[v].logits(weights[v]), -30, 30) for v in VIEWS])[judged]
     # Each view is put on a common scale first, then both are weighed together.
-    alone = [_calibrated(logits[judged, k : k + 1], label[judged]) for k in range(2)]
-    scaled = np.column_stack([logits[judged, k] * a + b for k, (a, b) in enumerate(alone)])
-    both = _calibrated(scaled, label[judged])
-    return weights, np.array([both[0] * alone[0][0], both[1] * alone[1][0], both[0] * alone[0][1] + both[1] * alone[1][1] + both[2]])
+    alone = [_calibrated(logits[:, k : k + 1], label[judged]) for k in range(2)]
+    both = _calibrated(np.column_stack([logits[:, k] * a + b for k, (a, b) in enumerate(alone)]), label[judged])
+    return np.array([both[0] * alone[0][0], both[1] * alone[1][0], both[0] * alone[0][1] + both[1] * alone[1][1] + both[2]])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[dict[str, np.ndarray], np.ndarray]]:
-    """Fit both targets on the bounded sample."""
-    order = F.xxhash64("doc_id")
-    labels = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(*(F.max(t).alias(t) for t in TARGETS))
-    labelled = labels.orderBy(order, "doc_id").limit(FIT_ROWS)
-    free = docs.select("doc_id").filter("doc_id IS NOT NULL").distinct().join(labels, "doc_id", "left_anti")
-    chosen = labelled.unionByName(free.orderBy(order, "doc_id").limit(FIT_ROWS), allowMissingColumns=True)
+def labelled_sample(docs: DataFrame, chosen: DataFrame) -> tuple[dict[str, Sample], dict[str, np.ndarray]]:
+    """Features and labels of the chosen documents."""
     rows = docs.select("doc_id", "lang", "source", "text").join(F.broadcast(chosen), "doc_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +178,64 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[dict[str, np.nd
     schema = ", ".join([f"{c} {kinds[c]}" for c in ("doc_id", *TARGETS)] + [f"{v} binary" for v in VIEWS])
     table = rows.mapInArrow(scan, schema).toArrow().sort_by("doc_id")
     samples = {v: Sample([np.frombuffer(x.as_py(), np.int32).astype(np.int64) for x in table.column(v)]) for v in VIEWS}
-    aside = np.arange(table.num_rows) % 4 == 0
-    return {t: cotrain(samples, table.column(t).cast(pa.float64()).to_numpy(), aside) for t in TARGETS}
+    return samples, {t: table.column(t).cast(pa.float64()).to_numpy() for t in TARGETS}
+
+
+def lessons(pool: DataFrame, weights: dict[str, dict[str, np.ndarray]], priors: dict[str, float]) -> dict[str, dict[str, np.ndarray]]:
+    """What each view learns from the other, for every target: see :func:`fit`.
+
+    A view is sure about a document if the odds and what it adds to the classes'
+    overall odds are both beyond :data:`SURE`. Each task adds up its documents;
+    what reaches the driver has a fixed size.
+    """
+    shared = pool.sparkSession.sparkContext.broadcast({t: {v: w.astype(np.float32) for v, w in views.items()} for t, views in weights.items()})
+    names = [f"{t}_{value}" for t in TARGETS for value in (0, 1)]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(names), len(VIEWS), SIZE + 1), np.int64)
+        for batch in slices(batches):
+            found = features(batch)
+            for k, t in enumerate(TARGETS):
+                for taker, giver in enumerate(VIEWS[::-1]):
+                    row, number = found[giver]
+                    w = shared.value[t][giver]
+                    logits = w[SIZE] + np.bincount(row, w[number], batch.num_rows)
+                    row, number = found[VIEWS[taker]]
+                    for value, sign in enumerate((-1, 1)):
+                        sure = (sign * logits > SURE) & (sign * (logits - priors[t]) > SURE)
+                        counts[2 * k + value, taker, :SIZE] += np.bincount(number[sure[row]], minlength=SIZE)
+                        counts[2 * k + value, taker, SIZE] += sure.sum()
+        flat = counts.reshape(len(names), -1)
+        slot = np.flatnonzero(flat.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(slot), *(pa.array(c[slot]) for c in flat)], ["slot", *names])
+
+    rows = pool.select("lang", "source", "text").mapInArrow(scan, ", ".join(f"{c} long" for c in ("slot", *names)))
+    table = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
+    counts = np.zeros((len(names), len(VIEWS) * (SIZE + 1)))
+    for k, c in enumerate(names):
+        counts[k, table.column("slot").to_numpy()] = table.column(c).to_numpy()
+    counts = counts.reshape(len(TARGETS), 2, len(VIEWS), SIZE + 1)
+    return {t: {v: counts[k, :, j] for j, v in enumerate(VIEWS)} for k, t in enumerate(TARGETS)}
+
+
+def train(docs: DataFrame, labels: DataFrame) -> dict[str, tuple[dict[str, np.ndarray], np.ndarray]]:
+    """Weights of both views and of their combination, for every target."""
+    labels = labels.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(*(F.max(t).alias(t) for t in TARGETS))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_ROWS)
+    samples, label = labelled_sample(docs, chosen)
+    aside = np.arange(samples["text"].n) % 4 == 0
+    known = {t: np.where(aside, np.nan, y) for t, y in label.items()}
+    pool = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    taught = {t: {v: np.zeros((2, SIZE + 1)) for v in VIEWS} for t in TARGETS}
+    fitted = lambda: {t: {v: fit(samples[v], known[t], taught[t][v]) for v in VIEWS} for t in TARGETS}
+    weights = fitted()
+    odds = {t: ((y == 1).sum() + 1) / ((y == 0).sum() + 1) for t, y in known.items()}
+    for _ in range(ROUNDS):
+        if not any(w.any() for views in weights.values() for w in views.values()):
+            break  # nothing is labelled
+        taught = lessons(pool, weights, {t: float(np.log(x)) for t, x in odds.items()})
+        weights = fitted()
+    return {t: (weights[t], combination(samples, weights[t], np.where(aside, label[t], np.nan))) for t in TARGETS}
 
 
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ kept (but for one named like an added column).
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -130,6 +132,11 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
         score = min(1.0, SCORES[kind] + CONTEXT_GAIN * bool(CONTEXT[kind].search(near)))
         if score >= LEAST_SCORE:
             out.append((kind, a, b, score))
+    base = sorted((a, b) for kind, a, b, _ in out if kind in KINDS[:4])
+    starts, reach = [a for a, _ in base], list(accumulate((b for _, b in base), max))
+    # A number inside one that is found already isn't another one.
+    inside = lambda a, b: (k := bisect_right(starts, a)) > 0 and reach[k - 1] >= b
+    out = [s for s in out if s[0] in KINDS[:4] or not inside(s[1], s[2])]
     return sorted(out, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
