@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aeriscope.functions.names import quote
 from aeriscope.operators import distribution, reshape, resample, stats
 from aeriscope.plans.global_air import global_air_overview
 from aeriscope.plans.health import health_impact_report as health_parts
@@ -23,13 +24,17 @@ DEFAULT_METRICS = ("co_gt", "nox_gt")
 
 def report_table(parts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per part row: section, line (1-based order within the part by
-    its JSON text) and record (the row as JSON)."""
+    its columns from left to right) and record (the row as JSON, nulls included)."""
     out = None
     for name, df in parts.items():
-        rec = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("record"))
+        columns = [F.col(quote(c)) for c in df.columns]
+        rec = df.select(
+            F.lit(name).alias("section"),
+            F.row_number().over(Window.partitionBy(F.lit(name)).orderBy(*columns)).cast("int").alias("line"),
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"),
+        )
         out = rec if out is None else out.unionByName(rec)
-    w = Window.partitionBy("section").orderBy("record")
-    return out.select("section", F.row_number().over(w).cast("int").alias("line"), "record")
+    return out
 
 
 def indoor_air_parts(spark: SparkSession, base: str, metrics: Sequence[str] = DEFAULT_METRICS) -> dict[str, DataFrame]:

@@ -488,21 +488,29 @@ FROM m
 def device_hourly_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per device and calendar day of reading time: readings (rows with a
     parsed time), hours (distinct clock hours with at least one reading) and
-    coverage = hours / 24. Loggers that go silent show low coverage."""
+    coverage = hours / 24. Days without any reading between a device's first and
+    last day are listed with zeros, so loggers that go silent show up."""
     rows = with_reading_time(sensor_rows(spark, base)).filter(F.col("ts").isNotNull())
     per_hour = rows.groupBy("device_id", F.to_date("ts").alias("day"), F.hour("ts").alias("_h")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    return per_hour.groupBy("device_id", "day").agg(
-        F.sum("_n").cast("long").alias("readings"),
-        F.count(F.lit(1)).alias("hours"),
-        (F.count(F.lit(1)) / F.lit(24.0)).alias("coverage"),
+    per_day = per_hour.groupBy("device_id", "day").agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("hours"))
+    # Each day adds the silent days up to the device's next one.
+    following = F.lead("day").over(Window.partitionBy("device_id").orderBy("day"))
+    silent = F.when(F.datediff("_next", "day") > 1, F.sequence(F.date_add("day", 1), F.date_sub("_next", 1)))
+    day = lambda d, readings, hours: F.struct(d.alias("day"), readings.cast("long").alias("readings"), hours.cast("long").alias("hours"))
+    days = F.concat(
+        F.array(day(F.col("day"), F.col("readings"), F.col("hours"))),
+        F.transform(F.coalesce(silent, F.array().cast("array<date>")), lambda d: day(d, F.lit(0), F.lit(0))),
     )
+    return per_day.withColumn("_next", following).select("device_id", F.inline(days)).withColumn("coverage", F.col("hours") / F.lit(24.0))
 
 
 DEVICE_HOURLY_COVERAGE_SQL = f"""
-SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS readings, count(DISTINCT hour(ts)) AS hours,
-       count(DISTINCT hour(ts)) / 24.0 AS coverage
-FROM (SELECT device_id, {S.READING_TIME_SQL} AS ts FROM sensor_readings) WHERE ts IS NOT NULL
+WITH r AS (SELECT device_id, ts, CAST(ts AS DATE) AS day
+           FROM (SELECT device_id, {S.READING_TIME_SQL} AS ts FROM sensor_readings) WHERE ts IS NOT NULL),
+d AS (SELECT device_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY device_id)
+SELECT d.device_id, d.day, count(ts) AS readings, count(DISTINCT hour(ts)) AS hours, count(DISTINCT hour(ts)) / 24.0 AS coverage
+FROM d LEFT JOIN r ON d.device_id IS NOT DISTINCT FROM r.device_id AND d.day = r.day
 GROUP BY 1, 2
 """

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeriscope.functions.names import quote
+
 STATUS_SCHEMA = "name string, loaded boolean, rows bigint, error string"
 
 
@@ -22,15 +24,6 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return df
 
 
-def _register(df: DataFrame, name: str) -> bool:
-    """Register ``df`` as a temporary view; False when ``name`` is not a valid view name."""
-    try:
-        df.createOrReplaceTempView(name)
-    except Exception:
-        return False
-    return True
-
-
 def _message(e: Exception) -> str:
     text = str(e).strip().splitlines()
     first = text[0] if text else ""
@@ -47,8 +40,8 @@ def load_catalog(
 
     Status columns: name, loaded, rows (null when not loaded), error (null
     when loaded, else a message). Loaded tables are registered as temporary
-    views under their names when ``register`` is set and the name is a valid
-    view name.
+    views under their names, whatever characters these hold, when ``register``
+    is set. A table that can't be registered counts as not loaded.
     """
     tables: dict[str, DataFrame] = {}
     status = []
@@ -56,12 +49,12 @@ def load_catalog(
         try:
             df = _open(spark, path, fmt)
             rows = df.count()
+            if register:
+                df.createOrReplaceTempView(quote(name))
         except Exception as e:
             status.append((name, False, None, _message(e)))
             continue
         tables[name] = df
-        if register:
-            _register(df, name)
         status.append((name, True, rows, None))
     return tables, spark.createDataFrame(status, STATUS_SCHEMA)
 

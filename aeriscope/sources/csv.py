@@ -87,9 +87,10 @@ def read_csv(
 ) -> DataFrame:
     """Read a header CSV export into a typed table.
 
-    With ``schema``, the file's columns are taken by position under the
-    schema's names and cast to its types after the missing-value tokens are
-    nulled; timestamps are read in ISO form. Without it, names come from the
+    With ``schema``, the file's columns are matched by name if its header holds
+    the schema's names in any order, else taken by position. They are cast to
+    the schema's types after the missing-value tokens are nulled; timestamps
+    are read in ISO form. Without it, names come from the
     header and types from ``infer_types`` (one extra aggregate). Values that
     do not read as their type become null.
 
@@ -98,14 +99,15 @@ def read_csv(
     be read with ``multiline=False`` when no field holds a line break (files
     are then split across tasks).
     """
+    names = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').csv(path).columns
     if schema is None:
-        header = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"').csv(path)
-        names = header.columns
         text = read_text_csv(spark, path, names, multiline)
         cleaned = text.select(*[null_tokens(F.col(quote(c)), tokens).alias(c) for c in names])
         types = infer_types(cleaned)
         return cleaned.select(*[F.col(quote(c)).try_cast(types[c]).alias(c) for c in names])
-    text = read_text_csv(spark, path, schema.fieldNames(), multiline)
+    if sorted(names) != sorted(schema.fieldNames()):
+        names = schema.fieldNames()
+    text = read_text_csv(spark, path, names, multiline)
     out = []
     for f in schema.fields:
         v = null_tokens(F.col(quote(f.name)), tokens)

@@ -14,6 +14,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCK = threading.Lock()
 _MATERIALIZED: dict[tuple[str, str, str], str] = {}
@@ -64,10 +65,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def input_version(table: DataFrame) -> str:
-    """Names the files behind a table as they are now: their paths, sizes and times."""
+    """Names the files behind a table as they are now: their paths, sizes and times.
+
+    Spark combines the files' hashes, so one row reaches the driver.
+    """
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    names = sorted("|".join(map(str, row)) for row in files.collect())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+    hashes = [F.xxhash64(F.lit(seed), *files.columns).cast("decimal(38,0)") for seed in range(4)]
+    row = files.agg(F.count(F.lit(1)), *[F.sum(h) for h in hashes]).first()
+    return hashlib.sha256("|".join(map(str, row)).encode()).hexdigest()
 
 
 def materialize(spark: SparkSession, name: str, key: str, build) -> DataFrame:

@@ -52,7 +52,7 @@ def _by_day(df: DataFrame) -> DataFrame:
 
 
 def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str, list[str]]]:
-    """(batch id, folder, day partitions) of every complete version under ``root``."""
+    """(number, folder, day partitions) of every complete version under ``root``."""
     jvm, p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -180,15 +180,20 @@ class StationMeans:
         return rows.withColumn("_late", delay > F.lit(self.late_after_seconds * 1_000_000))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into the counted rows and refresh its days."""
+        """Merge one micro-batch into the counted rows and refresh its days.
+
+        Merging a batch again changes nothing, so ``batch_id`` isn't needed.
+        """
         rows = self.prepare(batch).persist()
         try:
-            self._process(rows, batch_id)
+            self._process(rows)
         finally:
             rows.unpersist()
 
-    def _process(self, rows: DataFrame, batch_id: int) -> None:
-        tag = f"b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+    def _process(self, rows: DataFrame) -> None:
+        # Counted on from the stored versions, as a new checkpoint starts its batch ids at 0 again.
+        held = complete_versions(self.spark, self.rows_root) + complete_versions(self.spark, self.means_root)
+        tag = f"b{max((v[0] for v in held), default=-1) + 1:010d}-{uuid.uuid4().hex[:8]}"
         if self.late_after_seconds is not None:
             late = rows.filter(F.col("_late")).drop("_late")
             late.hint("rebalance").write.parquet(f"{self.late_root}/{tag}")
@@ -226,17 +231,17 @@ class StationMeans:
         return self._read_days(self.means_root, schema).select(*self._means_schema().fieldNames())
 
     def late_rows(self) -> DataFrame:
-        """Rows left out because they arrived too late (one copy per batch)."""
-        versions: dict[int, str] = {}
+        """Rows left out because they arrived too late, each once."""
+        versions = []
         jvm, p, fs = _fs(self.spark, self.late_root)
         if fs.exists(p):
             for st in fs.listStatus(p):
                 name = st.getPath().getName()
                 if name.startswith("b") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    versions.setdefault(int(name[1:].split("-")[0]), st.getPath().toString())
+                    versions.append(st.getPath().toString())
         if not versions:
             return self.spark.createDataFrame([], "reading_id bigint")
-        return self.spark.read.parquet(*[versions[k] for k in sorted(versions)])
+        return self.spark.read.parquet(*versions).dropDuplicates(["reading_id"])
 
     # -- driving a stream
     def run_available(

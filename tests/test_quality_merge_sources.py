@@ -160,3 +160,16 @@ def test_version_store_compaction_bounds_reads(spark):
     whole = merge.VersionStore(spark, new_table_path(spark, "versions"), "record_id", "updated_at")
     whole.merge(df)
     assert {r.record_id: tuple(r) for r in store.current().collect()} == {r.record_id: tuple(r) for r in whole.current().collect()}
+
+
+def test_csv_columns_are_matched_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("b,a\nx,1\n")
+    (tmp_path / "c.csv").write_text("first,second\n2,y\n")
+    schema = spark.createDataFrame([], "a long, b string").schema
+    assert [tuple(read_csv(spark, str(tmp_path / f), schema).first()) for f in ("a.csv", "c.csv")] == [(1, "x"), (2, "y")]
+
+
+def test_catalog_registers_names_with_blanks(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    _, status = load_catalog(spark, [("air 2023", str(tmp_path / "t"))])
+    assert status.first().loaded and spark.sql("SELECT * FROM `air 2023`").count() == 3

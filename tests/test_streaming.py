@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from aeriscope.storage import new_table_path
 from aeriscope.streaming.incremental import StationMeans, station_means_batch
-from aeriscope.streaming.ingest import SensorAppend
+from aeriscope.streaming.ingest import MEASURES, SensorAppend
+from aeriscope.streaming.outages import OutageAlerts
 
 SCHEMA = (
     "reading_id long, device_id long, station_id string, date_text string, time_text string, co_gt double, "
@@ -72,6 +73,44 @@ def test_incremental_means_equal_batch(spark, grain, late):
         assert engine.late_rows().count() > 0
 
 
+def test_new_checkpoint_over_old_state(spark):
+    """Batch ids that start at 0 again still update the stored means."""
+    df = spark.createDataFrame(_logger_rows(), SCHEMA)
+    engine = StationMeans(spark, new_table_path(spark, "means"), MEANS)
+    for batch_id, i in ((0, 0), (1, 1), (0, 2), (0, 3)):
+        engine.process_batch(df.filter(F.pmod(F.col("reading_id"), F.lit(4)) == i), batch_id)
+    assert _close(_as_dict(engine.means(), ["station_id", "day"]), _as_dict(station_means_batch(df, MEANS), ["station_id", "day"]))
+
+
+def test_outage_alerts_across_restarts(spark):
+    """Made-up readings of one logger: the alert rises at the third failure in a row."""
+    start = dt.datetime(2024, 3, 1)
+
+    def line(reading_id, hour, value, received):
+        t = start + dt.timedelta(hours=hour)
+        return (reading_id, 1, "S", f"{t.day}/3/2024", f"{t.hour}.00.00", *[value] * 7, start + dt.timedelta(hours=received))
+
+    failed = -200.0
+    batches = [
+        [line(1, 0, 5.0, 0), line(2, 1, failed, 1), line(3, 2, None, 2)],
+        # A late reading with values doesn't end the outage, nor does a re-sent one extend it.
+        [line(4, 0, 5.0, 3), line(5, 2, failed, 4), line(6, 5, float("nan"), 5)],
+        [line(7, 6, failed, 6)],
+        [line(8, 7, 1.0, 7), line(9, 8, failed, 8)],
+    ]
+    landing, root = new_table_path(spark, "landing"), new_table_path(spark, "outages")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    seen = []
+    for k, batch in enumerate(batches):
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(f"{landing}/b{k}")
+        job = OutageAlerts(spark, f"{landing}/*", schema, MEASURES, f"{root}/log", f"{root}/checkpoint", limit=3)
+        job.run_available()
+        seen.append([tuple(r) for r in job.alerts().collect()])
+    hour = lambda h: start + dt.timedelta(hours=h)
+    alert = (2, 1, "S", hour(1), hour(5))
+    assert seen == [[], [(*alert, 3, None)], [(*alert, 4, None)], [(*alert, 4, hour(7))]]
+
+
 def test_sensor_append_survives_restarts(spark):
     rows = _logger_rows(200, seed=3)
     df = spark.createDataFrame(rows, SCHEMA)

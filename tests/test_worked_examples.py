@@ -8,7 +8,7 @@ import math
 import pytest
 
 from aeriscope.operators.timeseries import UnparsableTimesError, merge_exports
-from aeriscope.plans import combined, energy, models, places, records, stations
+from aeriscope.plans import combined, energy, models, places, records, reports, sensor, stations
 from worked import reading, write_tables
 
 D = dt.date
@@ -172,3 +172,18 @@ def test_co_estimates_ignore_the_devices_own_values(spark, tmp_path):
     assert len(one) == 601 and one[9999] is None and math.isclose(one[510], 5.0, rel_tol=1e-6)
     assert all(math.isclose(one[k], other[k], rel_tol=1e-12) for k in range(30))
     assert any(not math.isclose(one[k], other[k], rel_tol=1e-6) for k in one if one[k])
+
+
+def test_silent_days_of_a_logger(spark, tmp_path):
+    base = write_tables(spark, tmp_path, sensor_readings=[reading(1, 7, 1, 5), reading(2, 7, 1, 6), reading(3, 7, 4, 6), reading(4, 8, 2, 0)])
+    assert rows(sensor.device_hourly_coverage(spark, base)) == [
+        (7, D(2024, 1, 1), 2, 2, 2 / 24), (7, D(2024, 1, 2), 0, 0, 0.0), (7, D(2024, 1, 3), 0, 0, 0.0), (7, D(2024, 1, 4), 1, 1, 1 / 24),
+        (8, D(2024, 1, 2), 1, 1, 1 / 24),
+    ]
+
+
+def test_report_lines_follow_their_columns(spark):
+    part = spark.createDataFrame([(10, None), (2, "b")], "rank int, name string")
+    assert [tuple(r) for r in reports.report_table({"top": part}).orderBy("line").collect()] == [
+        ("top", 1, '{"rank":2,"name":"b"}'), ("top", 2, '{"rank":10,"name":null}')
+    ]
