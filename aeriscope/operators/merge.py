@@ -2,7 +2,7 @@
 
 A record may arrive several times: exact repeats and later versions (a newer
 ``version_col``). The store keeps every distinct (key, version) row it has
-seen, as immutable deltas written next to each other; the current table is
+seen, as immutable deltas written next to each other, and the current table:
 the newest version of each key plus the number of distinct versions.
 Merging a batch appends the rows the store lacks, so merging the same batch
 twice, or batches in another order, gives the same table. A delta counts
@@ -72,11 +72,13 @@ class VersionStore:
 
     A merge writes only the batch's rows whose (key, version) the store does
     not hold yet, so its writes grow with the batch, not with the store;
-    merging a batch again writes nothing new. The current table is computed
-    from the stored rows with partial aggregation. ``compact`` writes a base
+    merging a batch again adds nothing new. ``compact`` writes a base
     holding every stored row; reads then start from the newest base, so
     they stop growing with the number of merges (earlier parts stay on disk
     untouched).
+
+    Every merge also writes the current table anew, from the one before and the
+    rows that were added since, so readers find it ready.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, version_col: str):
@@ -110,14 +112,31 @@ class VersionStore:
         fresh = batch.dropDuplicates([self.key, self.version_col])
         held = self.rows()
         if held is not None:
-            fresh = fresh.select(*held.columns).join(
-                held.select(self.key, self.version_col), [self.key, self.version_col], "left_anti"
-            )
+            known = held.select(F.col(quote(self.key)).alias("_key"), F.col(quote(self.version_col)).alias("_version"))
+            same = F.col(quote(self.key)).eqNullSafe(F.col("_key")) & F.col(quote(self.version_col)).eqNullSafe(F.col("_version"))
+            fresh = fresh.select(*held.columns).join(known, same, "left_anti")
         fresh.write.parquet(f"{self.root}/delta-{seq:08d}-{uuid.uuid4().hex[:8]}")
+        self.current().write.parquet(f"{self.root}/latest/delta-{seq:08d}-{uuid.uuid4().hex[:8]}")
 
     def current(self, count_name: str = "versions") -> DataFrame:
-        """The newest version of each key with its number of versions."""
-        rows = self.rows()
-        if rows is None:
+        """The newest version of each key with its number of versions.
+
+        This is the table written by the last merge. If that merge failed before
+        it wrote one, the rows added since are merged in here.
+        """
+        deltas = [part for part in completed_deltas(self.spark, self.root) if part[1] == "delta"]
+        if not deltas:
             raise RuntimeError(f"no delta under {self.root}")
-        return latest_versions(rows, self.key, self.version_col, count_name)
+        tables = completed_deltas(self.spark, f"{self.root}/latest")
+        at = tables[-1][0] if tables else -1
+        table = self.spark.read.parquet(tables[-1][2]) if tables else None
+        added = [path for seq, _, path in deltas if seq > at]
+        if added:
+            # Deltas share no version, so the numbers of versions add up.
+            rows = latest_versions(self.spark.read.parquet(*added), self.key, self.version_col, "versions")
+            rows = rows if table is None else table.unionByName(rows)
+            rest = [quote(c) for c in rows.columns if c not in (self.key, self.version_col, "versions")]
+            newest = F.max(F.struct(quote(self.version_col), *rest)).alias("_row")
+            merged = rows.groupBy(quote(self.key)).agg(newest, F.sum("versions").alias("versions"))
+            table = merged.select(quote(self.key), "_row.*", "versions").select(*[quote(c) for c in rows.columns])
+        return table.withColumnRenamed("versions", count_name)

@@ -173,3 +173,12 @@ def test_catalog_registers_names_with_blanks(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "t"))
     _, status = load_catalog(spark, [("air 2023", str(tmp_path / "t"))])
     assert status.first().loaded and spark.sql("SELECT * FROM `air 2023`").count() == 3
+
+
+def test_merging_again_counts_missing_keys_once(spark):
+    root = new_table_path(spark, "versions")
+    batch = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), (5, None, "c")], "id long, at int, name string")
+    for _ in range(2):
+        merge.VersionStore(spark, root, "id", "at").merge(batch)
+    found = merge.VersionStore(spark, root, "id", "at").current()
+    assert {tuple(r) for r in found.collect()} == {(None, 2, "b", 2), (5, None, "c", 1)}
