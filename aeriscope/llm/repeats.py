@@ -11,12 +11,18 @@ misses are searched like any other document.
    with the least hash. Equal windows have equal anchors, so only windows whose
    anchor occurs in two documents can repeat. A bitmap of fixed size, made from
    the anchors of the whole corpus, answers that during the second scan.
-2. The bytes around such anchors meet by anchor. There, the suffixes that start
-   a window are sorted into a suffix array, and neighbours with at least fifty
-   bytes in common form the intervals of its common-prefix tree. An interval
-   holds all occurrences of a repeat. One whose occurrences all follow the same
-   byte is part of a longer repeat, found from its own start.
-3. The occurrences outside the first document are joined back to the texts.
+2. The stretches of bytes around such anchors meet by anchor. One stretch that many
+   documents have stays with the first of them; the others' bytes go at once,
+   most of them before the shuffle. So an anchor found everywhere costs one task
+   no more memory than its different stretches take.
+3. The suffixes of different stretches form a suffix array. A scan of their common
+   prefixes with a stack gives the intervals of the common-prefix tree, each of
+   which holds all occurrences of a repeat. Where the same byte precedes them all,
+   the repeat is part of a longer one and is left out. The rest are maximal.
+4. The occurrences outside the first document are joined back to the texts.
+
+A stretch has at most 84 bytes, so a longer repeat comes as a row of repeats that
+overlap by 49 bytes. :func:`repeat_groups` returns the repeats themselves.
 
 Null texts count as empty. Rows that repeat a document, with the same id, don't
 remove each other's bytes. A null id counts as larger than any other.
@@ -28,14 +34,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeriscope.llm.bitmaps import collected, holds
 from aeriscope.llm.setjoin import index_lists
-from aeriscope.llm.textbytes import between, buffers, slices, sums
-from aeriscope.storage import read_table
+from aeriscope.llm.textbytes import between, buffers, hashed, slices, sums
+from aeriscope.storage import new_table_path, read_table, write_table
 
 LENGTH = 50
 ANCHOR = 16
@@ -118,8 +125,29 @@ def repeated_anchors(docs: DataFrame, first: Broadcast) -> np.ndarray:
     return collected(counts.filter("n > 1"), "anchor", BITS)
 
 
-def passages(docs: DataFrame, firsts: Broadcast) -> DataFrame:
-    """Bytes around the anchors that may repeat: anchor, doc_id, text_key, start, bytes."""
+def runs(hit: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans that meet or overlap as one: text, start and end. They come in order."""
+    text, start, end = text[hit], start[hit], end[hit]
+    apart = (text[1:] != text[:-1]) | (start[1:] > end[:-1])
+    first, last = np.append(True, apart)[: len(text)], np.append(apart, True)[: len(text)]
+    return text[first], start[first], end[last]
+
+
+def later_copies(stretch: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same stretch."""
+    _, code = np.unique(stretch, return_inverse=True)
+    least = np.full(code.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(least, code, ids)
+    return ids > least[code]
+
+
+def stretches(docs: DataFrame, firsts: Broadcast, every: bool = False) -> DataFrame:
+    """Bytes around the anchors that may repeat: anchor, doc_id, text_key, start, end, around.
+
+    Where texts worked on together share a stretch, only the first document's has
+    its bytes; the others are told by start and end, side by side ones as one, and
+    have ``around`` null. With ``every``, all have their bytes.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, firsts))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,69 +155,199 @@ def passages(docs: DataFrame, firsts: Broadcast) -> DataFrame:
         for batch in slices(searched(batches, firsts.value)):
             text, first, last, anchor, data, ends = anchored(batch.column("text"))
             hit = holds(bits, anchor)
-            text, first, last, anchor = text[hit], first[hit], last[hit], anchor[hit]
-            size = last - first + LENGTH
+            text, first, last, anchor = text[hit], first[hit], last[hit] + LENGTH, anchor[hit]
+            copy = np.zeros(len(text), bool)
+            if not every:
+                copy = later_copies(hashed(data, first, last), batch.column("doc_id").to_numpy()[text])
+            gone, start, end = runs(copy, first, last, text)
+            text, first, last, anchor = (x[~copy] for x in (text, first, last, anchor))
+            size = last - first
             edge = np.append(0, np.cumsum(size))
             parts = data[np.repeat(first - edge[:-1], size) + np.arange(edge[-1])]
             around = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(edge.astype(np.int32)), pa.py_buffer(parts)])
+            row = np.append(text, gone)
+            key = batch.column("text_key").take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor),
-                    batch.column("doc_id").take(pa.array(text)),
-                    batch.column("text_key").take(pa.array(text)),
-                    pa.array(first - ends[text]),
-                    around,
+                    pa.array(np.append(anchor, key.to_numpy()[len(text) :])),
+                    batch.column("doc_id").take(pa.array(row)),
+                    key,
+                    pa.array(np.append(first, start) - ends[row]),
+                    pa.array(np.append(last, end) - ends[row]),
+                    pa.concat_arrays([around, pa.nulls(len(gone), pa.binary())]),
                 ],
-                ["anchor", "doc_id", "text_key", "start", "around"],
+                ["anchor", "doc_id", "text_key", "start", "end", "around"],
             )
 
-    return docs.select("doc_id", "text_key", "text").mapInArrow(scan, "anchor long, doc_id long, text_key long, start long, around binary")
+    return docs.select("doc_id", "text_key", "text").mapInArrow(
+        scan, "anchor long, doc_id long, text_key long, start long, end long, around binary"
+    )
 
 
-def intervals(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix array of the suffixes from ``at``, and where its intervals start.
+def prefix_intervals(common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Intervals of the common-prefix tree: length, first and last suffix.
 
-    Suffixes are compared by their first fifty bytes; an interval is a run of
-    neighbours that have them in common.
+    ``common`` has the length that each suffix of a suffix array shares with the
+    next one. Intervals of less than :data:`LENGTH` bytes are left out.
+    """
+    found, stack = [], []
+    for at, length in enumerate([*common.tolist(), 0]):
+        first = at
+        while stack and stack[-1][0] > length:
+            top, first = stack.pop()
+            found.append((top, first, at))
+        if length >= LENGTH and (not stack or stack[-1][0] < length):
+            stack.append((length, first))
+    return tuple(np.array(found, np.int64).reshape(-1, 3).T)
+
+
+def maximal_repeats(anchor: np.ndarray, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Maximal repeats among stretches: repeat, its length, stretch and place in it.
+
+    Equal windows have their anchor at the same place, so the suffixes that start
+    equally far before it are sorted by themselves, one of each stretch.
     """
-    windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at].view(f"S{LENGTH}").ravel()
-    order = np.argsort(windows, kind="stable")
-    ordered = windows[order]
-    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(order)])
+    # The first window has its anchor at the first place with the anchor's hash.
+    running, places = sums(data), np.arange(LENGTH - ANCHOR + 1)
+    lead = np.empty(len(anchor), np.int64)
+    for a in range(0, len(anchor), 1 << 14):
+        at = ends[a : min(a + (1 << 14), len(anchor)), None] + places
+        lead[a : a + len(at)] = (between(running, at, at + ANCHOR).view(np.int64) == anchor[a : a + len(at), None]).argmax(axis=1)
+    del running
+    widest = 2 * LENGTH - ANCHOR
+    padded = np.append(data, np.zeros(widest, np.uint8))
+    for before in places:
+        row = np.flatnonzero((lead >= before) & (np.diff(ends) - lead + before >= LENGTH))
+        if len(row) < 2:
+            continue
+        start = ends[row] + lead[row] - before
+        room = ends[row + 1] - start
+        suffix = np.lib.stride_tricks.sliding_window_view(padded, widest)[start]
+        suffix[np.arange(widest) >= room[:, None]] = 0
+        order = np.lexsort((room, suffix.view(f"S{widest}").ravel(), anchor[row]))
+        row, start, room, suffix = row[order], start[order], room[order], suffix[order]
+        differs = suffix[1:] != suffix[:-1]
+        common = np.where(differs.any(axis=1), differs.argmax(axis=1), widest)
+        common = np.minimum(common, np.minimum(room[1:], room[:-1])) * (anchor[row[1:]] == anchor[row[:-1]])
+        # Nothing is known of the byte before a stretch, so it counts as different.
+        inside = start > ends[row]
+        left = data[start - inside]
+        same = inside[1:] & inside[:-1] & (left[1:] == left[:-1])
+        changes = np.append(0, np.cumsum(~same))
+        # Suffixes whose whole tree follows one byte are dropped before the scan.
+        tree = np.append(0, np.cumsum(common < LENGTH))
+        diverse = np.bincount(tree[1:][~same & (common >= LENGTH)], minlength=tree[-1] + 1) > 0
+        kept = np.flatnonzero(diverse[tree])
+        if not len(kept):
+            continue
+        near = np.where(tree[kept[1:]] == tree[kept[:-1]], common[kept[:-1]], 0)
+        length, first, last = prefix_intervals(near)
+        maximal = changes[kept[last]] > changes[kept[first]]
+        length, first, last = length[maximal], first[maximal], last[maximal]
+        size = last - first + 1
+        repeat = np.repeat(np.arange(len(size)), size)
+        member = kept[np.arange(len(repeat)) - np.repeat(np.cumsum(size) - size, size) + first[repeat]]
+        yield repeat, length[repeat], row[member], (start - ends[row])[member]
 
 
 def later_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that also occur in a document with a smaller id."""
-    for rows in index_lists(batches, "anchor"):
-        data, ends = buffers(rows["around"])
-        ids = rows["doc_id"].to_numpy()
-        count = np.diff(ends) - LENGTH + 1
-        row = np.repeat(np.arange(len(ids)), count)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + ends[row]
-        order, first = intervals(data, at)
-        least = np.minimum.reduceat(ids[row[order]], first)
-        later = np.empty(len(order), bool)
-        later[order] = ids[row[order]] > np.repeat(least, np.diff(np.append(first, len(order))))
-        # Windows side by side in one passage make one span.
-        hit = np.flatnonzero(later)
-        apart = (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)
-        begin = hit[np.append(True, apart)[: len(hit)]]
-        end = hit[np.append(apart, True)[: len(hit)]]
-        own = row[begin]
-        offset = rows["start"].to_numpy()[own] - ends[own]
-        yield pa.RecordBatch.from_arrays(
-            [rows["doc_id"].take(pa.array(own)), rows["text_key"].take(pa.array(own)), pa.array(at[begin] + offset), pa.array(at[end] + offset + LENGTH)],
-            ["doc_id", "text_key", "start", "end"],
+    """Spans that also occur in a document with a smaller id.
+
+    Rows come by anchor, then doc_id. Of an anchor that fills several batches only
+    the different stretches are kept in memory.
+    """
+    names = ["doc_id", "text_key", "start", "end"]
+    held: pa.Table | None = None
+    different = 0
+
+    def repeats(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        anchor = table.column("anchor").to_numpy()
+        alone = np.append(True, anchor[1:] != anchor[:-1]) & np.append(anchor[1:] != anchor[:-1], True)
+        table = table.filter(pa.array(~alone[: len(anchor)]))
+        if table.num_rows:
+            data, ends = buffers(table.column("around").combine_chunks())
+            ids, begin = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+            for repeat, length, row, place in maximal_repeats(table.column("anchor").to_numpy(), data, ends):
+                least = np.full(repeat.max(initial=-1) + 1, LAST_ID)
+                np.minimum.at(least, repeat, ids[row])
+                later = ids[row] > least[repeat]
+                row, start = row[later], begin[row[later]] + place[later]
+                own = table.select(["doc_id", "text_key"]).take(pa.array(row))
+                yield from own.append_column("start", pa.array(start)).append_column("end", pa.array(start + length[later])).combine_chunks().to_batches()
+
+    for batch in batches:
+        told = batch.column("around").is_null()
+        yield batch.filter(told).select(names)
+        table = pa.Table.from_batches([batch.filter(pc.invert(told))])
+        if not table.num_rows:
+            continue
+        if held is not None:
+            table = pa.concat_tables([held, table])
+            if table.num_rows < 2 * different:
+                held = table
+                continue
+        data, ends = buffers(table.column("around").combine_chunks())
+        copy = pa.array(later_copies(hashed(data, ends[:-1], ends[1:]), table.column("doc_id").to_numpy()))
+        yield from table.filter(copy).select(names).combine_chunks().to_batches()
+        table = table.filter(pc.invert(copy)).combine_chunks()
+        cut = int(np.searchsorted(table.column("anchor").to_numpy(), table.column("anchor")[-1].as_py()))
+        yield from repeats(table.slice(0, cut))
+        held = table.slice(cut)
+        different = held.num_rows
+    if held is not None:
+        yield from repeats(held)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and hashes of the text and of both."""
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    return rows.withColumn("text_key", F.xxhash64("doc_id", "text_hash"))
+
+
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """Maximal repeats of at least fifty bytes with all their occurrences.
+
+    Returns passage (bytes), doc_id and start (in bytes), a row per occurrence, for
+    passages that at least two documents have. Copies of a document count like any
+    other. Empty and null texts, and those of under fifty bytes, have none.
+    """
+    spark = docs.sparkSession
+    rows = keyed(docs)
+    everything = spark.sparkContext.broadcast(np.full(1, -1, np.int64))
+    found = write_table(stretches(rows, everything, every=True), new_table_path(spark, "stretches"))
+    # Two documents are enough to tell that a stretch repeats as a whole.
+    ends = F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id")))
+    kinds = found.groupBy("anchor", "around").agg(ends.alias("ids")).select("anchor", "around", F.explode("ids").alias("doc_id"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in index_lists(batches, "anchor"):
+            data, ends = buffers(part["around"])
+            ids = part["doc_id"].to_numpy()
+            for repeat, length, row, place in maximal_repeats(part["anchor"].to_numpy(), data, ends):
+                first = np.flatnonzero(np.diff(repeat, prepend=-1))
+                several = np.minimum.reduceat(ids[row], first) < np.maximum.reduceat(ids[row], first) if len(first) else first
+                hit = several[repeat] if len(first) else first
+                yield pa.RecordBatch.from_arrays(
+                    [part["around"].take(pa.array(row[hit])), pa.array(place[hit]), pa.array(length[hit])], ["around", "place", "length"]
+                )
+
+    parts = kinds.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, "around binary, place long, length long").distinct()
+    return (
+        found.join(parts, "around")
+        .select(
+            F.expr("substring(around, cast(place + 1 as int), cast(length as int))").alias("passage"),
+            F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"),
+            (F.col("start") + F.col("place")).alias("start"),
         )
+        .distinct()
+    )
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, ``removed`` (spans, as bytes) and ``kept`` bytes of each row."""
-    keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")
-    ).withColumn("text_key", F.xxhash64("doc_id", "text_hash"))
-    firsts = docs.sparkSession.sparkContext.broadcast(first_texts(keyed))
-    meeting = passages(keyed, firsts).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    rows = keyed(docs)
+    firsts = docs.sparkSession.sparkContext.broadcast(first_texts(rows))
+    meeting = stretches(rows, firsts).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = (
         meeting.mapInArrow(later_occurrences, "doc_id long, text_key long, start long, end long")
         .groupBy("doc_id", "text_key")
@@ -208,15 +366,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             np.add.at(change, base + spans.field("end").to_numpy(), -1)
             copy = ~holds(firsts.value, batch.column("text_key").to_numpy()) & (np.diff(ends) >= LENGTH)
             gone = (np.cumsum(change[:-1]) > 0) | np.repeat(copy, np.diff(ends))
-            rows = []
+            cuts = []
             for a, b in zip(ends, ends[1:]):
                 part = gone[a:b]
                 edge = np.flatnonzero(np.diff(np.concatenate([[False], part, [False]]).astype(np.int8)))
-                rows.append((b - a, edge.astype(np.int64).tobytes(), data[a:b][~part].tobytes()))
-            made = [pa.array(list(c), k) for c, k in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))]
+                cuts.append((b - a, edge.astype(np.int64).tobytes(), data[a:b][~part].tobytes()))
+            made = [pa.array(list(c), k) for c, k in zip(zip(*cuts), (pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_bytes", "removed", "kept"])
 
-    joined = keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "spans")
+    joined = rows.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "spans")
     out = joined.mapInArrow(cut, "doc_id long, n_bytes long, removed binary, kept binary")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 

@@ -203,6 +203,56 @@ def test_repeated_bytes(spark):
     assert Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in found) == expected
 
 
+def test_repeat_groups(spark):
+    """Every passage comes with all its occurrences, and none can be extended within a stretch."""
+    pick = random.Random(11)
+    parts = ["".join(pick.choices("abcdé \n", k=n)) for n in (50, 51, 60, 75, 200)] + ["a" * 70, "\0" * 60]
+    made = [(k, "".join(pick.choice(parts) + pick.choice(["", "x", "yz"]) for _ in range(pick.randint(0, 4)))) for k in range(60)]
+    made += [(100, None), (101, ""), (102, made[5][1]), (None, made[6][1])]
+    alone = "".join(pick.choices("ghijk", k=50))
+    made += [(200, "<" + alone + ">"), (201, "(" + alone + ")"), (202, alone)]
+    windows = defaultdict(set)
+    for i, text in made:
+        data = (text or "").encode()
+        for k in range(len(data) - 49):
+            windows[data[k : k + 50]].add((i, k))
+    groups = defaultdict(set)
+    for row in repeats.repeat_groups(spark.createDataFrame(made, "doc_id long, text string").repartition(3)).collect():
+        groups[bytes(row["passage"])].add((row["doc_id"], row["start"]))
+    covered = set()
+    for passage, places in groups.items():
+        assert len({i for i, _ in places}) > 1
+        expected = set()
+        for i, text in made:
+            data, at = (text or "").encode(), -1
+            while (at := data.find(passage, at + 1)) >= 0:
+                expected.add((i, at))
+        assert places == expected
+        covered |= {(i, at + k) for i, at in places for k in range(len(passage) - 49)}
+    assert covered == {place for places in windows.values() if len({i for i, _ in places}) > 1 for place in places}
+    assert groups[alone.encode()] == {(200, 1), (201, 1), (202, 0)}
+    assert not repeats.repeat_groups(spark.createDataFrame([], "doc_id long, text string")).count()
+
+
+def test_stretch_that_fills_many_batches():
+    """Copies of one stretch go at once, whatever their number; the odd one out keeps what only it has."""
+    data = ("".join(random.Random(2).choices("abcdefgh", k=80))).encode()
+    column = repeats.pa.array([data.decode()])
+    _, first, last, anchor, _, _ = repeats.anchored(column)
+    stretch, other = data[first[0] : last[0] + 50], data[first[0] : last[0] + 49] + b"#"
+    rows = [(k, stretch) for k in range(1, 60)] + [(60, other)]
+    made = [
+        repeats.pa.RecordBatch.from_pylist(
+            [{"anchor": int(anchor[0]), "doc_id": i, "text_key": i, "start": 0, "end": len(b), "around": b} for i, b in rows[k : k + 7]]
+        )
+        for k in range(0, len(rows), 7)
+    ]
+    spans = {(r["doc_id"], r["start"], r["end"]) for b in repeats.later_occurrences(iter(made)) for r in b.to_pylist()}
+    expected = {(k, 0, len(stretch)) for k in range(2, 60)}
+    assert spans - {(60, 0, len(stretch) - 1)} == expected
+    assert ((60, 0, len(stretch) - 1) in spans) == (len(stretch) > 50)
+
+
 @pytest.mark.parametrize("share", [ppm.LEAST_SHARE, 2.0**-9, 2.0])
 def test_byte_model_scores(docs, rows, share, monkeypatch):
     """Scores equal those of a model that works out each byte by definition.
