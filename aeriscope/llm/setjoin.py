@@ -6,9 +6,10 @@ when their sets' Jaccard similarity reaches a threshold, 0.85 by default.
 1. Documents with equal sets are one node, known by a hash of the set.
 2. Similar sets must share a value among the first few in any common order, so
    only those values are indexed. Values found in many documents come last in
-   the order. Along an index list, sorted by size, a set skips the entries
-   beyond its size range, those whose position leaves too little to share, and
-   those whose sketches differ too much. Once two sets are known to belong to
+   the order. An index list is cut into blocks of one size, sorted by position. A
+   set skips the blocks beyond its size range, the rest of a block from the first
+   position that leaves too little to share, and entries whose sketches differ
+   too much. Once two sets are known to belong to
    one family, later entries that would only say so again are skipped too.
 3. Short sketches can't tell long sets apart, so families are then looked through
    with sketches that grow with the set, and fall apart into those whose sets may
@@ -194,23 +195,31 @@ def shared_entries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
 
 
 def family_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Edges that tie together sets which may be similar, no more than sets."""
+    """Edges that tie together sets which may be similar, no more than sets.
+
+    In a list, entries of one size form a block, sorted by position. The later
+    the position, the less is left to share, so at the first entry that leaves too
+    little the rest of its block is skipped.
+    """
     for rows in index_lists(batches):
         value, size, position = (rows[c].to_numpy().astype(np.int64) for c in ("value", "size", "position"))
         names, code = np.unique(rows["set"].to_numpy(), return_inverse=True)
         sketch = np.array([np.frombuffer(x.as_py(), np.uint8) for x in rows["sketch"]]).astype(np.int16)
         end = np.searchsorted(value, value, side="right")
+        block = np.append(np.flatnonzero((value[1:] != value[:-1]) | (size[1:] != size[:-1])) + 1, len(value))
+        after = block[np.searchsorted(block, np.arange(len(value)), side="right")]
         root = np.arange(len(names))
-        active, step, edges = np.arange(len(value)), 0, []
+        active, other, edges = np.arange(len(value)), np.arange(len(value)) + 1, []
         while len(active):
-            step += 1
-            active = active[active + step < end[active]]
-            active = active[100 * size[active] >= percent * size[active + step]]
-            a, b = active, active + step
-            apart = root[code[a]] != root[code[b]]
-            a, b = a[apart], b[apart]
+            inside = other < end[active]
+            active, other = active[inside], other[inside]
+            inside = 100 * size[active] >= percent * size[other]
+            active, other = active[inside], other[inside]
+            a, b = active, other
             total = size[a] + size[b]
             fits = similar(np.minimum(size[a] - position[a], size[b] - position[b]), total, percent)
+            other = np.where(fits, b + 1, after[b])
+            fits &= root[code[a]] != root[code[b]]
             a, b, total = a[fits], b[fits], total[fits]
             apart_at_least = np.concatenate(
                 [np.abs(sketch[a[k : k + 65536]] - sketch[b[k : k + 65536]]).sum(axis=1) for k in range(0, len(a), 65536)] or [np.zeros(0, int)]
@@ -339,7 +348,7 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
     nodes = table.filter("prefix IS NOT NULL").groupBy("set").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")
     )
-    by_list = lambda df: df.repartition("value").sortWithinPartitions("value", "size", "set")
+    by_list = lambda df: df.repartition("value").sortWithinPartitions("value", "size", "position", "set")
     entries = by_list(postings(nodes)).mapInArrow(
         lambda b: shared_entries(b, percent), "value long, set long, size int, position int"
     )
