@@ -89,10 +89,11 @@ def parities(values: np.ndarray) -> bytes:
     """A bit for each of some slots: whether an odd number of the values fall into it.
 
     Every value that only one of two sets has flips one bit at most, so no more
-    bits differ than values. There are more slots than half the values, which
-    makes unrelated sets differ in more bits than similar ones can.
+    bits differ than values. There are more slots than values, so that unrelated
+    sets differ in about twice as many bits as similar ones can, also if one set
+    is larger than the other.
     """
-    slots = 1 << max(9, int(len(values) // 2).bit_length())
+    slots = 1 << max(9, len(values).bit_length())
     odd = np.bincount((values & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 

@@ -400,3 +400,14 @@ def test_parity_sketches_never_lose_a_similar_set():
     table = pa.table({"set": range(10), "size": [len(x) for x in lists], "parity": [setjoin.parities(x) for x in lists]})
     edges = setjoin.possible_edges(table, 85)
     assert {tuple(sorted(e)) for e in zip(edges["a"].to_pylist(), edges["b"].to_pylist())} == {(k, k + 5) for k in range(5)}
+
+
+def test_unrelated_long_sets_are_no_family():
+    """Also not if one set is a quarter larger than the other."""
+    import numpy as np
+    import pyarrow as pa
+
+    pick = np.random.default_rng(7)
+    lists = [np.unique(pick.integers(0, 1 << 63, n).astype(np.uint64)) for n in (4090, 5100) * 6]
+    table = pa.table({"set": range(12), "size": [len(x) for x in lists], "parity": [setjoin.parities(x) for x in lists]})
+    assert setjoin.possible_edges(table, 80).num_rows == 0
