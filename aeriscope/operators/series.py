@@ -5,7 +5,7 @@ column (unique within a series, such as an export line id) and optional
 series keys ``by``. None of them puts a whole series into one task. The rows
 are numbered once in the order of series and order column (see
 ``aeriscope.operators.numbering``) and cut into blocks of equal row count,
-whatever the ids look like. Each block is processed by a window on its own,
+whatever the ids look like. Each block is processed on its own,
 and a small per-block summary carries what a block needs from the blocks of
 the same series before and after it. A series that holds a third of all rows
 is therefore spread over many tasks, by the same plan as a short one.
@@ -15,14 +15,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeriscope.functions.names import quote
 from aeriscope.operators.joins import join_null_safe
 from aeriscope.operators.numbering import numbered
 
-DEFAULT_ROWS_PER_BLOCK = 1 << 20
+DEFAULT_ROWS_PER_BLOCK = 1 << 17
 
 _BLK = "_blk"
 _POS = "_pos"
@@ -76,38 +79,77 @@ def interpolate_linear(
     by, cols = list(by), list(cols)
     keys = [*by, _BLK]
     rows = _blocks(df, order_col, by, rows_per_block)
-    points = [
-        F.when(F.col(quote(c)).isNotNull(), F.struct(F.col(_POS).alias("p"), F.col(quote(c)).cast("double").alias("v")))
-        for c in cols
-    ]
-
-    # The last valid point before each block and the first one after it.
-    ends = rows.groupBy(*keys).agg(
-        *[F.min(p).alias(f"_first{i}") for i, p in enumerate(points)],
-        *[F.max(p).alias(f"_last{i}") for i, p in enumerate(points)],
-    )
+
+    # The last valid point before each block and the first one after it. Only
+    # series that go on in another block have any, at most two a block.
+    ends = []
+    for i, c in enumerate(cols):
+        value = F.col(quote(c)).cast("double")
+        valid = F.when(value.isNotNull(), F.col(_POS))
+        ends += [F.min(valid).alias(f"_p{i}"), F.min_by(value, valid).alias(f"_v{i}")]
+        ends += [F.max(valid).alias(f"_q{i}"), F.max_by(value, valid).alias(f"_w{i}")]
+    point = lambda p, v: F.when(F.col(p).isNotNull(), F.struct(F.col(p).alias("p"), F.col(v).alias("v")))
     before = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(*_EARLIER)
     after = Window.partitionBy(*by).orderBy(F.desc(_BLK)).rowsBetween(*_EARLIER)
-    ends = ends.select(
-        *keys,
-        *[F.last(f"_last{i}", ignorenulls=True).over(before).alias(f"_before{i}") for i in range(len(cols))],
-        *[F.last(f"_first{i}", ignorenulls=True).over(after).alias(f"_after{i}") for i in range(len(cols))],
-    )
-
-    # The nearest valid points of each row inside its block.
-    up = Window.partitionBy(*keys).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*keys).orderBy(F.desc(_POS)).rowsBetween(Window.unboundedPreceding, 0)
-    near = rows.select("*", *[F.last(p, ignorenulls=True).over(up).alias(f"_prev{i}") for i, p in enumerate(points)])
-    near = near.select("*", *[F.last(p, ignorenulls=True).over(down).alias(f"_next{i}") for i, p in enumerate(points)])
-
-    filled = {}
+    near = []
+    for i in range(len(cols)):
+        near.append(F.last(point(f"_q{i}", f"_w{i}"), ignorenulls=True).over(before).alias(f"_before{i}"))
+        near.append(F.last(point(f"_p{i}", f"_v{i}"), ignorenulls=True).over(after).alias(f"_after{i}"))
+    around = rows.groupBy(*keys).agg(*ends).select(_BLK, *near)
+    flat = [F.col(f"_{side}{i}.{x}").alias(f"_{side}{i}{x}") for i in range(len(cols)) for side in ("before", "after") for x in "pv"]
+    around = around.select(F.col(_BLK).alias("_edge"), *flat)
+    around = around.filter(F.coalesce(*[c for c in around.columns if c.endswith("p")]).isNotNull())
+
+    schema = T.StructType([T.StructField(f.name, T.DoubleType() if f.name in cols else f.dataType) for f in df.schema.fields])
+    typed = rows.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields], _POS, _BLK)
+    fill = lambda block, edges: _filled(block, edges, by, cols)
+    return typed.groupBy(_BLK).cogroup(around.groupBy("_edge")).applyInArrow(fill, schema)
+
+
+def _filled(block: pa.Table, edges: pa.Table, by: Sequence[str], cols: Sequence[str]) -> pa.Table:
+    """The rows of a block with gaps filled; ``edges`` has the points around its first and last series."""
+    block = block.sort_by(_POS)
+    at, n = block.column(_POS).to_numpy(), block.num_rows
+    new = np.zeros(n, bool)
+    new[0] = True
+    for c in by:
+        code = block.column(c).combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        new[1:] |= code[1:] != code[:-1]
+    first = np.flatnonzero(new)
+    series = np.cumsum(new) - 1
+    last = np.append(first[1:], n) - 1
     for i, c in enumerate(cols):
-        a, b = F.coalesce(f"_prev{i}", f"_before{i}"), F.coalesce(f"_next{i}", f"_after{i}")
-        between = a["v"] + (b["v"] - a["v"]) * (F.col(_POS) - a["p"]) / (b["p"] - a["p"])
-        own = F.col(quote(c)).cast("double")
-        filled[c] = F.when(own.isNotNull(), own).when(a.isNotNull() & b.isNull(), a["v"]).when(a.isNotNull(), between)
-    joined = join_null_safe(near, ends, keys)
-    return joined.select(*[filled[c].alias(c) if c in filled else F.col(quote(c)) for c in df.columns])
+        column = block.column(c).combine_chunks()
+        known = column.is_valid().to_numpy(zero_copy_only=False)
+        if known.all():
+            continue
+        # Two more places hold the points before and after the block.
+        value = np.append(column.fill_null(0.0).to_numpy(zero_copy_only=False), [0.0, 0.0])
+        place = np.append(at, [0, 0])
+        outside = []
+        for k, side in enumerate(("before", "after")):
+            found = edges.column(f"_{side}{i}p").drop_null() if edges.num_rows else []
+            outside.append(len(found) > 0)
+            if len(found):
+                place[n + k] = found[0].as_py()
+                value[n + k] = edges.filter(edges.column(f"_{side}{i}p").is_valid()).column(f"_{side}{i}v")[0].as_py()
+        row = np.arange(n)
+        a = np.maximum.accumulate(np.where(known, row, -1))
+        a = np.where(a >= first[series], a, -1)
+        b = np.minimum.accumulate(np.where(known, row, n)[::-1])[::-1]
+        b = np.where(b <= last[series], b, -1)
+        if outside[0]:
+            a[(a < 0) & (series == 0)] = n
+        if outside[1]:
+            b[(b < 0) & (series == series[-1])] = n + 1
+        gap = ~known & (a >= 0)
+        held, between = gap & (b < 0), gap & (b >= 0)
+        value[:n][held] = value[a[held]]
+        p, q = a[between], b[between]
+        with np.errstate(all="ignore"):
+            value[:n][between] = value[p] + (value[q] - value[p]) * (at[between] - place[p]) / (place[q] - place[p])
+        block = block.set_column(block.schema.get_field_index(c), c, pa.array(value[:n], mask=~(known | gap)))
+    return block.drop_columns([_POS, _BLK])
 
 
 def prior_max(
