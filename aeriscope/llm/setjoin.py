@@ -25,6 +25,7 @@ document are copies of it. All links count, whatever the size of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ PERCENT = 85
 #: Values in more than this share of the documents come last in the order.
 COMMON_SHARE = 1 / 2000
 SKETCH = 64
+#: Bytes of text whose sets are made together. Hashing takes many times as much memory.
+TEXT_BYTES = 1 << 18
 #: Sets compared in one task with as many others, and the values that they may hold.
 BLOCK = 2048
 BLOCK_VALUES = 1 << 20
@@ -59,6 +62,17 @@ def sets(column: pa.Array, group: int = GROUP) -> list[np.ndarray]:
     return out
 
 
+def frequent(found: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values in at least ``least`` of the sets, and in how many. Empties ``found``."""
+    values = np.concatenate(found)
+    found.clear()
+    values.sort()
+    # In sorted order, such a value meets itself that many places on.
+    later = values[least - 1 :]
+    often = np.unique(later[later == values[: len(later)]])
+    return often, np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
+
+
 def similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets with ``sizes`` in total and ``shared`` values in common link."""
     return 100 * shared >= percent * (sizes - shared)
@@ -74,11 +88,10 @@ def common_values(docs: DataFrame, group: int) -> np.ndarray:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for part in slices(iter([batch])) for s in sets(part.column("text"), group)]
+            found = [s for part in slices(iter([batch]), size=TEXT_BYTES) for s in sets(part.column("text"), group)]
             if found:
-                values, n = np.unique(np.concatenate(found), return_counts=True)
-                often = n >= max(4, COMMON_SHARE * len(found))
-                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(n[often])], ["value", "n"])
+                values, n = frequent(found, max(4, math.ceil(COMMON_SHARE * len(found))))
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["value", "n"])
 
     counts = docs.select("text").mapInArrow(scan, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
     often = counts.filter(F.col("n") >= COMMON_SHARE * docs.count()).filter("n >= 20").select("value").toArrow()
@@ -114,7 +127,7 @@ def set_table(docs: DataFrame, group: int, percent: int) -> DataFrame:
         common = shared.value
         for whole in batches:
             seen = set()
-            for batch in slices(iter([whole])):
+            for batch in slices(iter([whole]), size=TEXT_BYTES):
                 rows = []
                 for values in sets(batch.column("text"), group):
                     n = len(values)
@@ -281,7 +294,7 @@ def differences(table: pa.Table, group: int) -> pa.Table:
     is returned with part 0.
     """
     texts = pa.RecordBatch.from_arrays([table.column("text").combine_chunks()], ["text"])
-    lists = [found for part in slices(iter([texts])) for found in sets(part.column("text"), group)]
+    lists = [found for part in slices(iter([texts]), size=TEXT_BYTES) for found in sets(part.column("text"), group)]
     first = (table.column("set").to_numpy() == table.column("family").to_numpy()).nonzero()[0][0]
     apart = [np.setxor1d(values, lists[first], assume_unique=True).tobytes() for values in lists]
     out = table.select(["family", "set", "copies", "size"]).append_column("apart", pa.array(apart, pa.binary()))
@@ -344,6 +357,8 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
     """
     spark = docs.sparkSession
     stored = lambda df, name: write_table(df, new_table_path(spark, name))
+    # Comparing takes long for few bytes, so its tasks aren't merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
     table = stored(set_table(docs, group, percent), "word-sets")
     nodes = table.filter("prefix IS NOT NULL").groupBy("set").agg(
@@ -369,7 +384,8 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
         """Every two blocks of a family together, and each by itself."""
         blocks = split(rows, values, "block").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         ends = {"left": F.least("block", "with"), "right": F.greatest("block", "with")}
-        return blocks.withColumns(ends).drop("parts", "with").groupBy("family", "left", "right")
+        pair = ["family", "left", "right"]
+        return blocks.withColumns(ends).drop("parts", "with").repartition(tasks, *pair).groupBy(*pair)
 
     sketched = families.join(nodes.select("set", "size", "parity"), "set")
     edges = met(sketched, F.length("parity") / 8).applyInArrow(lambda t: possible_edges(t, percent), "a long, b long")

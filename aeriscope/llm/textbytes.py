@@ -21,6 +21,8 @@ SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64) | np.uint64(1)
+#: Powers are kept for a multiple of this many bytes.
+_STEP = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -29,7 +31,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 def _power(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2 ** 64 for i in 0..n-1."""
     if len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 64), base, np.uint64)
+        steps = np.full(-(-n // _STEP) * _STEP, base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps, dtype=np.uint64)
     return _powers[base][:n]
@@ -55,11 +57,11 @@ def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about :data:`SLICE_BYTES` of ``column``."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``column``, by default :data:`SLICE_BYTES`."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        groups = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        groups = np.cumsum(sizes, dtype=np.int64) // (size or SLICE_BYTES)
         edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(sizes)]
         for a, b in zip(edges, edges[1:]):
             if b > a:

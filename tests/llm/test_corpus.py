@@ -10,9 +10,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -411,3 +413,33 @@ def test_unrelated_long_sets_are_no_family():
     lists = [np.unique(pick.integers(0, 1 << 63, n).astype(np.uint64)) for n in (4090, 5100) * 6]
     table = pa.table({"set": range(12), "size": [len(x) for x in lists], "parity": [setjoin.parities(x) for x in lists]})
     assert setjoin.possible_edges(table, 80).num_rows == 0
+
+
+def test_frequent_values_take_little_memory():
+    """Counting them needs the values about twice, not many times."""
+    pick = np.random.default_rng(5)
+    found = [np.unique(pick.integers(0, 1 << 62, 500, dtype=np.uint64)) for _ in range(2000)]
+    shared = np.arange(1, 4, dtype=np.uint64)
+    for k in range(9):
+        found[k] = np.append(shared[: 1 + k % 3], found[k])
+    size = sum(x.nbytes for x in found)
+    tracemalloc.start()
+    values, n = setjoin.frequent(found, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(values.tolist(), n.tolist())) == {1: 9, 2: 6}
+    assert peak < 1.5 * size
+    assert not setjoin.frequent([shared], 4)[0].size
+
+
+def test_comparisons_are_spread_over_tasks(spark, monkeypatch):
+    """Small families of similar texts aren't all compared by one task."""
+    texts = [" ".join(f"w{k}x{i}" for i in range(60)) for k in range(40)]
+    docs = spark.createDataFrame([(2 * k + e, t + " end" * e) for k, t in enumerate(texts) for e in (0, 1)], "doc_id long, text string")
+    paths = []
+    new = setjoin.new_table_path
+    monkeypatch.setattr(setjoin, "new_table_path", lambda s, name: paths.append((name, new(s, name))) or paths[-1][1])
+    found = setjoin.linked_documents(docs)
+    assert found.filter("component_id = doc_id - doc_id % 2 AND n_links = 1").count() == 80
+    compared = spark.read.parquet(dict(paths)["similar-sets"])
+    assert compared.select("_metadata.file_path").distinct().count() > 1
