@@ -8,7 +8,8 @@ encoding their joined bytes gives the same two tokens. Following these last
 tokens back from the end gives the ids.
 
 Texts are first cut into pieces as byte-level vocabularies do. Pieces repeat a
-lot, so each worker keeps the codes of pieces that it has seen.
+lot, so each task keeps the codes of pieces that it has seen. Most of them go when
+it ends: Spark's workers live on, and later work needs the memory.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -38,8 +41,10 @@ LATIN_PIECE = re.compile(
     f" ?[{LETTER}]+| ?[{NUMBER}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
-#: Pieces whose codes a worker keeps; it starts afresh when there are more.
+#: Pieces whose codes a task keeps; it starts afresh when there are more.
 KEPT_PIECES = 500_000
+#: Those that stay for the worker's next task: the first seen, as common ones come early.
+COMMON_PIECES = 50_000
 
 
 def byte_letters() -> list[str]:
@@ -149,6 +154,17 @@ def codec(definition: str) -> Codec:
     return Codec(definition)
 
 
+@contextmanager
+def coding(definition: str) -> Iterator[Codec]:
+    """The vocabulary's codec for one task; it forgets all but the common pieces after it."""
+    coder = codec(definition)
+    try:
+        yield coder
+    finally:
+        coder.pairs = dict(islice(coder.pairs.items(), COMMON_PIECES))
+        coder.seen = dict(islice(coder.seen.items(), COMMON_PIECES))
+
+
 def vocabulary(folder: str | None = None) -> str:
     """Definition of the byte-level vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -167,22 +183,22 @@ def encoded(docs: DataFrame, definition: str, digests: bool = False) -> DataFram
     kept = [c for c in docs.columns if c != "text" and c not in added]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = codec(shared.value)
         sha = lambda x: hashlib.sha256(x).hexdigest()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                rows = []
-                for text in batch.column("text"):
-                    codes = coder.codes(text.as_py() or "")
-                    ids = ",".join([c[0] for c in codes])
-                    if digests:
-                        back = b"".join([c[2] for c in codes]).decode("utf-8", "replace")
-                        rows.append((sum([c[1] for c in codes]), sha(ids.encode()), sha(back.encode())))
-                    else:
-                        rows.append((sum([c[1] for c in codes]), np.array(ids.split(",") if ids else [], np.int32)))
-                made = [pa.array(list(c), k) for c, k in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], [*kept, *added])
+        with coding(shared.value) as coder:
+            for whole in batches:
+                for at in range(0, whole.num_rows, 500):
+                    batch = whole.slice(at, 500)
+                    rows = []
+                    for text in batch.column("text"):
+                        codes = coder.codes(text.as_py() or "")
+                        ids = ",".join([c[0] for c in codes])
+                        if digests:
+                            back = b"".join([c[2] for c in codes]).decode("utf-8", "replace")
+                            rows.append((sum([c[1] for c in codes]), sha(ids.encode()), sha(back.encode())))
+                        else:
+                            rows.append((sum([c[1] for c in codes]), np.array(ids.split(",") if ids else [], np.int32)))
+                    made = [pa.array(list(c), k) for c, k in zip(zip(*rows), types)]
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], [*kept, *added])
 
     types = [pa.int64(), *((pa.string(), pa.string()) if digests else (pa.list_(pa.int32()),))]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept]

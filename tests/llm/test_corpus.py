@@ -188,6 +188,16 @@ def test_encoding_is_exact():
         assert coder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_workers_keep_only_common_pieces_between_tasks(monkeypatch):
+    monkeypatch.setattr(bpe, "COMMON_PIECES", 3)
+    with bpe.coding(bpe.vocabulary()) as coder:
+        coder.codes("one two three four five unheardofword")
+        assert len(coder.seen) > 3 and len(coder.pairs) > 3
+    held = bpe.codec(bpe.vocabulary())
+    assert held is coder and "one" in held.seen
+    assert len(held.seen) == 3 and len(held.pairs) == 3
+
+
 def test_repeated_bytes(spark):
     pick = random.Random(5)
     parts = ["".join(pick.choices("abé \n", k=n)) for n in (49, 50, 51, 80, 200)] + ["ab" * 40, "a" * 120, "\0" * 60]
