@@ -1,10 +1,9 @@
 """Resampling of time series into hourly or daily buckets.
 
-Buckets are closed on the left and labelled by their start. Means are a
-partial aggregate per (series, bucket). Empty buckets between a series' first
-and last bucket are produced by a per-series spine that is unioned in before
-the aggregate (contributing no reading), so the spine and the data meet in a
-single shuffle without a join.
+Buckets are closed on the left and labelled by their start. Means are an
+aggregate per (series, bucket). Empty buckets between a series' first and last
+bucket often outnumber the readings. Each series lists them from the buckets
+that it has, and they are added to the means without being shuffled.
 """
 
 from __future__ import annotations
@@ -59,20 +58,26 @@ def resample(
     data = df.filter(F.col(quote(ts)).isNotNull()).select(
         *[quote(b) for b in by],
         bucket.alias(name),
-        F.lit(1).alias("_one"),
         *[F.col(quote(m)).cast("double").alias(m) for m in measures],
     )
-    parts = data
-    if fill_empty:
-        bounds = data.groupBy(*by).agg(F.min(name).alias("_lo"), F.max(name).alias("_hi"))
-        spine = bounds.select(
-            *by,
-            F.explode(F.sequence(F.col("_lo"), F.col("_hi"), step)).alias(name),
-            F.lit(0).alias("_one"),
-            *[F.lit(None).cast("double").alias(m) for m in measures],
-        )
-        parts = data.unionByName(spine)
-    return parts.groupBy(*by, name).agg(
-        F.sum("_one").cast("long").alias("readings"),
+    rows = data
+    if by and unit == "hour":
+        # Loggers send about a reading an hour, so combining the rows of a task first
+        # would save nothing and keep every hour of every series in its memory.
+        rows = data.repartition(*[quote(b) for b in by], name)
+    means = rows.groupBy(*[quote(b) for b in by], name).agg(
+        F.count(F.lit(1)).alias("readings"),
         *[F.avg(quote(m)).alias(m) for m in measures],
     )
+    if not fill_empty:
+        return means
+    held = data.groupBy(*[quote(b) for b in by]).agg(
+        F.min(name).alias("_lo"), F.max(name).alias("_hi"), F.collect_set(name).alias("_held")
+    )
+    empty = held.select(
+        *[quote(b) for b in by],
+        F.explode(F.array_except(F.sequence("_lo", "_hi", step), "_held")).alias(name),
+        F.lit(0).cast("long").alias("readings"),
+        *[F.lit(None).cast("double").alias(m) for m in measures],
+    )
+    return means.unionByName(empty)

@@ -195,6 +195,17 @@ def test_resample_hourly_with_empty_hours(spark):
     assert got == {("s", 0): (2, 2.0), ("s", 1): (0, None), ("s", 2): (1, 5.0), ("t", 5): (1, None)}
 
 
+def test_resample_does_not_shuffle_empty_hours(spark):
+    rows = "SELECT s, t, CAST(s AS DOUBLE) AS v FROM VALUES (1, TIMESTAMP_NTZ '2020-01-01 00:30:00'), (1, TIMESTAMP_NTZ '2023-12-31 23:30:00'), (NULL, TIMESTAMP_NTZ '2020-01-01 05:00:00') AS x(s, t)"
+    hours = resample.resample(spark.sql(rows), "t", ["v"], by=["s"], unit="hour")
+    assert hours.count() == 24 * (4 * 365 + 1) + 1 and hours.filter("readings > 0").count() == 3
+    plan = hours._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(plan) if "explode" in line)
+    above = [line for i, line in enumerate(plan[:at]) if depth(line) < min(map(depth, plan[i + 1 : at + 1]))]
+    assert not [line for line in above if "Aggregate" in line or "Repartition" in line]
+
+
 def test_top_k_and_ranks(spark):
     df = spark.createDataFrame([("b", 2.0), ("a", 2.0), ("c", 1.0), ("d", None)], "k string, m double")
     top = ranking.top_k(df, [F.col("m").desc_nulls_last(), F.col("k")], 2).collect()
