@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from aeriscope.functions.names import quote
+from aeriscope.llm.bitmaps import parted
 from aeriscope.llm.components import components
 from aeriscope.llm.textbytes import Words, combined, mixed, slices
 from aeriscope.storage import new_table_path, read_table, write_table
@@ -401,8 +402,12 @@ def linked_documents(docs: DataFrame, group: int = GROUP, percent: int = PERCENT
     members = split(members, F.col("size"), "part")
     everywhere = F.when(F.col("set") == F.col("family"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
     members = members.select("family", "set", "copies", "size", everywhere.alias("in"), "one.doc_id", "one.text_key")
-    same = members["doc_id"].eqNullSafe(docs["doc_id"]) & (members["text_key"] == F.xxhash64(docs["text"]))
-    texts = members.join(docs.filter("text IS NOT NULL"), same).select("family", "set", "copies", "size", "text", "in")
+    members = stored(members, "family-members")
+    # Most documents are in no family, and their texts aren't shuffled.
+    keyed = docs.filter("text IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
+    near, _ = parted(keyed, "text_key", members.select("text_key"))
+    same = members["doc_id"].eqNullSafe(near["doc_id"]) & (members["text_key"] == near["text_key"])
+    texts = members.join(near, same).select("family", "set", "copies", "size", "text", "in")
     # Of rows that repeat a document, any one will do.
     texts = texts.select("*", F.explode("in").alias("part")).drop("in")
     apart = stored(
@@ -450,9 +455,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     others = write_table(others.filter("place != chosen OR times > 1"), new_table_path(spark, "near-copies"))
 
     rows = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"), place)
-    kept = rows.join(others, "place", "left_anti")
-    repeated = rows.join(others.filter("place = chosen"), "place", "left_semi").dropDuplicates(["place"])
-    return kept.unionByName(repeated).select("row.*")
+    # Texts without near copies aren't shuffled.
+    near, alone = parted(rows, "place", others.select("place"))
+    kept = near.join(others, "place", "left_anti")
+    repeated = near.join(others.filter("place = chosen"), "place", "left_semi").dropDuplicates(["place"])
+    return alone.unionByName(kept).unionByName(repeated).select("row.*")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeriscope.llm.bitmaps import collected, holds
+from aeriscope.functions.names import quote
+from aeriscope.llm.bitmaps import collected, holds, parted
 from aeriscope.llm.textbytes import Words, combined, slices
 from aeriscope.storage import new_table_path, read_table, write_table
 
@@ -158,11 +159,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The documents without those of which a twentieth or more is benchmark text.
 
     Texts decide, not ids, so rows that share an id or have none are judged each
-    by its own text.
+    by its own text. Only texts that may be bad are shuffled.
     """
     found = hits(docs.select(F.md5("text").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    bad = found.filter("contaminated").select(F.col("doc_id").alias("text")).distinct()
-    return docs.join(bad, F.md5(docs["text"]) == bad["text"], "left_anti")
+    bad = found.filter("contaminated").select(F.col("doc_id").alias("key")).distinct()
+    bad = write_table(bad, new_table_path(spark, "contaminated-texts"))
+    rows = docs.select(F.struct(*[F.col(quote(c)) for c in docs.columns]).alias("row"), F.md5("text").alias("key"))
+    near, clean = parted(rows, "key", bad)
+    return clean.unionByName(near.join(bad, "key", "left_anti")).select("row.*")
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
