@@ -8,7 +8,7 @@ afterwards. No task sees all rows, and the driver sees none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,17 +20,21 @@ _RANGE = "_row_range"
 _BEFORE = "_rows_before"
 
 
-def numbered(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
+def numbered(
+    df: DataFrame, order: Sequence[Column], name: str = "pos", change: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add ``name``: how many rows come before each row in ``order``.
 
     Rows that are equal in ``order`` are numbered in any order and share a
     range, so the columns together should be nearly unique. The ranged rows are
     written once, as a second evaluation could cut other ranges. An empty table
-    stays empty.
+    stays empty. ``change`` may work on the sorted rows of each task before they
+    are written, and has to keep them all with their column ``_row_at``.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # The upper bits of the increasing id are the range, the lower 33 the place in it.
-    written = write_table(ranged.withColumn(_AT, F.monotonically_increasing_id()), new_table_path(df.sparkSession, "numbered"))
+    ranged = ranged.withColumn(_AT, F.monotonically_increasing_id())
+    written = write_table(change(ranged) if change else ranged, new_table_path(df.sparkSession, "numbered"))
     sizes = written.groupBy(F.shiftright(_AT, 33).alias(_RANGE)).agg(F.count(_AT).alias("n"))
     earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select(_RANGE, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(_BEFORE))

@@ -13,11 +13,13 @@ is therefore spread over many tasks, by the same plan as a short one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,38 +80,72 @@ def interpolate_linear(
     """
     by, cols = list(by), list(cols)
     keys = [*by, _BLK]
-    rows = _blocks(df, order_col, by, rows_per_block)
+    fields = [T.StructField(f.name, T.DoubleType() if f.name in cols else f.dataType) for f in df.schema.fields]
+    typed = df.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in fields])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _pieces(batches, rows_per_block):
+            yield from _filled(block, by, cols).to_batches()
+
+    def filled(ranged: DataFrame) -> DataFrame:
+        """Gaps inside a block are filled while its rows are sorted in one task."""
+        return ranged.mapInArrow(fill, T.StructType([*ranged.schema.fields, T.StructField(_BLK, T.LongType())]))
 
-    # The last valid point before each block and the first one after it. Only
-    # series that go on in another block have any, at most two a block.
+    rows = numbered(typed, [F.col(quote(c)) for c in [*by, order_col]], _POS, filled)
+
+    # The first and last valid points of each block's outer series, and those
+    # nearest to them in other blocks. That is at most two rows a block.
     ends = []
     for i, c in enumerate(cols):
-        value = F.col(quote(c)).cast("double")
-        valid = F.when(value.isNotNull(), F.col(_POS))
-        ends += [F.min(valid).alias(f"_p{i}"), F.min_by(value, valid).alias(f"_v{i}")]
-        ends += [F.max(valid).alias(f"_q{i}"), F.max_by(value, valid).alias(f"_w{i}")]
+        valid = F.when(F.col(quote(c)).isNotNull(), F.col(_POS))
+        ends += [F.min(valid).alias(f"_p{i}"), F.min_by(quote(c), valid).alias(f"_v{i}")]
+        ends += [F.max(valid).alias(f"_q{i}"), F.max_by(quote(c), valid).alias(f"_w{i}")]
     point = lambda p, v: F.when(F.col(p).isNotNull(), F.struct(F.col(p).alias("p"), F.col(v).alias("v")))
     before = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(*_EARLIER)
     after = Window.partitionBy(*by).orderBy(F.desc(_BLK)).rowsBetween(*_EARLIER)
     near = []
     for i in range(len(cols)):
-        near.append(F.last(point(f"_q{i}", f"_w{i}"), ignorenulls=True).over(before).alias(f"_before{i}"))
-        near.append(F.last(point(f"_p{i}", f"_v{i}"), ignorenulls=True).over(after).alias(f"_after{i}"))
-    around = rows.groupBy(*keys).agg(*ends).select(_BLK, *near)
-    flat = [F.col(f"_{side}{i}.{x}").alias(f"_{side}{i}{x}") for i in range(len(cols)) for side in ("before", "after") for x in "pv"]
-    around = around.select(F.col(_BLK).alias("_edge"), *flat)
-    around = around.filter(F.coalesce(*[c for c in around.columns if c.endswith("p")]).isNotNull())
-
-    schema = T.StructType([T.StructField(f.name, T.DoubleType() if f.name in cols else f.dataType) for f in df.schema.fields])
-    typed = rows.select(*[F.col(quote(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields], _POS, _BLK)
-    fill = lambda block, edges: _filled(block, edges, by, cols)
-    return typed.groupBy(_BLK).cogroup(around.groupBy("_edge")).applyInArrow(fill, schema)
-
-
-def _filled(block: pa.Table, edges: pa.Table, by: Sequence[str], cols: Sequence[str]) -> pa.Table:
-    """The rows of a block with gaps filled; ``edges`` has the points around its first and last series."""
-    block = block.sort_by(_POS)
-    at, n = block.column(_POS).to_numpy(), block.num_rows
+        first, last = point(f"_p{i}", f"_v{i}"), point(f"_q{i}", f"_w{i}")
+        later = F.last(first, ignorenulls=True).over(after)
+        near += [last.alias(f"_last{i}"), F.last(last, ignorenulls=True).over(before).alias(f"_before{i}")]
+        near += [F.coalesce(first, later).alias(f"_next{i}"), later.alias(f"_after{i}")]
+    around = rows.filter(F.col(_BLK).isNotNull()).groupBy(*keys).agg(*ends)
+    around = around.select(*[F.col(quote(k)).alias(f"_edge{n}") for n, k in enumerate(keys)], *near)
+    same = [F.col(quote(k)).eqNullSafe(F.col(f"_edge{n}")) for n, k in enumerate(keys)]
+    joined = rows.join(F.broadcast(around), reduce(and_, same), "left")
+
+    def value(i: int, c: str) -> Column:
+        behind = F.col(_POS) > F.col(f"_last{i}.p")
+        a = F.when(behind, F.col(f"_last{i}")).otherwise(F.col(f"_before{i}"))
+        b = F.when(behind, F.col(f"_after{i}")).otherwise(F.col(f"_next{i}"))
+        between = a["v"] + (b["v"] - a["v"]) * (F.col(_POS) - a["p"]) / (b["p"] - a["p"])
+        return F.coalesce(F.col(quote(c)), F.when(b.isNull(), a["v"]).otherwise(between)).alias(c)
+
+    return joined.select(*[value(cols.index(f.name), f.name) if f.name in cols else F.col(quote(f.name)) for f in fields])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of ``size`` rows; the last one may be shorter."""
+    held, n = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch.slice(0, size - n))
+            n += held[-1].num_rows
+            batch = batch.slice(held[-1].num_rows)
+            if n == size:
+                yield pa.Table.from_batches(held)
+                held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _filled(block: pa.Table, by: Sequence[str], cols: Sequence[str]) -> pa.Table:
+    """Sorted rows with the gaps filled that the block alone can tell.
+
+    Its first series may have begun before the block and its last one may go on
+    after it. Their rows get the block's number, so that the rest can follow.
+    """
+    n = block.num_rows
     new = np.zeros(n, bool)
     new[0] = True
     for c in by:
@@ -118,38 +154,25 @@ def _filled(block: pa.Table, edges: pa.Table, by: Sequence[str], cols: Sequence[
     first = np.flatnonzero(new)
     series = np.cumsum(new) - 1
     last = np.append(first[1:], n) - 1
-    for i, c in enumerate(cols):
+    row = np.arange(n)
+    for c in cols:
         column = block.column(c).combine_chunks()
         known = column.is_valid().to_numpy(zero_copy_only=False)
         if known.all():
             continue
-        # Two more places hold the points before and after the block.
-        value = np.append(column.fill_null(0.0).to_numpy(zero_copy_only=False), [0.0, 0.0])
-        place = np.append(at, [0, 0])
-        outside = []
-        for k, side in enumerate(("before", "after")):
-            found = edges.column(f"_{side}{i}p").drop_null() if edges.num_rows else []
-            outside.append(len(found) > 0)
-            if len(found):
-                place[n + k] = found[0].as_py()
-                value[n + k] = edges.filter(edges.column(f"_{side}{i}p").is_valid()).column(f"_{side}{i}v")[0].as_py()
-        row = np.arange(n)
+        value = column.fill_null(0.0).to_numpy(zero_copy_only=False).copy()
         a = np.maximum.accumulate(np.where(known, row, -1))
-        a = np.where(a >= first[series], a, -1)
         b = np.minimum.accumulate(np.where(known, row, n)[::-1])[::-1]
-        b = np.where(b <= last[series], b, -1)
-        if outside[0]:
-            a[(a < 0) & (series == 0)] = n
-        if outside[1]:
-            b[(b < 0) & (series == series[-1])] = n + 1
-        gap = ~known & (a >= 0)
-        held, between = gap & (b < 0), gap & (b >= 0)
-        value[:n][held] = value[a[held]]
+        begun, goes_on = a >= first[series], b <= last[series]
+        held, between = ~known & begun & ~goes_on & (series < series[-1]), ~known & begun & goes_on
+        value[held] = value[a[held]]
         p, q = a[between], b[between]
         with np.errstate(all="ignore"):
-            value[:n][between] = value[p] + (value[q] - value[p]) * (at[between] - place[p]) / (place[q] - place[p])
-        block = block.set_column(block.schema.get_field_index(c), c, pa.array(value[:n], mask=~(known | gap)))
-    return block.drop_columns([_POS, _BLK])
+            value[between] = value[p] + (value[q] - value[p]) * (row[between] - p) / (q - p)
+        block = block.set_column(block.schema.get_field_index(c), c, pa.array(value, mask=~(known | held | between)))
+    outer = (series == 0) | (series == series[-1])
+    number = np.full(n, block.column("_row_at")[0].as_py())
+    return block.append_column(_BLK, pa.array(number, mask=~outer))
 
 
 def prior_max(

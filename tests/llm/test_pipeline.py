@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aeriscope.llm import rules, secret_scan, setjoin, winnow
+from support import bytes_shuffled
 
 #: Names that the operators use themselves, as extra columns.
 CLASHING = ("_words", "quality", "secrets", "row", "place", "group", "_row", "votes", "spans", "n_words")
@@ -61,17 +62,6 @@ def test_only_contaminated_rows_go(spark, folder):
     assert kept(winnow.drop_contaminated, spark, rows, folder) == Counter(r for r in rows if r[1] != bad)
 
 
-def bytes_shuffled(plan):
-    """Of the rows that a computed plan has sent between tasks."""
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        return bytes_shuffled(plan.executedPlan())
-    if plan.nodeName() in ("ShuffleQueryStage", "BroadcastQueryStage"):
-        return bytes_shuffled(plan.plan())
-    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
-    children = plan.children()
-    return own + sum(bytes_shuffled(children.apply(k)) for k in range(children.size()))
-
-
 @pytest.mark.parametrize("stage", [setjoin.keep_one_of_each, winnow.drop_contaminated])
 def test_texts_that_match_nothing_are_not_shuffled(spark, folder, stage):
     rows = [(k, text_of(k, 300)) for k in range(100)] + [(100, text_of(3, 300)), (101, text_of(901, 30))]
@@ -80,7 +70,7 @@ def test_texts_that_match_nothing_are_not_shuffled(spark, folder, stage):
     try:
         out = stage(spark, docs, str(folder))
         assert len(out.collect()) == 101
-        assert bytes_shuffled(out._jdf.queryExecution().executedPlan()) < 0.1 * sum(len(text) for _, text in rows)
+        assert bytes_shuffled(out) < 0.1 * sum(len(text) for _, text in rows)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -117,3 +117,17 @@ def assert_same_rows(spark_df, sql: str, base: str, rel: float = 1e-9, abs_tol:
     for s, d in zip(srows, drows):
         for c, a, b in zip(scols, s, d):
             assert _close(a, b, rel, abs_tol), (c, s, d)
+
+
+def bytes_shuffled(df) -> int:
+    """Bytes of rows that a DataFrame's plan sent between tasks, once it is computed."""
+
+    def below(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName() in ("ShuffleQueryStage", "BroadcastQueryStage"):
+            return below(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(below(plan.children().apply(k)) for k in range(plan.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())

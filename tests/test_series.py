@@ -11,6 +11,7 @@ import pytest
 
 from aeriscope.functions.numeric import sentinel_to_null
 from aeriscope.operators.series import dense_position, interpolate_linear, prior_max
+from support import bytes_shuffled
 
 BLOCKS = [1, 3, 7, 50, 1 << 20]
 
@@ -74,6 +75,13 @@ def test_interpolation_by_position_not_time(spark):
     assert got == [0.0, 5.0, 10.0]
 
 
+def test_interpolation_sorts_rows_once(spark):
+    df = spark.range(20_000).selectExpr("id", "id % 2 AS dev", "if(id % 5 = 0, null, double(id)) AS v")
+    out = interpolate_linear(df, ["v"], "id", by=["dev"], rows_per_block=5_000)
+    assert len(out.collect()) == 20_000
+    assert bytes_shuffled(out) < 20_000
+
+
 @pytest.mark.parametrize("rows_per_block", BLOCKS)
 def test_dense_position(spark, rows_per_block):
     rows = _series_rows(3)
