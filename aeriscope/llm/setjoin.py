@@ -46,6 +46,8 @@ COMMON_SHARE = 1 / 2000
 SKETCH = 64
 #: Bytes of text whose sets are made together. Hashing takes many times as much memory.
 TEXT_BYTES = 1 << 18
+#: Entries of an index list in which all pairs are looked at before sketches are fetched.
+SHORT = 4
 #: Sets compared in one task with as many others, and the values that they may hold.
 BLOCK = 2048
 BLOCK_VALUES = 1 << 20
@@ -198,15 +200,24 @@ def index_lists(batches: Iterator[pa.RecordBatch], key: str = "value") -> Iterat
 
 
 def shared_entries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Index entries with another set of fitting size in their list.
+    """Index entries with another set in their list that may be similar.
 
-    Lists are sorted by size, so the nearest size is next to an entry.
+    Two similar sets share nothing before their first common value, so both must
+    have enough left from there on. Short lists are looked through for that. In
+    longer ones, sorted by size, the nearest size is next to an entry.
     """
     for rows in index_lists(batches):
-        value, size = rows["value"].to_numpy(), rows["size"].to_numpy().astype(np.int64)
+        value, size, position = (rows[c].to_numpy().astype(np.int64) for c in ("value", "size", "position"))
         fits = (value[1:] == value[:-1]) & (100 * size[:-1] >= percent * size[1:])
-        keep = pa.array(np.append(fits, False) | np.append(False, fits))
-        yield pa.RecordBatch.from_arrays([c.filter(keep) for c in rows.values()], list(rows))
+        keep = np.append(fits, False) | np.append(False, fits)
+        short = np.searchsorted(value, value, side="right") - np.searchsorted(value, value) <= SHORT
+        keep &= ~short
+        for k in range(1, SHORT):
+            left = np.minimum(size[:-k] - position[:-k], size[k:] - position[k:])
+            fits = short[k:] & (value[k:] == value[:-k]) & similar(left, size[:-k] + size[k:], percent)
+            keep[:-k] |= fits
+            keep[k:] |= fits
+        yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in rows.values()], list(rows))
 
 
 def family_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

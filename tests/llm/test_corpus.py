@@ -15,6 +15,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -453,3 +454,11 @@ def test_comparisons_are_spread_over_tasks(spark, monkeypatch):
     assert found.filter("component_id = doc_id - doc_id % 2 AND n_links = 1").count() == 80
     compared = spark.read.parquet(dict(paths)["similar-sets"])
     assert compared.select("_metadata.file_path").distinct().count() > 1
+
+
+def test_index_entries_need_enough_left_to_share():
+    """Of two sets of 100 that first meet at place 15, at most 85 values are shared, too few for 80%."""
+    columns = {"value": [1, 1, 2, 2], "set": [7, 8, 7, 9], "size": [100] * 4, "position": [15, 15, 0, 5]}
+    batch = pa.RecordBatch.from_pydict(columns)
+    kept = pa.Table.from_batches(setjoin.shared_entries(iter([batch]), 80))
+    assert kept.column("set").to_pylist() == [7, 9]
