@@ -19,7 +19,8 @@ misses are searched like any other document.
    prefixes with a stack gives the intervals of the common-prefix tree, each of
    which holds all occurrences of a repeat. Where the same byte precedes them all,
    the repeat is part of a longer one and is left out. The rest are maximal.
-4. The occurrences outside the first document are joined back to the texts.
+4. The occurrences outside the first document are joined back to the texts that have
+   some.
 
 A stretch has at most 84 bytes, so a longer repeat comes as a row of repeats that
 overlap by 49 bytes. :func:`repeat_groups` returns the repeats themselves.
@@ -39,7 +40,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeriscope.llm.bitmaps import collected, holds
+from aeriscope.llm.bitmaps import collected, holds, parted
 from aeriscope.llm.setjoin import index_lists
 from aeriscope.llm.textbytes import between, buffers, hashed, slices, sums
 from aeriscope.storage import new_table_path, read_table, write_table
@@ -50,6 +51,10 @@ ANCHOR = 16
 PIECE = 1 << 20
 #: Bits of the bitmaps of first texts and of repeated anchors.
 BITS = 1 << 27
+#: Bits of the latter that one group of anchors fills.
+PART = 1 << 17
+#: Bits of the bitmap of texts with repeats.
+TEXT_BITS = 1 << 26
 LAST_ID = (1 << 63) - 1
 
 
@@ -103,7 +108,11 @@ def searched(batches: Iterator[pa.RecordBatch], first: np.ndarray) -> Iterator[p
 
 
 def repeated_anchors(docs: DataFrame, first: Broadcast) -> np.ndarray:
-    """Bitmap over the low bits of the anchors that two documents have."""
+    """Bitmap over the low bits of the anchors that two documents have.
+
+    An anchor's part of the bitmap and 32 more of its bits tell it from others well
+    enough. So anchors are shuffled four bytes each, those of a part side by side.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in searched(batches, first.value):
@@ -114,15 +123,33 @@ def repeated_anchors(docs: DataFrame, first: Broadcast) -> np.ndarray:
                 before += batch.num_rows
             if found:
                 anchor, text = (np.concatenate(x) for x in zip(*found))
-                order = np.argsort(anchor, kind="stable")
-                anchor, text = anchor[order], text[order]
-                start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
-                last = np.append(start[1:], len(anchor)) - 1 if len(start) else start
-                documents = np.where(text[start] != text[last], 2, 1).astype(np.int8)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[start]), pa.array(documents)], ["anchor", "n"])
+                # The part above, then bits that the bitmap doesn't use, then the place in the part.
+                name = (anchor & (BITS - 1)) // PART << 32 | (anchor // BITS * PART | anchor & (PART - 1)) & 0xFFFFFFFF
+                order = np.argsort(name, kind="stable")
+                name, text = name[order], text[order]
+                start = np.flatnonzero(np.append(True, name[1:] != name[:-1])[: len(name)])
+                last = np.append(start[1:], len(name)) - 1 if len(start) else start
+                # An anchor that several of these texts have comes twice.
+                name = np.repeat(name[start], 1 + (text[start] != text[last]))
+                parts, at = np.unique(name >> 32, return_index=True)
+                ends = np.append(at, len(name)).astype(np.int32) * 4
+                names = pa.py_buffer(name.astype(np.uint32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts), pa.Array.from_buffers(pa.binary(), len(parts), [None, pa.py_buffer(ends), names])], ["part", "anchors"]
+                )
+
+    def marked(table: pa.Table) -> pa.Table:
+        names = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("anchors")]))
+        bits = np.zeros(PART, bool)
+        bits[names[1:][names[1:] == names[:-1]] % PART] = True
+        return pa.table({"part": table.column("part")[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    counts = docs.select("text_key", "text").mapInArrow(scan, "anchor long, n tinyint").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return collected(counts.filter("n > 1"), "anchor", BITS)
+    found = docs.select("text_key", "text").mapInArrow(scan, "part long, anchors binary")
+    parts = found.groupBy("part").applyInArrow(marked, "part long, bits binary").toArrow()
+    out = np.zeros((BITS // PART, PART // 64), np.int64)
+    for part, bits in zip(parts.column("part").to_pylist(), parts.column("bits").to_pylist()):
+        out[part] = np.frombuffer(bits, np.int64)
+    return out.ravel()
 
 
 def runs(hit: np.ndarray, start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -353,6 +380,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
+    spans = write_table(spans, new_table_path(docs.sparkSession, "repeated-spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -374,8 +402,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             made = [pa.array(list(c), k) for c, k in zip(zip(*cuts), (pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made], ["doc_id", "n_bytes", "removed", "kept"])
 
-    joined = rows.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text_key", "text", "spans")
-    out = joined.mapInArrow(cut, "doc_id long, n_bytes long, removed binary, kept binary")
+    # Texts without repeats, and copies, which go as a whole, aren't shuffled.
+    near, alone = parted(rows.select("doc_id", "text_key", "text"), "text_key", spans.select("text_key"), TEXT_BITS)
+    joined = near.join(spans, ["doc_id", "text_key"], "left").unionByName(alone, allowMissingColumns=True)
+    out = joined.select("doc_id", "text_key", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, removed binary, kept binary")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 
 

@@ -20,6 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeriscope.llm import bpe, chat, cotrain, pii, ppm, repeats, rules, secret_scan, setjoin, winnow
+from support import bytes_shuffled
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -216,6 +217,36 @@ def test_repeated_bytes(spark):
     assert Counter((r["doc_id"], r["n_bytes"], bytes(r["kept"])) for r in found) == expected
 
 
+def test_texts_without_repeats_are_not_shuffled(spark):
+    pick = random.Random(3)
+    rows = [(k, "".join(pick.choices("abcdefgh ", k=3000))) for k in range(100)]
+    rows += [(100, "see " + rows[3][1][:70]), (101, rows[4][1])]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").localCheckpoint())
+        removed = {r["doc_id"]: r["n_bytes"] - len(r["kept"]) for r in out.collect()}
+        assert removed == dict.fromkeys(range(100), 0) | {100: 70, 101: 3000}
+        assert bytes_shuffled(out) < 0.1 * sum(len(text) for _, text in rows)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_anchors_are_marked(spark):
+    """Every anchor that two documents have, and no other."""
+    pick = random.Random(4)
+    texts = ["".join(pick.choices("abcdefgh ", k=3000)) for _ in range(40)]
+    texts += [texts[k][500:900] for k in range(10)]
+    docs = repeats.keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    bits = repeats.repeated_anchors(docs, spark.sparkContext.broadcast(np.full(1, -1, np.int64)))
+    text, _, _, anchor, _, _ = repeats.anchored(pa.array(texts))
+    found = defaultdict(set)
+    for a, t in zip(anchor.tolist(), text.tolist()):
+        found[a].add(t)
+    names = np.array(list(found))
+    assert repeats.holds(bits, names).tolist() == [len(found[a]) > 1 for a in names.tolist()]
+    assert np.bitwise_count(bits).sum() == sum(len(x) > 1 for x in found.values())
+
+
 def test_repeat_groups(spark):
     """Every passage comes with all its occurrences, and none can be extended within a stretch."""
     pick = random.Random(11)

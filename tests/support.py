@@ -125,7 +125,7 @@ def bytes_shuffled(df) -> int:
     def below(plan) -> int:
         if plan.nodeName() == "AdaptiveSparkPlan":
             return below(plan.executedPlan())
-        if plan.nodeName() in ("ShuffleQueryStage", "BroadcastQueryStage"):
+        if plan.nodeName() in ("ResultQueryStage", "ShuffleQueryStage", "BroadcastQueryStage"):
             return below(plan.plan())
         own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
         return own + sum(below(plan.children().apply(k)) for k in range(plan.children().size()))
