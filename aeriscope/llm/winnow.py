@@ -32,6 +32,9 @@ WINDOW = 13
 GROUP = 5
 #: Bits of the fixed-size bitmap of benchmark fingerprints.
 BITS = 1 << 24
+#: Bytes of text worked on together. Hashing takes many times as much memory, and
+#: Spark's workers keep most of it when a task ends.
+TEXT_BYTES = 1 << 18
 #: Bytes that separate words once A-Z is lower-cased: ASCII except 0-9 and a-z.
 GAPS = np.array([b < 128 and not chr(b).isalnum() or 65 <= b <= 90 for b in range(256)])
 
@@ -55,7 +58,7 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     """Distinct windows of the items: n, print, window, and the items with it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             words = Words(batch.column("text"), GAPS)
             counts = words.counts
             for n in np.unique(np.minimum(counts[counts > 0], WINDOW)):
@@ -78,42 +81,43 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
     return found.groupBy("n", "print", "window").agg(F.collect_set("item_id").alias("items"))
 
 
+def near_windows(batches: Iterator[pa.RecordBatch], lengths: list[int], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each row with its number of words and the windows that may be hits, instead of its text."""
+    for batch in slices(batches, size=TEXT_BYTES):
+        words = Words(batch.column("text"), GAPS)
+        found = []
+        for n in lengths:
+            at, prints, whole = _windows(words, n)
+            hit = holds(bits, prints)
+            found.append((np.full(hit.sum(), n, np.int32), at[hit], prints[hit], whole[hit]))
+        n, at, prints, whole = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
+        order = np.argsort(at, kind="stable")
+        text = _texts_of(words, at[order])
+        ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
+        start = (at[order] - words.first[text]).astype(np.int32)
+        spans = pa.StructArray.from_arrays(
+            [pa.array(n[order].astype(np.int32)), pa.array(start), pa.array(prints[order]), pa.array(whole[order])],
+            ["n", "start", "print", "window"],
+        )
+        kept = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [
+                *(batch.column(c) for c in kept),
+                pa.array(words.counts.astype(np.int64)),
+                pa.ListArray.from_arrays(pa.array(ends), spans),
+            ],
+            [*kept, "n_words", "_near"],
+        )
+
+
 def scanned(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Per document row: ``_row``, ``n_words`` and the windows that may be hits."""
     lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())
     shared = docs.sparkSession.sparkContext.broadcast(collected(windows, "print", BITS))
-    kept = [c for c in docs.columns if c != "text"]
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in slices(batches):
-            words = Words(batch.column("text"), GAPS)
-            found = []
-            for n in lengths:
-                at, prints, whole = _windows(words, n)
-                hit = holds(bits, prints)
-                found.append((np.full(hit.sum(), n, np.int32), at[hit], prints[hit], whole[hit]))
-            n, at, prints, whole = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
-            order = np.argsort(at, kind="stable")
-            text = _texts_of(words, at[order])
-            ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-            start = (at[order] - words.first[text]).astype(np.int32)
-            spans = pa.StructArray.from_arrays(
-                [pa.array(n[order].astype(np.int32)), pa.array(start), pa.array(prints[order]), pa.array(whole[order])],
-                ["n", "start", "print", "window"],
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(c) for c in kept),
-                    pa.array(words.counts.astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), spans),
-                ],
-                [*kept, "n_words", "_near"],
-            )
-
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     return docs.mapInArrow(
-        scan, f"{fields}, n_words long, _near array<struct<n:int, start:int, print:long, window:long>>"
+        lambda batches: near_windows(batches, lengths, shared.value),
+        f"{fields}, n_words long, _near array<struct<n:int, start:int, print:long, window:long>>",
     )
 
 

@@ -457,6 +457,19 @@ def test_unrelated_long_sets_are_no_family():
     assert setjoin.possible_edges(table, 80).num_rows == 0
 
 
+def test_window_search_takes_little_memory():
+    """However many texts come at once, hashing works on a few of them at a time."""
+    pick = random.Random(6)
+    text = " ".join("".join(pick.choices("abcdefgh", k=6)) for _ in range(600))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": [text] * 1000})
+    tracemalloc.start()
+    n = sum(len(part) for part in winnow.near_windows(iter([batch]), [13], np.zeros(1, np.int64)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 1000
+    assert peak < 6 * batch.nbytes
+
+
 def test_frequent_values_take_little_memory():
     """Counting them needs the values about twice, not many times."""
     pick = np.random.default_rng(5)
