@@ -192,6 +192,7 @@ def test_encoding_is_exact():
 
 def test_workers_keep_only_common_pieces_between_tasks(monkeypatch):
     monkeypatch.setattr(bpe, "COMMON_PIECES", 3)
+    bpe.codec.cache_clear()  # it may hold pieces of other tests
     with bpe.coding(bpe.vocabulary()) as coder:
         coder.codes("one two three four five unheardofword")
         assert len(coder.seen) > 3 and len(coder.pairs) > 3
